@@ -42,18 +42,21 @@ def _county_ids(roll: DataFrame, county: str) -> DataFrame:
 
 def county_history(history: DataFrame, roll: DataFrame, county: str) -> DataFrame:
     """History of the county's registered voters, wherever the vote was recorded."""
-    return history.join(_county_ids(roll, county), "voter_id", "left_semi")
+    return history.join(_county_ids(roll, county), "voter_id", "left_semi").select(*history.columns)
 
 
 def prune_history(history: DataFrame, roll: DataFrame, county: str) -> DataFrame:
     """History rows a prune to the county removes: other voters, NULL-county voters, orphans."""
-    return history.join(_county_ids(roll, county), "voter_id", "left_anti")
+    return history.join(_county_ids(roll, county), "voter_id", "left_anti").select(*history.columns)
 
 
 def flag_county_history(history: DataFrame, roll: DataFrame, county: str, flag: str = "kept") -> DataFrame:
     """History with a boolean column telling whether a prune to the county keeps it."""
     ids = _county_ids(roll, county).withColumn(flag, F.lit(True))
-    return history.join(ids, "voter_id", "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    return (
+        history.join(ids, "voter_id", "left")
+        .select(*history.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
+    )
 
 
 # --- Reference SQL (DuckDB) --------------------------------------------------
