@@ -90,7 +90,8 @@ class TableStore:
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
 
     def read_partitioned(self, name: str) -> DataFrame | None:
-        if not path_exists(self.spark, self.path(name)):
+        """The partitioned table, or ``None`` while no partition has been written."""
+        if not any("=" in child for child in list_children(self.spark, self.path(name))):
             return None
         return self.spark.read.parquet(self.path(name))
 
