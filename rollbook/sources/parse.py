@@ -114,7 +114,7 @@ def parse_fixed_width(lines: DataFrame, layout=HISTORY_LAYOUT, column: str = "li
 # still be counted; TRY(decode(...)) is NULL exactly for invalid UTF-8.
 
 
-def _checked_lines_sql(member_regex: str) -> str:
+def checked_lines_sql(member_regex: str) -> str:
     return f"""l AS (
   SELECT line_id, file_id, member, regexp_extract_all(hex(line), '..') AS b, TRY(decode(line)) AS t
   FROM delivery_lines WHERE regexp_matches(member, '{member_regex}')),
@@ -125,7 +125,7 @@ c AS (
   FROM l)"""
 
 
-def _field_list(layout, parts: str, pad: bool) -> str:
+def field_list_sql(layout, parts: str, pad: bool) -> str:
     cols = []
     for i, (name, _, _) in enumerate(layout, start=1):
         v = f"{parts}[{i}]"
@@ -134,8 +134,8 @@ def _field_list(layout, parts: str, pad: bool) -> str:
 
 
 def strict_sql(layout, member_regex: str) -> str:
-    return f"""WITH {_checked_lines_sql(member_regex)}
-SELECT line_id, {_field_list(layout, "string_split(s, chr(9))", pad=False)}
+    return f"""WITH {checked_lines_sql(member_regex)}
+SELECT line_id, {field_list_sql(layout, "string_split(s, chr(9))", pad=False)}
 FROM c WHERE kept_bytes > 0 AND t IS NOT NULL AND fields = {len(layout)}"""
 
 
@@ -144,7 +144,7 @@ def lenient_sql(layout, member_regex: str) -> str:
   SELECT line_id, trim(TRY(decode(line)), ' ' || chr(13)) AS s FROM delivery_lines
   WHERE regexp_matches(member, '{member_regex}') AND TRY(decode(line)) IS NOT NULL),
 p AS (SELECT line_id, string_split(s, chr(9)) AS parts FROM v WHERE s <> '')
-SELECT line_id, {_field_list(layout, "parts", pad=True)}
+SELECT line_id, {field_list_sql(layout, "parts", pad=True)}
 FROM p WHERE len(parts) <= {len(layout)}"""
 
 
@@ -153,13 +153,13 @@ PARSE_STRICT_HISTORY_SQL = strict_sql(HISTORY_LAYOUT, HISTORY_MEMBER)
 PARSE_LENIENT_REGISTRATION_SQL = lenient_sql(REGISTRATION_LAYOUT, REGISTRATION_MEMBER)
 PARSE_LENIENT_HISTORY_SQL = lenient_sql(HISTORY_LAYOUT, HISTORY_MEMBER)
 
-DELIVERY_REJECTS_SQL = f"""WITH {_checked_lines_sql('^[A-Z]{3}_(H_)?[0-9]{8}\\.txt$')}
+DELIVERY_REJECTS_SQL = f"""WITH {checked_lines_sql('^[A-Z]{3}_(H_)?[0-9]{8}\\.txt$')}
 SELECT line_id, member, CASE WHEN t IS NULL THEN 'invalid_utf8' ELSE 'field_count' END AS reason,
   CAST(fields AS INTEGER) AS fields
 FROM c
 WHERE kept_bytes > 0 AND (t IS NULL OR fields <> CASE WHEN regexp_matches(member, '{HISTORY_MEMBER}') THEN 5 ELSE 38 END)"""
 
-STAMP_EXTRACT_DATE_SQL = f"""WITH {_checked_lines_sql(REGISTRATION_MEMBER)}
+STAMP_EXTRACT_DATE_SQL = f"""WITH {checked_lines_sql(REGISTRATION_MEMBER)}
 SELECT line_id, string_split(s, chr(9))[1] AS county_code, string_split(s, chr(9))[2] AS voter_id,
   CAST(try_strptime(f.delivery, '%b_%d_%Y') AS DATE) AS extract_date
 FROM c JOIN delivery_files f USING (file_id)

@@ -91,8 +91,8 @@ def registration_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- Reference SQL (DuckDB) --------------------------------------------------
 
-STREAMING_DELIVERY_IMPORT_SQL = f"""SELECT * EXCLUDE (line_id, file_id, delivery_date) FROM (
-  SELECT s.*, CAST(try_strptime(f.delivery, '%b_%d_%Y') AS DATE) AS extract_date
-  FROM ({parse.strict_sql(parse.REGISTRATION_LAYOUT, parse.REGISTRATION_MEMBER).replace(
-      "SELECT line_id, ", "SELECT line_id, file_id, ", 1)}) s
-  JOIN delivery_files f USING (file_id))"""
+STREAMING_DELIVERY_IMPORT_SQL = f"""WITH {parse.checked_lines_sql(parse.REGISTRATION_MEMBER)}
+SELECT {parse.field_list_sql(parse.REGISTRATION_LAYOUT, "string_split(s, chr(9))", pad=False)},
+  CAST(try_strptime(f.delivery, '%b_%d_%Y') AS DATE) AS extract_date
+FROM c JOIN delivery_files f USING (file_id)
+WHERE kept_bytes > 0 AND t IS NOT NULL AND fields = 38"""
