@@ -44,11 +44,10 @@ def iso_date(c) -> Column:
 def filename_date(c) -> Column:
     """The ``YYYYMMDD`` date in a snapshot or member file name.
 
-    The last run of eight digits in the base name is read; a name with none,
-    or an impossible date, gives NULL.
+    The first run of eight digits is read; a name with none, or an
+    impossible date, gives NULL.
     """
-    base = F.regexp_extract(_col(c), r"([^/]*)$", 1)
-    digits = F.regexp_extract(base, r"([0-9]{8})(?!.*[0-9]{8})", 1)
+    digits = F.regexp_extract(_col(c), r"([0-9]{8})", 1)
     return F.when(digits != "", F.try_to_date(digits, COMPACT_PATTERN))
 
 

@@ -83,16 +83,20 @@ def _count_addresses(rows: DataFrame, by) -> DataFrame:
     )
 
 
+def _one_kind(roll: DataFrame, address) -> DataFrame:
+    return roll.select("voter_id", address.alias("_a")).filter(F.col("_a.keep")).select(
+        "voter_id", *[F.col(f"_a.{c}").alias(c) for c in ADDRESS_FIELDS]
+    )
+
+
 def residential_counts(roll: DataFrame) -> DataFrame:
     """Registrations per residential address with the least and greatest voter id."""
-    rows = address_rows(roll).filter(F.col("address_type") == "RES")
-    return _count_addresses(rows, ADDRESS_FIELDS).select(*ADDRESS_COUNT_COLUMNS)
+    return _count_addresses(_one_kind(roll, _residential()), ADDRESS_FIELDS).select(*ADDRESS_COUNT_COLUMNS)
 
 
 def mailing_counts(roll: DataFrame) -> DataFrame:
     """Registrations per mailing address with the least and greatest voter id."""
-    rows = address_rows(roll).filter(F.col("address_type") == "MAIL")
-    return _count_addresses(rows, ADDRESS_FIELDS).select(*ADDRESS_COUNT_COLUMNS)
+    return _count_addresses(_one_kind(roll, _mailing()), ADDRESS_FIELDS).select(*ADDRESS_COUNT_COLUMNS)
 
 
 def address_counts(roll: DataFrame, normalize_first: bool = False) -> DataFrame:

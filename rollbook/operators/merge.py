@@ -36,7 +36,10 @@ def newest_source(df: DataFrame, key, date_col: str = "snapshot_date", null_safe
     """
     latest = df.groupBy(*key).agg(F.max(date_col).alias("_latest"))
     latest = latest.select(*[F.col(k).alias(f"_k_{k}") for k in key], "_latest")
-    cond = _key_condition(df, latest, key, null_safe, "_k_") & (df[date_col] == latest["_latest"])
+    # The date test is a residual (``>=`` against the maximum means equal),
+    # so the join keys are the grouping keys and the aggregate's hash
+    # partitioning is reused instead of shuffling it again.
+    cond = _key_condition(df, latest, key, null_safe, "_k_") & (df[date_col] >= latest["_latest"])
     return df.join(latest, cond, "left_semi")
 
 
