@@ -163,10 +163,12 @@ class DeliveryImport:
         ).filter(F.col("archive").isNotNull())
 
     def _role_lines(self, archives: DataFrame, role: str) -> DataFrame:
-        chosen = archives.filter(F.col("role") == role).select("archive", "delivery", "delivery_date")
+        chosen = archives.filter(F.col("role") == role).select(
+            F.col("archive").alias("_archive"), "delivery", "delivery_date"
+        )
         text = self.lines.filter(F.col("member").endswith(".txt"))
         # One or two archives per delivery: the broadcast side is tiny.
-        return text.join(F.broadcast(chosen), "archive")
+        return text.join(F.broadcast(chosen), text["archive"] == chosen["_archive"]).drop("_archive")
 
     def run(self, deliveries: list[str], roles=("registration", "history")) -> list[str]:
         """Import the given labels, skipping recorded ones; return the labels imported now."""
@@ -184,8 +186,9 @@ class DeliveryImport:
                 F.col("delivery_date").alias("extract_date"),
             )
             self.store.write_partitions(SNAPSHOT_TABLES[role], accepted, ["extract_date"])
+            ids = [c for c in ("line_id", "file_id", "archive", "member", "line_no") if c in checked.columns]
             rejected = checked.filter(~F.col("accepted")).select(
-                "line_id", "file_id", "member", "reason", "fields", F.lit(role).alias("role"), "delivery"
+                *ids, "reason", "fields", F.lit(role).alias("role"), "delivery"
             )
             self.store.write_partitions(f"rejects_{role}", rejected, ["delivery"])
         done = self.store.current("imported_deliveries")
@@ -307,6 +310,32 @@ def held_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return held
 
 
+def import_archives(spark: SparkSession, deliveries_root: str, out_dir: str, deliveries=None) -> DataFrame:
+    """Import delivery folders of zip archives (``<root>/<Mon_DD_YYYY>/*.zip``) into dated snapshots.
+
+    The folder listing plays the part of ``delivery_files``; archives are
+    chosen as for stored listings and read member by member with the zip
+    reader. Returns one report row per imported delivery.
+    """
+    from rollbook.sources.archives import archive_listing
+    from rollbook.sources.zipfiles import scan_zip
+
+    store = TableStore(spark, out_dir)
+    files = archive_listing(spark, deliveries_root)
+    store.write("_listing", files)
+    files = store.read("_listing")
+    labels = deliveries or sorted(r[0] for r in files.select("delivery").distinct().collect())
+    chosen = src.select_archives(files.filter(F.col("delivery").isin(labels)))
+    paths = sorted(
+        {p for r in chosen.collect() for p in (r["history_archive"], r["registration_archive"]) if p is not None}
+    )
+    lines = scan_zip(spark, paths) if paths else spark.createDataFrame([], "archive string, member string, line_no long, line binary")
+    importer = DeliveryImport(store, lines, files)
+    importer.run(labels)
+    report = files.select("delivery", label_date(F.col("delivery")).alias("delivery_date")).distinct()
+    return importer.report(report.filter(F.col("delivery").isin(labels)))
+
+
 # --- Reference SQL (DuckDB) --------------------------------------------------
 
 _ARCHIVE_LINES_SQL = f"""labelled AS (
