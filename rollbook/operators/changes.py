@@ -146,6 +146,95 @@ def voter_presence(roll: DataFrame, catalog: SnapshotCatalog, spark: SparkSessio
     )
 
 
+def history_code_changes(history: DataFrame, catalog: SnapshotCatalog, spark: SparkSession) -> DataFrame:
+    """Voters whose history code for an election changed between consecutive snapshots.
+
+    One row per ``(snapshot_date of the later snapshot, election_date,
+    from_code, to_code)``: distinct voters. Codes are compared on distinct
+    values, so repeated history rows never multiply into pairs.
+    """
+    key = ["voter_id", "election_date"]
+    values = with_snapshot_index(
+        history.filter(F.col("history_code").isNotNull()).select("snapshot_file", *key, "history_code"), catalog, spark
+    ).select(*key, "snapshot_index", "snapshot_date", F.col("history_code").alias("to_code")).distinct()
+    before = values.select(
+        *key, (F.col("snapshot_index") + 1).alias("snapshot_index"), F.col("to_code").alias("from_code")
+    ).distinct()
+    changed = values.join(before, [*key, "snapshot_index"]).filter(F.col("from_code") != F.col("to_code"))
+    return (
+        changed.select("snapshot_date", "election_date", "from_code", "to_code", "voter_id")
+        .distinct()
+        .groupBy("snapshot_date", "election_date", "from_code", "to_code")
+        .agg(F.count(F.lit(1)).alias("voters"))
+    )
+
+
+def late_election_reports(history: DataFrame, catalog: SnapshotCatalog, spark: SparkSession) -> DataFrame:
+    """Counties where an election's history first appears after it appeared elsewhere.
+
+    One row per ``(election_date, county_code)`` whose first snapshot comes
+    ``snapshots_late`` snapshots after the election's first snapshot anywhere.
+    """
+    firsts = (
+        with_snapshot_index(history.select("snapshot_file", "election_date", "county_code"), catalog, spark)
+        .groupBy("election_date", "county_code")
+        .agg(F.min("snapshot_index").alias("_first"), F.min("snapshot_date").alias("first_seen"))
+    )
+    election = firsts.groupBy("election_date").agg(
+        F.min("_first").alias("_election_first"), F.min("first_seen").alias("election_first_seen")
+    )
+    return (
+        firsts.join(election, "election_date")
+        .withColumn("snapshots_late", (F.col("_first") - F.col("_election_first")).cast("int"))
+        .filter(F.col("snapshots_late") > 0)
+        .select("election_date", "county_code", "first_seen", "election_first_seen", "snapshots_late")
+    )
+
+
+DISTRICT_NUMBERS = ["cong_dist", "house_dist", "senate_dist", "county_comm_dist", "school_brd_dist"]
+
+
+def redistricted_precincts(roll: DataFrame, catalog: SnapshotCatalog, spark: SparkSession) -> DataFrame:
+    """District numbers of a county's precinct that changed between consecutive snapshots.
+
+    One row per ``(snapshot_date, county_code, precinct, district, from_value,
+    to_value)``; values are compared as distinct per precinct and snapshot.
+    """
+    stacked = F.inline(
+        F.array(*[F.struct(F.lit(c).alias("district"), F.col(c).alias("to_value")) for c in DISTRICT_NUMBERS])
+    )
+    key = ["county_code", "precinct", "district"]
+    values = (
+        with_snapshot_index(
+            roll.select("snapshot_file", "county_code", "precinct", *DISTRICT_NUMBERS), catalog, spark
+        )
+        .select("county_code", "precinct", "snapshot_index", "snapshot_date", stacked)
+        .filter(F.col("to_value").isNotNull())
+        .distinct()
+    )
+    before = values.select(
+        *key, (F.col("snapshot_index") + 1).alias("snapshot_index"), F.col("to_value").alias("from_value")
+    ).distinct()
+    joined = values.join(before, [*key, "snapshot_index"], "left")
+    # A value that is new to the precinct, while the precinct existed before with other values.
+    new_value = values.join(
+        before.select(*key, "snapshot_index", F.col("from_value").alias("to_value")),
+        [*key, "snapshot_index", "to_value"],
+        "left_anti",
+    )
+    return (
+        joined.join(new_value.select(*key, "snapshot_index", "to_value"), [*key, "snapshot_index", "to_value"], "left_semi")
+        .filter(F.col("from_value").isNotNull())
+        .join(
+            values.select(*key, "snapshot_index", F.col("to_value").alias("from_value")),
+            [*key, "snapshot_index", "from_value"],
+            "left_anti",
+        )
+        .select("snapshot_date", "county_code", "precinct", "district", "from_value", "to_value")
+        .distinct()
+    )
+
+
 # --- Reference SQL (DuckDB) --------------------------------------------------
 
 _INDEXED = f"""d AS (SELECT *, strptime({FILE_DATE_SQL}, '%Y%m%d')::DATE AS sd FROM roll_snapshots),
@@ -203,3 +292,37 @@ FROM agg"""
 SCAN_SNAPSHOTS_SQL = f"""WITH {_INDEXED}
 SELECT * EXCLUDE (sd, si) FROM r WHERE si >= (SELECT max(si) - 1 FROM idx)"""
 
+
+HISTORY_CODE_CHANGES_SQL = f"""WITH d AS (SELECT *, strptime({FILE_DATE_SQL}, '%Y%m%d')::DATE AS sd FROM history_snapshots),
+idx AS (SELECT sd, row_number() OVER (ORDER BY sd) - 1 AS si FROM (SELECT DISTINCT sd FROM d)),
+r AS (SELECT d.*, idx.si FROM d JOIN idx USING (sd) WHERE history_code IS NOT NULL)
+SELECT c.sd AS snapshot_date, c.election_date, p.history_code AS from_code, c.history_code AS to_code,
+  count(DISTINCT c.voter_id) AS voters
+FROM r c JOIN r p ON p.voter_id = c.voter_id AND p.election_date = c.election_date AND p.si = c.si - 1
+WHERE p.history_code <> c.history_code
+GROUP BY ALL"""
+
+LATE_ELECTION_REPORTS_SQL = f"""WITH d AS (SELECT *, strptime({FILE_DATE_SQL}, '%Y%m%d')::DATE AS sd FROM history_snapshots),
+idx AS (SELECT sd, row_number() OVER (ORDER BY sd) - 1 AS si FROM (SELECT DISTINCT sd FROM d)),
+f AS (SELECT election_date, county_code, min(si) AS fi, min(sd) AS first_seen FROM d JOIN idx USING (sd) GROUP BY ALL),
+e AS (SELECT election_date, min(fi) AS efi, min(first_seen) AS election_first_seen FROM f GROUP BY ALL)
+SELECT f.election_date, f.county_code, f.first_seen, e.election_first_seen, CAST(f.fi - e.efi AS INTEGER) AS snapshots_late
+FROM f JOIN e ON f.election_date = e.election_date
+WHERE f.fi > e.efi"""
+
+REDISTRICTED_PRECINCTS_SQL = f"""WITH {_INDEXED},
+v AS (
+  SELECT DISTINCT county_code, precinct, si, sd, district, v FROM (
+    SELECT county_code, precinct, si, sd, 'cong_dist' AS district, cong_dist AS v FROM r
+    UNION ALL SELECT county_code, precinct, si, sd, 'house_dist', house_dist FROM r
+    UNION ALL SELECT county_code, precinct, si, sd, 'senate_dist', senate_dist FROM r
+    UNION ALL SELECT county_code, precinct, si, sd, 'county_comm_dist', county_comm_dist FROM r
+    UNION ALL SELECT county_code, precinct, si, sd, 'school_brd_dist', school_brd_dist FROM r)
+  WHERE v IS NOT NULL)
+SELECT DISTINCT c.sd AS snapshot_date, c.county_code, c.precinct, c.district, p.v AS from_value, c.v AS to_value
+FROM v c JOIN v p ON p.county_code = c.county_code AND p.precinct = c.precinct
+  AND p.district = c.district AND p.si = c.si - 1
+WHERE NOT EXISTS (SELECT 1 FROM v q WHERE q.county_code = c.county_code AND q.precinct = c.precinct
+    AND q.district = c.district AND q.si = c.si - 1 AND q.v = c.v)
+  AND NOT EXISTS (SELECT 1 FROM v q WHERE q.county_code = c.county_code AND q.precinct = c.precinct
+    AND q.district = c.district AND q.si = c.si AND q.v = p.v)"""

@@ -84,3 +84,21 @@ def household_groups(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Households over all snapshots: connected voters by shared residential address."""
     job = Job(spark, tables_dir, "household_groups", out_dir)
     return households.household_groups(job.roll, job.store)
+
+
+def history_code_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """History codes of an election that changed between consecutive history snapshots."""
+    job = Job(spark, tables_dir, "history_code_changes")
+    return changes.history_code_changes(job.history, job.history_catalog, spark)
+
+
+def late_election_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counties whose history of an election first appeared after other counties'."""
+    job = Job(spark, tables_dir, "late_election_reports")
+    return changes.late_election_reports(job.history, job.history_catalog, spark)
+
+
+def redistricted_precincts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precinct district numbers that changed between consecutive snapshots."""
+    job = Job(spark, tables_dir, "redistricted_precincts")
+    return changes.redistricted_precincts(job.roll, job.catalog, spark)

@@ -20,6 +20,9 @@ READ_ONLY = [
     (plans.scan_snapshots, changes_sql.SCAN_SNAPSHOTS_SQL),
     (plans.turnout_by_election, turnout_sql.TURNOUT_BY_ELECTION_SQL),
     (plans.precinct_turnout, turnout_sql.PRECINCT_TURNOUT_SQL),
+    (plans.history_code_changes, changes_sql.HISTORY_CODE_CHANGES_SQL),
+    (plans.late_election_reports, changes_sql.LATE_ELECTION_REPORTS_SQL),
+    (plans.redistricted_precincts, changes_sql.REDISTRICTED_PRECINCTS_SQL),
 ]
 
 
