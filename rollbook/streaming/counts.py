@@ -44,11 +44,19 @@ def snapshot_counts(totals: DataFrame) -> DataFrame:
 
 
 def streaming_snapshot_counts(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str | None = None, schema=None
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
+    checkpoint: str | None = None,
+    schema=None,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Count rows and voters per file and county of every snapshot landed under ``source``."""
     schema = schema or spark.read.parquet(source).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.parquet(source)
     totals = stream.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"))
     query = (
         totals.writeStream.outputMode("update")

@@ -64,14 +64,17 @@ def streaming_delivery_import(
     out_dir: str,
     checkpoint: str | None = None,
     schema=None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Import every line file landed under ``source``; return the registration rows.
 
     ``files`` is the ``delivery_files`` listing used to date each line.
     """
     schema = schema or spark.read.parquet(source).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.parquet(source)
     query = (
         stream.writeStream.foreachBatch(import_batch(files, out_dir))
         .option("checkpointLocation", checkpoint or f"{out_dir}/_checkpoint")

@@ -45,16 +45,21 @@ def incremental_spans(
     out_dir: str,
     checkpoint: str | None = None,
     schema=None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Fold every snapshot file under ``source`` into span tables under ``out_dir``.
 
     Runs the stream until all available files are folded, then returns the
     person span table. Calling it again after new files land folds only them.
+    Each micro-batch rewrites the span tables, so by default a trigger takes
+    every file that has landed; ``files_per_trigger`` caps it.
     """
     store = TableStore(spark, out_dir)
     schema = schema or spark.read.parquet(source).schema
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    stream = reader.parquet(source)
     query = (
         stream.writeStream.foreachBatch(fold_batch(store))
         .option("checkpointLocation", checkpoint or f"{out_dir}/_checkpoint")

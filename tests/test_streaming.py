@@ -41,7 +41,7 @@ def test_incremental_spans_late_files_and_replays(spark, odd, tmp_path):
     files = _files(spark, odd)
     # Newest snapshots arrive first; the older ones arrive late.
     _land_by_file(spark, odd, landing, list(reversed(files[3:])))
-    spans.incremental_spans(spark, landing, out)
+    spans.incremental_spans(spark, landing, out, files_per_trigger=1)
     _land_by_file(spark, odd, landing, list(reversed(files[:3])), start=10)
     schema = spark.read.parquet(f"{landing}/arrival=00000").schema
     person = spans.incremental_spans(spark, landing, out, schema=schema)
@@ -62,7 +62,7 @@ def test_snapshot_counts_survive_restart_and_replay(spark, odd, tmp_path):
     landing, out = str(tmp_path / "landing"), str(tmp_path / "counts")
     files = _files(spark, odd)
     _land_by_file(spark, odd, landing, files[4:])
-    counts.streaming_snapshot_counts(spark, landing, out)
+    counts.streaming_snapshot_counts(spark, landing, out, files_per_trigger=1)
     _land_by_file(spark, odd, landing, files[:4], start=10)
     schema = spark.read.parquet(f"{landing}/arrival=00000").schema
     counts.streaming_snapshot_counts(spark, landing, out, schema=schema)
