@@ -64,9 +64,11 @@ def small_star(edges: DataFrame) -> DataFrame:
 
 
 def _differ(x: DataFrame, y: DataFrame) -> bool:
-    return bool(
-        x.join(y, ["a", "b"], "left_anti").limit(1).count() or y.join(x, ["a", "b"], "left_anti").limit(1).count()
-    )
+    """Whether two edge sets differ: one full outer join, stopping at the first unmatched edge."""
+    left = x.select("a", "b", F.lit(True).alias("_x"))
+    right = y.select("a", "b", F.lit(True).alias("_y"))
+    unmatched = left.join(right, ["a", "b"], "full_outer").filter(F.col("_x").isNull() | F.col("_y").isNull())
+    return bool(unmatched.limit(1).count())
 
 
 def connected_components(edges: DataFrame, store: TableStore, name: str = "cc_edges", max_rounds: int = 200) -> DataFrame:

@@ -162,13 +162,22 @@ class DeliveryImport:
             ),
         ).filter(F.col("archive").isNotNull())
 
-    def _role_lines(self, archives: DataFrame, role: str) -> DataFrame:
-        chosen = archives.filter(F.col("role") == role).select(
-            F.col("archive").alias("_archive"), "delivery", "delivery_date"
+    def _checked_lines(self, archives: DataFrame, roles) -> DataFrame:
+        """Text-member lines of the chosen archives, strictly checked against their role's layout.
+
+        One scan of the raw lines serves every role: each line is tagged with
+        the role of its archive (a tiny broadcast table) and checked against
+        that role's field count.
+        """
+        chosen = archives.filter(F.col("role").isin(list(roles))).select(
+            F.col("archive").alias("_archive"), "role", "delivery", "delivery_date"
         )
         text = self.lines.filter(F.col("member").endswith(".txt"))
-        # One or two archives per delivery: the broadcast side is tiny.
-        return text.join(F.broadcast(chosen), text["archive"] == chosen["_archive"]).drop("_archive")
+        tagged = text.join(F.broadcast(chosen), text["archive"] == chosen["_archive"]).drop("_archive")
+        expected = F.when(F.col("role") == "registration", F.lit(len(REGISTRATION_FIELDS))).otherwise(
+            F.lit(len(HISTORY_FIELDS))
+        )
+        return parse.strict_checks(tagged, expected)
 
     def run(self, deliveries: list[str], roles=("registration", "history")) -> list[str]:
         """Import the given labels, skipping recorded ones; return the labels imported now."""
@@ -178,19 +187,25 @@ class DeliveryImport:
         archives = self.chosen_archives(todo)
         self.store.write("_archives", archives)
         archives = self.store.read("_archives")
-        for role in roles:
-            layout_size = len(ROLE_FIELDS[role])
-            checked = parse.strict_checks(self._role_lines(archives, role), layout_size)
-            accepted = checked.filter(F.col("accepted")).select(
-                *[F.get(F.split(F.col("_text"), "\t", -1), i).alias(name) for i, name in enumerate(ROLE_FIELDS[role])],
-                F.col("delivery_date").alias("extract_date"),
-            )
-            self.store.write_partitions(SNAPSHOT_TABLES[role], accepted, ["extract_date"])
-            ids = [c for c in ("line_id", "file_id", "archive", "member", "line_no") if c in checked.columns]
-            rejected = checked.filter(~F.col("accepted")).select(
-                *ids, "reason", "fields", F.lit(role).alias("role"), "delivery"
-            )
-            self.store.write_partitions(f"rejects_{role}", rejected, ["delivery"])
+        checked = self._checked_lines(archives, roles)
+        # Four outputs come from one parse; cached blocks lost with an
+        # executor are recomputed from the lines.
+        checked.persist()
+        try:
+            parts = F.split(F.col("_text"), "\t", -1)
+            for role in roles:
+                accepted = checked.filter(F.col("accepted") & (F.col("role") == role)).select(
+                    *[F.get(parts, i).alias(name) for i, name in enumerate(ROLE_FIELDS[role])],
+                    F.col("delivery_date").alias("extract_date"),
+                )
+                self.store.write_partitions(SNAPSHOT_TABLES[role], accepted, ["extract_date"])
+                ids = [c for c in ("line_id", "file_id", "archive", "member", "line_no") if c in checked.columns]
+                rejected = checked.filter(~F.col("accepted") & (F.col("role") == role)).select(
+                    *ids, "reason", "fields", "role", "delivery"
+                )
+                self.store.write_partitions(f"rejects_{role}", rejected, ["delivery"])
+        finally:
+            checked.unpersist()
         done = self.store.current("imported_deliveries")
         rows = self.spark.createDataFrame([(d, _now()) for d in todo], "delivery string, imported_at timestamp")
         self.store.write_version("imported_deliveries", rows if done is None else done.unionByName(rows))

@@ -1,7 +1,7 @@
 """Importing raw delivery lines read as a stream.
 
 Each micro-batch is parsed with the strict rules, stamped with its
-delivery's date (from the small ``delivery_files`` listing, broadcast) and
+delivery's date (from the ``delivery_files`` listing) and
 split three ways: registration rows, history rows and rejects. Every output
 is written under the micro-batch id with dynamic partition overwrite, so a
 batch replayed after a restart replaces its own output instead of adding it
@@ -34,7 +34,9 @@ def import_batch(files: DataFrame, out_dir: str):
         expected = F.when(F.col("_kind") == "registration", F.lit(len(REGISTRATION_FIELDS))).otherwise(
             F.lit(len(HISTORY_FIELDS))
         )
-        checked = parse.strict_checks(lines, expected).join(F.broadcast(dates), "file_id", "left")
+        # The listing has one row per delivered file; adaptive execution
+        # broadcasts it while it stays under the broadcast threshold.
+        checked = parse.strict_checks(lines, expected).join(dates, "file_id", "left")
         checked = checked.withColumn("batch_id", F.lit(batch_id))
         checked.persist()
         try:
