@@ -74,6 +74,11 @@ def merge_queue(log: DataFrame) -> DataFrame:
     )
 
 
+def ledger_by_date(log: DataFrame) -> DataFrame:
+    """The whole merge log in snapshot-date order (ties by file name)."""
+    return log.orderBy(F.col("extract_date").asc_nulls_first(), F.col("filename"))
+
+
 def merged_files(actions: DataFrame) -> DataFrame:
     """Files that already have a ``MERGE`` action."""
     return actions.filter(F.col("action") == "MERGE").select(F.col("info").alias("snapshot_file")).distinct()

@@ -137,3 +137,8 @@ def with_snapshot_index(df: DataFrame, catalog: SnapshotCatalog, spark: SparkSes
     The catalogue has one row per snapshot file, so the join broadcasts it.
     """
     return df.join(F.broadcast(catalog.to_frame(spark)), "snapshot_file")
+
+
+def stamp_extract_date(df: DataFrame, day) -> DataFrame:
+    """Stamp every parsed row with the date of the delivery it came from."""
+    return df.withColumn("extract_date", F.lit(day).cast("date"))

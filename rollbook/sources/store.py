@@ -119,3 +119,9 @@ def export_csv(df: DataFrame, path: str) -> None:
         .option("emptyValue", "")
         .csv(path)
     )
+
+
+def write_snapshot(df: DataFrame, root: str, partition: str = "extract_date") -> None:
+    """Store snapshot rows under ``root``, replacing only the dates present in ``df``."""
+    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    df.write.mode("overwrite").partitionBy(partition).parquet(root)
