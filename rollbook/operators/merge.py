@@ -78,14 +78,14 @@ def new_history_by_election(incoming: DataFrame, master: DataFrame) -> DataFrame
     return absent_keys(incoming, master, ["voter_id", "election_date"])
 
 
-def flat_master(snapshots: DataFrame, key, columns, null_safe: bool = False) -> DataFrame:
+def flat_master(snapshots: DataFrame, key, columns, null_safe: bool = False, catalog=None) -> DataFrame:
     """Rebuild a master: per key, all rows from the newest snapshot that has the key."""
-    dated = with_snapshot_date(snapshots)
+    dated = with_snapshot_date(snapshots, catalog=catalog)
     return newest_source(dated, key, "snapshot_date", null_safe).select(*columns)
 
 
 def seeded_master(
-    snapshots: DataFrame, seed_files, key, columns, null_safe: bool = False
+    snapshots: DataFrame, seed_files, key, columns, null_safe: bool = False, catalog=None
 ) -> DataFrame:
     """A master seeded from ``seed_files``: seed rows win, then newer snapshots first.
 
@@ -96,7 +96,7 @@ def seeded_master(
     seed_files = list(seed_files)
     seed = in_files(snapshots, seed_files)
     rest = snapshots.filter(~F.col("snapshot_file").isin(seed_files)) if seed_files else snapshots
-    added = flat_master(absent_keys(rest, seed, key, null_safe), key, columns, null_safe)
+    added = flat_master(absent_keys(rest, seed, key, null_safe), key, columns, null_safe, catalog)
     return seed.select(*columns).unionByName(added)
 
 

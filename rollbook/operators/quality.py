@@ -68,13 +68,13 @@ def flag_unknown_codes(roll: DataFrame, lookups: DataFrame, flag: str = "unknown
     return out.withColumn(flag, any_unknown).drop(*markers)
 
 
-def snapshot_quality(roll: DataFrame, lookups: DataFrame) -> DataFrame:
+def snapshot_quality(roll: DataFrame, lookups: DataFrame, catalog=None) -> DataFrame:
     """Per snapshot file: rows, voters, repeated ids, missing counties and stamps, unknown codes.
 
     Two aggregation levels: per ``(file, voter)`` and then per file, both
     with partial aggregation; the lookups are broadcast.
     """
-    file_date = filename_date(F.col("snapshot_file"))
+    file_date = catalog.date_of() if catalog is not None else filename_date(F.col("snapshot_file"))
     flagged = flag_unknown_codes(
         roll.select("snapshot_file", "voter_id", "extract_date", *CODED_COLUMNS), lookups
     )

@@ -24,6 +24,9 @@ from rollbook.functions.dates import filename_date
 # One entry per delivered snapshot; a catalogue this large means the input
 # is not a snapshot table.
 MAX_SNAPSHOT_FILES = 100_000
+# Up to this many files, a row's date is looked up in a literal map of the
+# catalogue instead of being parsed from its file name.
+MAX_LOOKUP_FILES = 5_000
 
 
 @dataclass(frozen=True)
@@ -55,6 +58,17 @@ class SnapshotCatalog:
         ds = self.dates
         return ds[-1] if ds else None
 
+    def date_of(self, column: str = "snapshot_file"):
+        """A column with each row's snapshot date, looked up by file name.
+
+        A hash lookup in a literal map costs far less per row than a regex
+        and a date parse; very large catalogues fall back to parsing.
+        """
+        if not self.files or len(self.files) > MAX_LOOKUP_FILES:
+            return filename_date(F.col(column))
+        pairs = [x for f, d in self.files if f is not None for x in (F.lit(f), F.lit(d).cast("date"))]
+        return F.element_at(F.create_map(*pairs), F.col(column))
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The catalogue as a small DataFrame with a dense snapshot index."""
         index = {d: i for i, d in enumerate(self.dates)}
@@ -69,9 +83,10 @@ class SnapshotCatalog:
         return spark.createDataFrame(rows, schema)
 
 
-def with_snapshot_date(df: DataFrame, name: str = "snapshot_date") -> DataFrame:
-    """Add the date taken from ``snapshot_file``."""
-    return df.withColumn(name, filename_date(F.col("snapshot_file")))
+def with_snapshot_date(df: DataFrame, name: str = "snapshot_date", catalog: SnapshotCatalog | None = None) -> DataFrame:
+    """Add the date taken from ``snapshot_file`` (looked up in ``catalog`` when given)."""
+    date = catalog.date_of() if catalog is not None else filename_date(F.col("snapshot_file"))
+    return df.withColumn(name, date)
 
 
 def snapshot_catalog(df: DataFrame) -> SnapshotCatalog:

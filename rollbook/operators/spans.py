@@ -42,8 +42,8 @@ DISTRICT_SPAN_COLUMNS = DISTRICT_KEY + DISTRICT_ATTRS + SPAN_BOUNDS
 ADDRESS_TYPE_RANK = {"RES": 0, "MAIL": 1}
 
 
-def _observed(roll: DataFrame) -> DataFrame:
-    dated = with_snapshot_date(roll, "_obs_date")
+def _observed(roll: DataFrame, catalog=None) -> DataFrame:
+    dated = with_snapshot_date(roll, "_obs_date", catalog)
     return dated.withColumn("first_instance", F.col("_obs_date")).withColumn("last_instance", F.col("_obs_date"))
 
 
@@ -61,11 +61,11 @@ def span_aggregate(observations: DataFrame, key, attrs) -> DataFrame:
     ).select(*key, *[F.col(f"_earliest.{a}").alias(a) for a in attrs], *SPAN_BOUNDS)
 
 
-def person_observations(roll: DataFrame) -> DataFrame:
-    return _observed(roll).select(*PERSON_COLUMNS, *SPAN_BOUNDS)
+def person_observations(roll: DataFrame, catalog=None) -> DataFrame:
+    return _observed(roll, catalog).select(*PERSON_COLUMNS, *SPAN_BOUNDS)
 
 
-def address_observations(roll: DataFrame) -> DataFrame:
+def address_observations(roll: DataFrame, catalog=None) -> DataFrame:
     """Both addresses of each row, skipping those whose two street lines are empty."""
 
     def one(kind: str, prefix: str):
@@ -82,15 +82,15 @@ def address_observations(roll: DataFrame) -> DataFrame:
         return F.col(c).isNull() | (F.col(c) == "")
 
     return (
-        _observed(roll)
+        _observed(roll, catalog)
         .select("voter_id", *SPAN_BOUNDS, F.inline(F.array(one("RES", "res"), one("MAIL", "mail"))))
         .filter(~(blank("address1") & blank("address2")))
         .select(*ADDRESS_KEY, "type_rank", *SPAN_BOUNDS)
     )
 
 
-def district_observations(roll: DataFrame) -> DataFrame:
-    return _observed(roll).select(*DISTRICT_KEY, *DISTRICT_ATTRS, *SPAN_BOUNDS)
+def district_observations(roll: DataFrame, catalog=None) -> DataFrame:
+    return _observed(roll, catalog).select(*DISTRICT_KEY, *DISTRICT_ATTRS, *SPAN_BOUNDS)
 
 
 def person_spans(observations: DataFrame) -> DataFrame:
@@ -128,18 +128,18 @@ SPAN_KINDS = {
 }
 
 
-def fold_spans(kind: str, roll: DataFrame, stored: DataFrame | None) -> DataFrame:
+def fold_spans(kind: str, roll: DataFrame, stored: DataFrame | None, catalog=None) -> DataFrame:
     """Stored spans of ``kind`` with the rows of ``roll`` folded in."""
     observe, aggregate, as_observations = SPAN_KINDS[kind]
-    obs = observe(roll)
+    obs = observe(roll, catalog)
     if stored is not None:
         obs = obs.unionByName(as_observations(stored))
     return aggregate(obs)
 
 
-def key_observations(roll: DataFrame) -> DataFrame:
+def key_observations(roll: DataFrame, catalog=None) -> DataFrame:
     """Distinct ``(person key, obs_date)`` observations of some roll rows."""
-    return with_snapshot_date(roll, "obs_date").select(*PERSON_KEY, "obs_date").distinct()
+    return with_snapshot_date(roll, "obs_date", catalog).select(*PERSON_KEY, "obs_date").distinct()
 
 
 def _key_match(obs: DataFrame, spans: DataFrame):

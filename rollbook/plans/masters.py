@@ -35,7 +35,7 @@ def _merge_log(job: Job) -> DataFrame:
 def build_flat_voter_master(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the voter master (newest snapshot per voter) and update the merge log."""
     job = Job(spark, tables_dir, "build_flat_voter_master", out_dir)
-    job.store.write_version("voter_master", ops.flat_master(job.roll, ["voter_id"], VOTER_MASTER_COLUMNS))
+    job.store.write_version("voter_master", ops.flat_master(job.roll, ["voter_id"], VOTER_MASTER_COLUMNS, catalog=job.catalog))
     log = ledger.merge_log_update(_merge_log(job), ledger.snapshot_files(job.roll), _now())
     job.store.write_version("merge_log", log)
     return job.store.current("voter_master")
@@ -60,7 +60,7 @@ def build_flat_history_master(spark: SparkSession, tables_dir: str, out_dir: str
     ``history_merge_log``; a rerun rebuilds the same rows, never adding twice.
     """
     job = Job(spark, tables_dir, "build_flat_history_master", out_dir)
-    master = ops.flat_master(job.history, HISTORY_KEY, HISTORY_MASTER_COLUMNS, null_safe=True)
+    master = ops.flat_master(job.history, HISTORY_KEY, HISTORY_MASTER_COLUMNS, null_safe=True, catalog=job.history_catalog)
     job.store.write_version("history_master", master)
     previous = job.store.current("history_merge_log")
     files = ledger.snapshot_files(job.history)
@@ -82,7 +82,7 @@ def merge_voters(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     """
     job = Job(spark, tables_dir, "merge_voters", out_dir)
     seed = job.catalog.oldest_files()
-    job.store.write_version("voter_master", ops.seeded_master(job.roll, seed, ["voter_id"], VOTER_MASTER_COLUMNS))
+    job.store.write_version("voter_master", ops.seeded_master(job.roll, seed, ["voter_id"], VOTER_MASTER_COLUMNS, catalog=job.catalog))
     log = ledger.merge_log_update(_merge_log(job), ledger.snapshot_files(job.roll), _now())
     job.store.write_version("merge_log", log)
     return job.store.current("voter_master")
@@ -91,14 +91,16 @@ def merge_voters(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 def merge_history_by_voter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per voter, the whole history from the newest snapshot with any history for the voter."""
     job = Job(spark, tables_dir, "merge_history_by_voter")
-    return ops.flat_master(job.history, ["voter_id"], HISTORY_MASTER_COLUMNS)
+    return ops.flat_master(job.history, ["voter_id"], HISTORY_MASTER_COLUMNS, catalog=job.history_catalog)
 
 
 def merge_history_by_election(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """History master seeded from the oldest snapshot, then per unseen election pair, newest first."""
     job = Job(spark, tables_dir, "merge_history_by_election", out_dir)
     seed = job.history_catalog.oldest_files()
-    master = ops.seeded_master(job.history, seed, HISTORY_KEY, HISTORY_MASTER_COLUMNS, null_safe=True)
+    master = ops.seeded_master(
+        job.history, seed, HISTORY_KEY, HISTORY_MASTER_COLUMNS, null_safe=True, catalog=job.history_catalog
+    )
     job.store.write_version("history_master", master)
     return job.store.current("history_master")
 
@@ -109,7 +111,7 @@ def mark_purged(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     The marked master is written as a new version.
     """
     job = Job(spark, tables_dir, "mark_purged", out_dir)
-    master = ops.flat_master(job.roll, ["voter_id"], VOTER_MASTER_COLUMNS)
+    master = ops.flat_master(job.roll, ["voter_id"], VOTER_MASTER_COLUMNS, catalog=job.catalog)
     marked = ops.mark_purged(master, job.newest_roll, job.catalog.newest_date())
     job.store.write_version("voter_master", marked)
     return job.store.current("voter_master").select("voter_id", "snapshot_file", "voter_status")
@@ -118,8 +120,8 @@ def mark_purged(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 def change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows each snapshot file contributes to the rebuilt voter and history masters."""
     job = Job(spark, tables_dir, "change_counts")
-    voters = ops.flat_master(job.roll, ["voter_id"], ["snapshot_file"])
-    history = ops.flat_master(job.history, HISTORY_KEY, ["snapshot_file"], null_safe=True)
+    voters = ops.flat_master(job.roll, ["voter_id"], ["snapshot_file"], catalog=job.catalog)
+    history = ops.flat_master(job.history, HISTORY_KEY, ["snapshot_file"], null_safe=True, catalog=job.history_catalog)
     return ops.rows_per_file(voters, job.roll.select("snapshot_file").distinct(), "voter").unionByName(
         ops.rows_per_file(history, job.history.select("snapshot_file").distinct(), "voter_history")
     )

@@ -27,5 +27,5 @@ def duplicate_identities(spark: SparkSession, tables_dir: str) -> DataFrame:
 def snapshot_quality_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate every stored snapshot and write the report table."""
     job = Job(spark, tables_dir, "snapshot_quality_report", out_dir)
-    job.store.write("snapshot_quality", ops.snapshot_quality(job.roll, job.table("code_lookups")))
+    job.store.write("snapshot_quality", ops.snapshot_quality(job.roll, job.table("code_lookups"), job.catalog))
     return job.store.read("snapshot_quality")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rollbook.functions.dates import filename_date
 from rollbook.operators import ledger
+from rollbook.operators.snapshots import snapshot_catalog
 from rollbook.plans.context import Job
 
 STORED_TABLES = ("roll_snapshots", "history_snapshots")
@@ -18,21 +19,21 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
-def restamp_flag() -> F.Column:
+def restamp_flag(file_date: F.Column | None = None) -> F.Column:
     """True where a non-NULL ``extract_date`` differs from the snapshot file's date."""
-    fd = filename_date(F.col("snapshot_file"))
+    fd = file_date if file_date is not None else filename_date(F.col("snapshot_file"))
     return F.col("extract_date").isNotNull() & (F.col("extract_date") != fd)
 
 
-def restamp(df: DataFrame) -> DataFrame:
+def restamp(df: DataFrame, file_date: F.Column | None = None) -> DataFrame:
     """Set ``extract_date`` to the file date where it is wrong; NULL stays NULL."""
-    fd = filename_date(F.col("snapshot_file"))
-    return df.withColumn("extract_date", F.when(restamp_flag(), fd).otherwise(F.col("extract_date")))
+    fd = file_date if file_date is not None else filename_date(F.col("snapshot_file"))
+    return df.withColumn("extract_date", F.when(restamp_flag(fd), fd).otherwise(F.col("extract_date")))
 
 
-def restamp_counts(df: DataFrame, table_name: str) -> DataFrame:
+def restamp_counts(df: DataFrame, table_name: str, file_date: F.Column | None = None) -> DataFrame:
     """Rows restamping would change, per snapshot file (0 for files already right)."""
-    return df.groupBy("snapshot_file").agg(F.count_if(restamp_flag()).alias("restamped")).select(
+    return df.groupBy("snapshot_file").agg(F.count_if(restamp_flag(file_date)).alias("restamped")).select(
         F.lit(table_name).alias("table_name"), "snapshot_file", F.col("restamped").cast("long")
     )
 
@@ -49,13 +50,15 @@ def restamp_snapshot_dates(spark: SparkSession, tables_dir: str, out_dir: str |
     for name in STORED_TABLES:
         stored = job.store.current(name)
         current[name] = stored if stored is not None else job.table(name)
-    counts = restamp_counts(current[STORED_TABLES[0]], STORED_TABLES[0]).unionByName(
-        restamp_counts(current[STORED_TABLES[1]], STORED_TABLES[1])
+    # Each table's file dates come from its own (small) catalogue by lookup.
+    dates = {name: snapshot_catalog(df).date_of() for name, df in current.items()}
+    counts = restamp_counts(current[STORED_TABLES[0]], STORED_TABLES[0], dates[STORED_TABLES[0]]).unionByName(
+        restamp_counts(current[STORED_TABLES[1]], STORED_TABLES[1], dates[STORED_TABLES[1]])
     )
     job.store.write_version("restamp_counts", counts)
     counts = job.store.current("restamp_counts")
     for name in STORED_TABLES:
-        job.store.write_version(name, restamp(current[name]))
+        job.store.write_version(name, restamp(current[name], dates[name]))
     changed = counts.filter(F.col("restamped") > 0).select("snapshot_file").distinct()
     actions = job.store.current("action_log")
     if actions is None:

@@ -50,14 +50,14 @@ class SpanMaster:
     def spans(self, kind: str) -> DataFrame | None:
         return self.store.current(kind)
 
-    def fold(self, roll: DataFrame, files) -> None:
+    def fold(self, roll: DataFrame, files, catalog=None) -> None:
         """Fold the rows of ``files`` into every span table and record the files."""
         files = sorted(set(files))
         if not files:
             return
         rows = in_files(roll, files)
         for kind in SPAN_TABLES:
-            self.store.write_version(kind, ops.fold_spans(kind, rows, self.spans(kind)))
+            self.store.write_version(kind, ops.fold_spans(kind, rows, self.spans(kind), catalog))
         done = sorted(set(self.folded_files()) | set(files))
         self.store.write_version(
             "span_files", self.spark.createDataFrame([(f,) for f in done], "snapshot_file string")
@@ -94,7 +94,7 @@ def build_span_master(spark: SparkSession, tables_dir: str, out_dir: str | None
     all_files = [f for f, _ in job.catalog.files]
     todo = sorted(set(all_files) - set(master.folded_files()))
     now = _now()
-    master.fold(job.roll, todo)
+    master.fold(job.roll, todo, job.catalog)
     master.record_stats(job.roll, todo, now)
     master.log_merges(todo, now)
     return master.spans("person_spans")
@@ -110,7 +110,7 @@ def merge_once(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     merged = {r[0] for r in ledger.merged_files(master.actions()).collect()}
     todo = sorted({f for f, _ in job.catalog.files} - merged)
     now = _now()
-    master.fold(job.roll, todo)
+    master.fold(job.roll, todo, job.catalog)
     return master.log_merges(todo, now)
 
 
@@ -124,26 +124,26 @@ def voter_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None
 def person_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Person spans over all stored snapshots."""
     job = Job(spark, tables_dir, "person_spans")
-    return ops.person_spans(ops.person_observations(job.roll))
+    return ops.person_spans(ops.person_observations(job.roll, job.catalog))
 
 
 def address_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Address spans over all stored snapshots."""
     job = Job(spark, tables_dir, "address_spans")
-    return ops.address_spans(ops.address_observations(job.roll))
+    return ops.address_spans(ops.address_observations(job.roll, job.catalog))
 
 
 def district_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """District spans over all stored snapshots."""
     job = Job(spark, tables_dir, "district_spans")
-    return ops.district_spans(ops.district_observations(job.roll))
+    return ops.district_spans(ops.district_observations(job.roll, job.catalog))
 
 
 def _late_split(job: Job):
     late = late_file(job.roll)
-    observed = ops.key_observations(in_files(job.roll, [late]))
+    observed = ops.key_observations(in_files(job.roll, [late]), job.catalog)
     others = job.roll.filter(F.col("snapshot_file") != F.lit(late))
-    spans = ops.person_spans(ops.person_observations(others))
+    spans = ops.person_spans(ops.person_observations(others, job.catalog))
     return observed, spans
 
 
