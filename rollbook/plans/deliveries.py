@@ -354,7 +354,7 @@ def import_archives(spark: SparkSession, deliveries_root: str, out_dir: str, del
 # --- Reference SQL (DuckDB) --------------------------------------------------
 
 _ARCHIVE_LINES_SQL = f"""labelled AS (
-  SELECT DISTINCT delivery, {src._LABEL_DATE_SQL} AS delivery_date FROM delivery_files),
+  SELECT DISTINCT delivery, {src.LABEL_DATE_SQL} AS delivery_date FROM delivery_files),
 archives AS ({src.SELECT_ARCHIVES_SQL}),
 chosen AS (
   SELECT a.delivery, l.delivery_date, 'registration' AS role, registration_archive AS archive
@@ -373,7 +373,7 @@ checked AS (
 
 _NEWEST_WITH_LINES_SQL = f"""newest_label AS (
   SELECT delivery FROM delivery_files WHERE file_id IN (SELECT file_id FROM delivery_lines)
-  GROUP BY delivery ORDER BY max({src._LABEL_DATE_SQL}) DESC NULLS LAST, delivery DESC LIMIT 1)"""
+  GROUP BY delivery ORDER BY max({src.LABEL_DATE_SQL}) DESC NULLS LAST, delivery DESC LIMIT 1)"""
 
 
 def _import_one_sql(role: str) -> str:
