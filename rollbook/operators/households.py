@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollbook.operators.skew import HOT_KEY_ROWS, hot_keys, spread_join
 from rollbook.sources.store import TableStore
 
 ADDRESS_KEY = ["res_address1", "res_address2", "res_city", "res_state", "res_zipcode"]
@@ -35,10 +36,15 @@ def address_members(roll: DataFrame) -> DataFrame:
     return roll.filter(usable & F.col("voter_id").isNotNull()).select("voter_id", *ADDRESS_KEY).distinct()
 
 
-def hub_edges(members: DataFrame) -> DataFrame:
-    """Edges from each voter of an address to the address's least voter id."""
-    hubs = members.groupBy(*ADDRESS_KEY).agg(F.min("voter_id").alias("hub"))
-    return members.join(hubs, ADDRESS_KEY).select(F.col("voter_id").alias("a"), F.col("hub").alias("b"))
+def hub_edges(members: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Edges from each voter of an address to the address's least voter id.
+
+    A crowded address (a campus) is spread over many tasks by salting.
+    """
+    hubs = members.groupBy(*ADDRESS_KEY).agg(F.min("voter_id").alias("hub"), F.count(F.lit(1)).alias("_n"))
+    hot = hot_keys(hubs, ADDRESS_KEY, "_n", hot_rows)
+    joined = spread_join(members, hubs.drop("_n"), ADDRESS_KEY, hot, ["voter_id"])
+    return joined.select(F.col("voter_id").alias("a"), F.col("hub").alias("b"))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -46,19 +52,24 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return both.filter(F.col("a") != F.col("b")).distinct()
 
 
-def large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of a node to the least node of its neighbourhood."""
-    least = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
+def large_star(edges: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Link every larger neighbour of a node to the least node of its neighbourhood.
+
+    A node of very high degree (a campus hub) is spread over many tasks.
+    """
+    least = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"), F.count(F.lit(1)).alias("_n"))
     larger = edges.filter(F.col("b") > F.col("a"))
-    out = larger.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    joined = spread_join(larger, least.drop("_n"), ["a"], hot_keys(least, ["a"], "_n", hot_rows), ["b"])
+    out = joined.select(F.col("b").alias("a"), F.col("m").alias("b"))
     return _undirected(out)
 
 
-def small_star(edges: DataFrame) -> DataFrame:
+def small_star(edges: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Link a node and its smaller neighbours to the least of them."""
     smaller = edges.filter(F.col("b") < F.col("a"))
-    least = smaller.groupBy("a").agg(F.min("b").alias("m"))
-    to_least = smaller.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    least = smaller.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("_n"))
+    joined = spread_join(smaller, least.drop("_n"), ["a"], hot_keys(least, ["a"], "_n", hot_rows), ["b"])
+    to_least = joined.select(F.col("b").alias("a"), F.col("m").alias("b"))
     own = least.select("a", F.col("m").alias("b"))
     return _undirected(to_least.unionByName(own))
 
@@ -71,7 +82,9 @@ def _differ(x: DataFrame, y: DataFrame) -> bool:
     return bool(unmatched.limit(1).count())
 
 
-def connected_components(edges: DataFrame, store: TableStore, name: str = "cc_edges", max_rounds: int = 200) -> DataFrame:
+def connected_components(
+    edges: DataFrame, store: TableStore, name: str = "cc_edges", max_rounds: int = 200, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """``(node, component)`` for every node with an edge; component = least node of its component.
 
     Nodes are compared with their natural (bytewise for strings) order.
@@ -79,7 +92,7 @@ def connected_components(edges: DataFrame, store: TableStore, name: str = "cc_ed
     store.write_version(name, _undirected(edges))
     current = store.current(name)
     for _ in range(max_rounds):
-        store.write_version(name, small_star(large_star(current)))
+        store.write_version(name, small_star(large_star(current, hot_rows), hot_rows))
         nxt = store.current(name)
         if not _differ(current, nxt):
             current = nxt
@@ -92,15 +105,16 @@ def connected_components(edges: DataFrame, store: TableStore, name: str = "cc_ed
     )
 
 
-def household_groups(roll: DataFrame, store: TableStore) -> DataFrame:
+def household_groups(roll: DataFrame, store: TableStore, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Per voter with a usable address: the group's least voter id and the group size."""
     members = address_members(roll)
     voters = members.select("voter_id").distinct()
-    comps = connected_components(hub_edges(members), store, "household_edges")
+    comps = connected_components(hub_edges(members, hot_rows), store, "household_edges", hot_rows=hot_rows)
     groups = voters.join(comps, voters["voter_id"] == comps["node"], "left").select(
         "voter_id", F.coalesce(F.col("component"), F.col("voter_id")).alias("group_id")
     )
     store.write("household_members", groups)
     groups = store.read("household_members")
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return groups.join(sizes, "group_id").select("voter_id", "group_id", "group_size")
+    hot = hot_keys(sizes, ["group_id"], "group_size", hot_rows)
+    return spread_join(groups, sizes, ["group_id"], hot, ["voter_id"]).select("voter_id", "group_id", "group_size")

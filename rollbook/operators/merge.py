@@ -36,22 +36,29 @@ def newest_source(df: DataFrame, key, date_col: str = "snapshot_date", null_safe
     """
     latest = df.groupBy(*key).agg(F.max(date_col).alias("_latest"))
     latest = latest.select(*[F.col(k).alias(f"_k_{k}") for k in key], "_latest")
-    # The date test is a residual (``>=`` against the maximum means equal),
-    # so the join keys are the grouping keys and the aggregate's hash
-    # partitioning is reused instead of shuffling it again.
-    cond = _key_condition(df, latest, key, null_safe, "_k_") & (df[date_col] >= latest["_latest"])
+    # Key and date are both join keys, so each join input comes straight
+    # from a shuffle stage and adaptive execution can split a hot key's
+    # partition (it cannot when the aggregate sits between shuffle and join).
+    cond = _key_condition(df, latest, key, null_safe, "_k_") & (df[date_col] == latest["_latest"])
     return df.join(latest, cond, "left_semi")
 
 
+def _known_keys(known: DataFrame, key) -> DataFrame:
+    # Not deduplicated on purpose: a semi or anti join keeps only the first
+    # match, and with both inputs coming straight from shuffles adaptive
+    # execution can split a hot key's partition.
+    return known.select(*[F.col(k).alias(f"_k_{k}") for k in key])
+
+
 def absent_keys(df: DataFrame, known: DataFrame, key, null_safe: bool = False) -> DataFrame:
     """Rows of ``df`` whose key occurs in no row of ``known`` (NOT EXISTS)."""
-    keys = known.select(*[F.col(k).alias(f"_k_{k}") for k in key]).distinct()
+    keys = _known_keys(known, key)
     return df.join(keys, _key_condition(df, keys, key, null_safe, "_k_"), "left_anti")
 
 
 def present_keys(df: DataFrame, known: DataFrame, key, null_safe: bool = False) -> DataFrame:
     """Rows of ``df`` whose key occurs in some row of ``known`` (EXISTS)."""
-    keys = known.select(*[F.col(k).alias(f"_k_{k}") for k in key]).distinct()
+    keys = _known_keys(known, key)
     return df.join(keys, _key_condition(df, keys, key, null_safe, "_k_"), "left_semi")
 
 

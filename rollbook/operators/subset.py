@@ -37,7 +37,10 @@ def prune_to_county(roll: DataFrame, county: str) -> DataFrame:
 
 
 def _county_ids(roll: DataFrame, county: str) -> DataFrame:
-    return county_voters(roll, county).select("voter_id").distinct()
+    # Semi and anti joins keep only the first match, so the ids are not
+    # deduplicated: both join inputs then come straight from shuffles and
+    # adaptive execution can split a hot voter's history partition.
+    return county_voters(roll, county).select("voter_id")
 
 
 def county_history(history: DataFrame, roll: DataFrame, county: str) -> DataFrame:
@@ -52,7 +55,7 @@ def prune_history(history: DataFrame, roll: DataFrame, county: str) -> DataFrame
 
 def flag_county_history(history: DataFrame, roll: DataFrame, county: str, flag: str = "kept") -> DataFrame:
     """History with a boolean column telling whether a prune to the county keeps it."""
-    ids = _county_ids(roll, county).withColumn(flag, F.lit(True))
+    ids = _county_ids(roll, county).distinct().withColumn(flag, F.lit(True))
     return (
         history.join(ids, "voter_id", "left")
         .select(*history.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))

@@ -51,7 +51,7 @@ def county_extract(
     c = job.county(county)
     job.store.write("county_voters", ops.county_voters(job.newest_roll, c))
     voters = job.store.read("county_voters")
-    ids = voters.select("voter_id").distinct()
+    ids = voters.select("voter_id")
     history = job.newest_history
     job.store.write("county_history", history.join(ids, "voter_id", "left_semi").select(*history.columns))
     return voters

@@ -95,8 +95,9 @@ def _union_find_groups(pairs):
     return out
 
 
+@pytest.mark.parametrize("hot_rows", [None, 3])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_household_groups_match_union_find(spark, request, folder, out_dir):
+def test_household_groups_match_union_find(spark, request, folder, out_dir, hot_rows):
     tables_dir = request.getfixturevalue(folder)
     roll = spark.read.parquet(f"{tables_dir}/roll_snapshots.parquet")
     rows = roll.select("voter_id", "res_address1", "res_address2", "res_city", "res_state", "res_zipcode").collect()
@@ -106,7 +107,15 @@ def test_household_groups_match_union_find(spark, request, folder, out_dir):
         if r[0] is not None and all(x is not None for x in r[1:]) and not (r[1] == "" and r[2] == "")
     ]
     want = _union_find_groups(pairs)
-    got = {r["voter_id"]: (r["group_id"], r["group_size"]) for r in plans.household_groups(spark, tables_dir, out_dir=out_dir).collect()}
+    if hot_rows is None:
+        result = plans.household_groups(spark, tables_dir, out_dir=out_dir)
+    else:
+        # Every address or node with more than three rows takes the salted path.
+        from rollbook.operators.households import household_groups
+
+        roll_rows = spark.read.parquet(f"{tables_dir}/roll_snapshots.parquet")
+        result = household_groups(roll_rows, TableStore(spark, out_dir), hot_rows=hot_rows)
+    got = {r["voter_id"]: (r["group_id"], r["group_size"]) for r in result.collect()}
     assert got == want
 
 
