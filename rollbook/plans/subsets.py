@@ -62,8 +62,8 @@ def county_prune(
 ) -> DataFrame:
     """Shrink the newest snapshot and its history to one county, as new versions.
 
-    Returns kept and removed row counts per table. The counts are observed
-    while the kept rows are written, so each table is read once.
+    Returns kept and removed row counts per table. Voter counts are observed
+    while the kept rows are written; the history total is a one-column count.
     """
     job = Job(spark, tables_dir, "county_prune", out_dir)
     c = job.county(county)
@@ -77,18 +77,19 @@ def county_prune(
     )
     job.store.write_version("roll_snapshot", voters.filter("_kept").drop("_kept"))
 
-    history = ops.flag_county_history(job.newest_history, job.newest_roll, c, "_kept")
+    # Kept history comes from a semi join (splittable when one voter is hot);
+    # removed rows are the file's total minus the kept ones.
     history_obs = Observation("history_prune")
-    history = history.observe(
-        history_obs,
-        F.count_if(F.col("_kept")).alias("kept"),
-        F.count_if(~F.col("_kept")).alias("removed"),
+    kept = ops.county_history(job.newest_history, job.newest_roll, c).observe(
+        history_obs, F.count(F.lit(1)).alias("kept")
     )
-    job.store.write_version("history_snapshot", history.filter("_kept").drop("_kept"))
+    job.store.write_version("history_snapshot", kept)
+    history_total = job.newest_history.count()
+    history_kept = history_obs.get["kept"]
 
     rows = [
         ("roll_snapshots", voter_obs.get["kept"], voter_obs.get["removed"]),
-        ("history_snapshots", history_obs.get["kept"], history_obs.get["removed"]),
+        ("history_snapshots", history_kept, history_total - history_kept),
     ]
     schema = T.StructType(
         [
