@@ -192,7 +192,7 @@ def sorted_address_list(addresses: DataFrame) -> DataFrame:
     return addresses.orderBy(*[F.col(c).asc_nulls_first() for c in order])
 
 
-# --- Reference SQL (DuckDB) --------------------------------------------------
+# --- Expected results as SQL (DuckDB) -------------------------------------
 
 _RES_COUNTS = """SELECT count(*) AS instances, res_address1 AS address1, res_address2 AS address2,
     '' AS address3, res_city AS city, res_state AS state, res_zipcode AS zipcode,

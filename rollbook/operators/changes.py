@@ -235,7 +235,7 @@ def redistricted_precincts(roll: DataFrame, catalog: SnapshotCatalog, spark: Spa
     )
 
 
-# --- Reference SQL (DuckDB) --------------------------------------------------
+# --- Expected results as SQL (DuckDB) -------------------------------------
 
 _INDEXED = f"""d AS (SELECT *, strptime({FILE_DATE_SQL}, '%Y%m%d')::DATE AS sd FROM roll_snapshots),
 idx AS (SELECT sd, CAST(row_number() OVER (ORDER BY sd) - 1 AS INTEGER) AS si FROM (SELECT DISTINCT sd FROM d)),

@@ -113,12 +113,12 @@ def voter_stats(snapshots: DataFrame, counted_at) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB) --------------------------------------------------
+# --- Expected results as SQL (DuckDB) -------------------------------------
 
 MERGE_QUEUE_SQL = """SELECT fid, extract_date, filename FROM merge_log
 WHERE merge_status IS NULL ORDER BY filename DESC"""
 
-# merge_date of merged entries is the run time, so the reference leaves it out.
+# merge_date of merged entries is the run time, so this SQL leaves it out.
 MERGE_LOG_UPDATE_SQL = f"""WITH files AS (
   SELECT DISTINCT snapshot_file AS filename, strptime({FILE_DATE_SQL}, '%Y%m%d')::DATE AS file_date
   FROM roll_snapshots),

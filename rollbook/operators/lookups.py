@@ -66,7 +66,7 @@ def decode_codes(roll: DataFrame, lookups: DataFrame) -> DataFrame:
     return out.select(*cols)
 
 
-# --- Reference SQL (DuckDB) --------------------------------------------------
+# --- Expected results as SQL (DuckDB) -------------------------------------
 
 LOAD_CODE_TABLES_SQL = """SELECT lookup, code, min(definition) AS definition
 FROM code_lookups GROUP BY lookup, code"""

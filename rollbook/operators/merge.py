@@ -130,7 +130,7 @@ def rows_per_file(master: DataFrame, files: DataFrame, table_name: str) -> DataF
     )
 
 
-# --- Reference SQL (DuckDB) --------------------------------------------------
+# --- Expected results as SQL (DuckDB) -------------------------------------
 
 _VOTER_COLS = (
     "county_code, voter_id, name_last, name_suffix, name_first, name_middle, is_suppressed, "

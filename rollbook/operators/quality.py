@@ -117,7 +117,7 @@ def duplicate_identities(roll: DataFrame) -> DataFrame:
     )
 
 
-# --- Reference SQL (DuckDB) --------------------------------------------------
+# --- Expected results as SQL (DuckDB) -------------------------------------
 
 DUPLICATE_VOTER_IDS_SQL = """SELECT snapshot_file, voter_id, count(*) AS rows
 FROM roll_snapshots GROUP BY snapshot_file, voter_id HAVING count(*) > 1"""

@@ -166,7 +166,7 @@ def uncovered_observations(observations: DataFrame, spans: DataFrame) -> DataFra
     return observations.join(s, _key_match(observations, s) & inside, "left_anti").select(*PERSON_KEY, "obs_date")
 
 
-# --- Reference SQL (DuckDB) --------------------------------------------------
+# --- Expected results as SQL (DuckDB) -------------------------------------
 
 _DATED = f"d AS (SELECT *, strptime({FILE_DATE_SQL}, '%Y%m%d')::DATE AS obs FROM roll_snapshots)"
 

@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL kept beside each query.
+"""Shared pieces of the DuckDB expected-result SQL kept beside each query.
 
-The reference SQL states a query's result declaratively over the stored
+The expected-result SQL states a query's result declaratively over the stored
 tables; the tests run it with DuckDB and compare it with the Spark result.
 """
 

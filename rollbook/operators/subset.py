@@ -62,7 +62,7 @@ def flag_county_history(history: DataFrame, roll: DataFrame, county: str, flag:
     )
 
 
-# --- Reference SQL (DuckDB) --------------------------------------------------
+# --- Expected results as SQL (DuckDB) -------------------------------------
 
 _ROLL_COLUMNS_OF_HISTORY = (
     "county_code, voter_id, election_date, election_type, history_code, extract_date, snapshot_file, loaded_at"

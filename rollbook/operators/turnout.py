@@ -81,7 +81,7 @@ def approx_votes_per_voter_quantiles(history: DataFrame, accuracy: int = QUANTIL
     )
 
 
-# --- Reference SQL (DuckDB) --------------------------------------------------
+# --- Expected results as SQL (DuckDB) -------------------------------------
 
 TURNOUT_BY_ELECTION_SQL = f"""WITH {NEWEST_HISTORY_CTE}
 SELECT election_date, election_type, history_code, count(DISTINCT voter_id) AS voters, count(*) AS rows

@@ -351,7 +351,7 @@ def import_archives(spark: SparkSession, deliveries_root: str, out_dir: str, del
     return importer.report(report.filter(F.col("delivery").isin(labels)))
 
 
-# --- Reference SQL (DuckDB) --------------------------------------------------
+# --- Expected results as SQL (DuckDB) -------------------------------------
 
 _ARCHIVE_LINES_SQL = f"""labelled AS (
   SELECT DISTINCT delivery, {src.LABEL_DATE_SQL} AS delivery_date FROM delivery_files),

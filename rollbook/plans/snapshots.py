@@ -73,7 +73,7 @@ def restamp_snapshot_dates(spark: SparkSession, tables_dir: str, out_dir: str |
     return counts
 
 
-# --- Reference SQL (DuckDB) --------------------------------------------------
+# --- Expected results as SQL (DuckDB) -------------------------------------
 
 _RESTAMP_COUNT = """SELECT '{t}' AS table_name, snapshot_file,
   count(*) FILTER (WHERE extract_date IS NOT NULL

@@ -75,7 +75,7 @@ def plan_downloads(pages: DataFrame, files: DataFrame) -> DataFrame:
     return links.join(held, ["delivery", "member"], "left_anti").select(F.col("file_url").alias("url")).distinct()
 
 
-# --- Reference SQL (DuckDB) --------------------------------------------------
+# --- Expected results as SQL (DuckDB) -------------------------------------
 
 _LINKS_SQL = """WITH lines AS (
   SELECT page_id, url, generate_subscripts(string_split(html, chr(10)), 1) AS line_no,

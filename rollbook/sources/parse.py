@@ -109,7 +109,7 @@ def parse_fixed_width(lines: DataFrame, layout=HISTORY_LAYOUT, column: str = "li
     return lines.select(*fields)
 
 
-# --- Reference SQL (DuckDB) --------------------------------------------------
+# --- Expected results as SQL (DuckDB) -------------------------------------
 # Bytes are inspected through their hex pairs so invalid UTF-8 lines can
 # still be counted; TRY(decode(...)) is NULL exactly for invalid UTF-8.
 

@@ -71,7 +71,7 @@ def streaming_snapshot_counts(
     return snapshot_counts(spark.read.parquet(f"{out_dir}/voter_totals"))
 
 
-# --- Reference SQL (DuckDB) --------------------------------------------------
+# --- Expected results as SQL (DuckDB) -------------------------------------
 
 SNAPSHOT_COUNTS_SQL = """SELECT snapshot_file, county_code, count(*) AS rows, count(DISTINCT voter_id) AS voters
 FROM roll_snapshots GROUP BY ALL"""

@@ -94,7 +94,7 @@ def registration_rows(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/{OUTPUTS['registration']}").select(*REGISTRATION_FIELDS, "extract_date")
 
 
-# --- Reference SQL (DuckDB) --------------------------------------------------
+# --- Expected results as SQL (DuckDB) -------------------------------------
 
 STREAMING_DELIVERY_IMPORT_SQL = f"""WITH {parse.checked_lines_sql(parse.REGISTRATION_MEMBER)}
 SELECT {parse.field_list_sql(parse.REGISTRATION_LAYOUT, "string_split(s, chr(9))", pad=False)},

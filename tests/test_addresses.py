@@ -1,4 +1,4 @@
-"""Address occupancy, roll-up, pages and mailing lists against their reference SQL."""
+"""Address occupancy, roll-up, pages and mailing lists against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -19,11 +19,11 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("name,reference", CASES)
+@pytest.mark.parametrize("name,expected_sql", CASES)
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference(spark, request, folder, name, reference):
+def test_matches_expected_sql(spark, request, folder, name, expected_sql):
     tables_dir = request.getfixturevalue(folder)
-    assert_same_rows(getattr(plans, name)(spark, tables_dir), tables_dir, reference)
+    assert_same_rows(getattr(plans, name)(spark, tables_dir), tables_dir, expected_sql)
 
 
 def test_address_counts_written(spark, sf001, out_dir):

@@ -26,11 +26,11 @@ READ_ONLY = [
 ]
 
 
-@pytest.mark.parametrize("fn,reference", READ_ONLY, ids=[f.__name__ for f, _ in READ_ONLY])
+@pytest.mark.parametrize("fn,expected_sql", READ_ONLY, ids=[f.__name__ for f, _ in READ_ONLY])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_read_only(spark, request, folder, fn, reference):
+def test_read_only(spark, request, folder, fn, expected_sql):
     tables_dir = request.getfixturevalue(folder)
-    assert_same_rows(fn(spark, tables_dir), tables_dir, reference)
+    assert_same_rows(fn(spark, tables_dir), tables_dir, expected_sql)
 
 
 def test_snapshot_diff_report(spark, odd, out_dir):

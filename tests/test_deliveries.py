@@ -27,11 +27,11 @@ READ_ONLY = [
 ]
 
 
-@pytest.mark.parametrize("fn,reference", READ_ONLY, ids=[f.__name__ for f, _ in READ_ONLY])
+@pytest.mark.parametrize("fn,expected_sql", READ_ONLY, ids=[f.__name__ for f, _ in READ_ONLY])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_read_only(spark, request, folder, fn, reference):
+def test_read_only(spark, request, folder, fn, expected_sql):
     tables_dir = request.getfixturevalue(folder)
-    assert_same_rows(fn(spark, tables_dir), tables_dir, reference)
+    assert_same_rows(fn(spark, tables_dir), tables_dir, expected_sql)
 
 
 WRITING = [
@@ -43,11 +43,11 @@ WRITING = [
 ]
 
 
-@pytest.mark.parametrize("fn,reference", WRITING, ids=[f.__name__ for f, _ in WRITING])
+@pytest.mark.parametrize("fn,expected_sql", WRITING, ids=[f.__name__ for f, _ in WRITING])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_writing(spark, request, folder, out_dir, fn, reference):
+def test_writing(spark, request, folder, out_dir, fn, expected_sql):
     tables_dir = request.getfixturevalue(folder)
-    assert_same_rows(fn(spark, tables_dir, out_dir=out_dir), tables_dir, reference)
+    assert_same_rows(fn(spark, tables_dir, out_dir=out_dir), tables_dir, expected_sql)
 
 
 def test_import_pending_is_restartable(spark, odd, out_dir):

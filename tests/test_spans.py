@@ -1,4 +1,4 @@
-"""Span tables: reference SQL, order independence, idempotence and the span master ledgers."""
+"""Span tables: expected-result SQL, order independence, idempotence and the span master ledgers."""
 
 from __future__ import annotations
 
@@ -19,11 +19,11 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("fn,reference", CASES, ids=[f.__name__ for f, _ in CASES])
+@pytest.mark.parametrize("fn,expected_sql", CASES, ids=[f.__name__ for f, _ in CASES])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference(spark, request, folder, fn, reference):
+def test_matches_expected_sql(spark, request, folder, fn, expected_sql):
     tables_dir = request.getfixturevalue(folder)
-    assert_same_rows(fn(spark, tables_dir), tables_dir, reference)
+    assert_same_rows(fn(spark, tables_dir), tables_dir, expected_sql)
 
 
 def test_fold_order_and_replay_do_not_matter(spark, odd, tmp_path):

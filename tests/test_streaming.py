@@ -81,9 +81,9 @@ def test_delivery_import_counts_each_line_once(spark, odd, tmp_path):
     deliveries.streaming_delivery_import(spark, landing, files, out)
     _forget_last_commit(f"{out}/_checkpoint")
     result = deliveries.streaming_delivery_import(spark, landing, files, out)
-    reference = parse_sql.STAMP_EXTRACT_DATE_SQL
+    stamped = parse_sql.STAMP_EXTRACT_DATE_SQL
     got = result.select("county_code", "voter_id", "extract_date")
-    want_sql = f"SELECT county_code, voter_id, extract_date FROM ({reference})"
+    want_sql = f"SELECT county_code, voter_id, extract_date FROM ({stamped})"
     assert_same_rows(got, odd, want_sql)
     full = parse_sql.PARSE_STRICT_REGISTRATION_SQL
     assert_same_rows(result.select(*REGISTRATION_FIELDS), odd, f"SELECT * EXCLUDE (line_id) FROM ({full})")

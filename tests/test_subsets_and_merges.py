@@ -1,4 +1,4 @@
-"""County subsets, decoding, quality checks and flat merges against their reference SQL."""
+"""County subsets, decoding, quality checks and flat merges against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -30,11 +30,11 @@ READ_ONLY = [
 ]
 
 
-@pytest.mark.parametrize("fn,reference", READ_ONLY, ids=[f.__name__ for f, _ in READ_ONLY])
+@pytest.mark.parametrize("fn,expected_sql", READ_ONLY, ids=[f.__name__ for f, _ in READ_ONLY])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_read_only_queries(spark, request, folder, fn, reference):
+def test_read_only_queries(spark, request, folder, fn, expected_sql):
     tables_dir = request.getfixturevalue(folder)
-    assert_same_rows(fn(spark, tables_dir), tables_dir, reference)
+    assert_same_rows(fn(spark, tables_dir), tables_dir, expected_sql)
 
 
 WRITING = [
@@ -51,11 +51,11 @@ WRITING = [
 ]
 
 
-@pytest.mark.parametrize("fn,reference", WRITING, ids=[f.__name__ for f, _ in WRITING])
+@pytest.mark.parametrize("fn,expected_sql", WRITING, ids=[f.__name__ for f, _ in WRITING])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_writing_jobs(spark, request, folder, out_dir, fn, reference):
+def test_writing_jobs(spark, request, folder, out_dir, fn, expected_sql):
     tables_dir = request.getfixturevalue(folder)
-    assert_same_rows(fn(spark, tables_dir, out_dir=out_dir), tables_dir, reference)
+    assert_same_rows(fn(spark, tables_dir, out_dir=out_dir), tables_dir, expected_sql)
 
 
 def test_county_prune_writes_versions(spark, odd, out_dir):
