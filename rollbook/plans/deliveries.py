@@ -5,7 +5,8 @@ Imports write into a store with three partitioned tables:
 * ``voter_snapshot`` and ``history_snapshot``, partitioned by
   ``extract_date`` and written with dynamic partition overwrite, so an
   import replaces its own delivery's partition and nothing else;
-* ``rejects``, partitioned by ``delivery``: refused lines with their reason;
+* ``rejects_registration`` and ``rejects_history``, partitioned by
+  ``delivery``: refused lines with their reason and field count;
 
 and a versioned ledger ``imported_deliveries``. A delivery is recorded only
 after its partitions are complete, so a restarted run skips exactly the
@@ -29,7 +30,6 @@ from rollbook.sources.store import TableStore
 
 ROLE_FIELDS = {"registration": REGISTRATION_FIELDS, "history": HISTORY_FIELDS}
 SNAPSHOT_TABLES = {"registration": "voter_snapshot", "history": "history_snapshot"}
-ARCHIVE_COLUMNS = {"registration": "registration_archive", "history": "history_archive"}
 
 
 def _now() -> dt.datetime:
@@ -179,9 +179,13 @@ class DeliveryImport:
         )
         return parse.strict_checks(tagged, expected)
 
-    def run(self, deliveries: list[str], roles=("registration", "history")) -> list[str]:
-        """Import the given labels, skipping recorded ones; return the labels imported now."""
-        todo = sorted(set(deliveries) - self.imported())
+    def run(self, deliveries: list[str], roles=("registration", "history"), force: bool = False) -> list[str]:
+        """Import the given labels and return the labels imported now.
+
+        Labels recorded by an earlier run are skipped unless ``force`` is set;
+        a forced re-import still replaces only the labels' own partitions.
+        """
+        todo = sorted(set(deliveries) if force else set(deliveries) - self.imported())
         if not todo:
             return []
         archives = self.chosen_archives(todo)
@@ -321,7 +325,7 @@ def held_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None =
     job.store.write("_held", held)
     held = job.store.read("_held")
     labels = [r["delivery"] for r in held.select("delivery").collect()]
-    DeliveryImport(job.store, job.table("delivery_lines"), files).run(labels)
+    DeliveryImport(job.store, job.table("delivery_lines"), files).run(labels, force=True)
     return held
 
 

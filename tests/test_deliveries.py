@@ -108,3 +108,25 @@ def test_fixed_width_round_trip(spark):
     assert [len(r[0]) for r in rendered.collect()] == [34, 34]
     back = [tuple(r) for r in parse_sql.parse_fixed_width(rendered).collect()]
     assert back == [("MAN", "1000000001", "11/06/2018", "GEN", "Y"), ("", "1", "x", "GEN", "")]
+
+
+def test_forced_reimport_replaces_only_its_partition(spark, odd, out_dir):
+    from pyspark.sql import functions as F
+
+    from rollbook.plans.deliveries import DeliveryImport
+    from rollbook.sources.store import TableStore
+
+    lines = spark.read.parquet(f"{odd}/delivery_lines.parquet")
+    files = spark.read.parquet(f"{odd}/delivery_files.parquet")
+    store = TableStore(spark, out_dir)
+    importer = DeliveryImport(store, lines, files)
+    assert importer.run(["Jul_08_2025"]) == ["Jul_08_2025"]
+    first = spark.read.parquet(f"{out_dir}/voter_snapshot").count()
+    # A made-up older partition that a re-import of July must leave alone.
+    other = spark.read.parquet(f"{out_dir}/voter_snapshot").limit(3).withColumn("extract_date", F.lit("2020-01-01").cast("date"))
+    store.write_partitions("voter_snapshot", other, ["extract_date"])
+    assert importer.run(["Jul_08_2025"]) == []
+    assert importer.run(["Jul_08_2025"], force=True) == ["Jul_08_2025"]
+    after = spark.read.parquet(f"{out_dir}/voter_snapshot")
+    assert after.count() == first + 3
+    assert after.filter("extract_date = date'2020-01-01'").count() == 3
