@@ -89,15 +89,18 @@ def connected_components(
 
     Nodes are compared with their natural (bytewise for strings) order.
     """
-    store.write_version(name, _undirected(edges))
+    version = store.write_version(name, _undirected(edges))
     current = store.current(name)
     for _ in range(max_rounds):
-        store.write_version(name, small_star(large_star(current, hot_rows), hot_rows))
+        nxt_version = store.write_version(name, small_star(large_star(current, hot_rows), hot_rows))
         nxt = store.current(name)
-        if not _differ(current, nxt):
-            current = nxt
+        changed = _differ(current, nxt)
+        # The previous round's edges were written by this run and are no
+        # longer read: the next round starts from ``nxt``.
+        store.drop_version(name, version)
+        version, current = nxt_version, nxt
+        if not changed:
             break
-        current = nxt
     else:
         raise RuntimeError("connected components did not converge")
     return current.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("component")).select(

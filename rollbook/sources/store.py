@@ -63,6 +63,12 @@ class TableStore:
     def version_path(self, name: str, version: int) -> str:
         return f"{self.path(name)}/{VERSION_PREFIX}{version:06d}"
 
+    def drop_version(self, name: str, version: int) -> None:
+        """Delete one version; callers only drop versions they wrote in the same run."""
+        fs, p = _hadoop_path(self.spark, self.version_path(name, version))
+        if fs.exists(p):
+            fs.delete(p, True)
+
     def has(self, name: str) -> bool:
         return bool(self.versions(name))
 
