@@ -14,7 +14,7 @@ folder and read back, which cuts the lineage and survives lost executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rollbook.operators.skew import HOT_KEY_ROWS, hot_keys, spread_join
@@ -52,54 +52,83 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return both.filter(F.col("a") != F.col("b")).distinct()
 
 
-def large_star(edges: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def large_star(
+    edges: DataFrame,
+    hot_rows: int = HOT_KEY_ROWS,
+    edge_rows: int | None = None,
+    settled: Observation | None = None,
+) -> DataFrame:
     """Link every larger neighbour of a node to the least node of its neighbourhood.
 
     A node of very high degree (a campus hub) is spread over many tasks.
+    ``edge_rows``, when known, bounds the number of edges. ``settled``, when
+    given, observes ``not_star``: the number of nodes showing that ``edges``
+    is not yet a forest of stars (see :func:`connected_components`).
     """
-    least = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"), F.count(F.lit(1)).alias("_n"))
+    least = edges.groupBy("a").agg(
+        F.least(F.col("a"), F.min("b")).alias("m"),
+        F.count(F.lit(1)).alias("_n"),
+        F.count(F.when(F.col("b") < F.col("a"), True)).alias("_smaller"),
+        F.max("b").alias("_top"),
+    )
+    if settled is not None:
+        not_star = (F.col("_smaller") > 1) | ((F.col("_smaller") == 1) & (F.col("_top") > F.col("a")))
+        least = least.observe(settled, F.count(F.when(not_star, True)).alias("not_star"))
+    least = least.drop("_smaller", "_top")
     larger = edges.filter(F.col("b") > F.col("a"))
-    joined = spread_join(larger, least.drop("_n"), ["a"], hot_keys(least, ["a"], "_n", hot_rows), ["b"])
+    hot = hot_keys(least, ["a"], "_n", hot_rows, edge_rows)
+    joined = spread_join(larger, least.drop("_n"), ["a"], hot, ["b"])
     out = joined.select(F.col("b").alias("a"), F.col("m").alias("b"))
     return _undirected(out)
 
 
-def small_star(edges: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Link a node and its smaller neighbours to the least of them."""
+def small_star(edges: DataFrame, hot_rows: int = HOT_KEY_ROWS, edge_rows: int | None = None) -> DataFrame:
+    """Link a node and its smaller neighbours to the least of them.
+
+    ``edge_rows``, when known, bounds the number of edges.
+    """
     smaller = edges.filter(F.col("b") < F.col("a"))
     least = smaller.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("_n"))
-    joined = spread_join(smaller, least.drop("_n"), ["a"], hot_keys(least, ["a"], "_n", hot_rows), ["b"])
+    hot = hot_keys(least, ["a"], "_n", hot_rows, edge_rows)
+    joined = spread_join(smaller, least.drop("_n"), ["a"], hot, ["b"])
     to_least = joined.select(F.col("b").alias("a"), F.col("m").alias("b"))
     own = least.select("a", F.col("m").alias("b"))
     return _undirected(to_least.unionByName(own))
 
 
-def _differ(x: DataFrame, y: DataFrame) -> bool:
-    """Whether two edge sets differ: one full outer join, stopping at the first unmatched edge."""
-    left = x.select("a", "b", F.lit(True).alias("_x"))
-    right = y.select("a", "b", F.lit(True).alias("_y"))
-    unmatched = left.join(right, ["a", "b"], "full_outer").filter(F.col("_x").isNull() | F.col("_y").isNull())
-    return bool(unmatched.limit(1).count())
-
-
 def connected_components(
     edges: DataFrame, store: TableStore, name: str = "cc_edges", max_rounds: int = 200, hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """``(node, component)`` for every node with an edge; component = least node of its component.
 
     Nodes are compared with their natural (bytewise for strings) order.
+
+    The rounds stop once a round's input is a forest of stars, which both
+    star operations leave unchanged. In an undirected edge set that holds
+    exactly when no node has more than one smaller neighbour and no node has
+    both a smaller and a larger neighbour: a node with a smaller neighbour is
+    then a leaf joined to one root only, and a root's neighbours are leaves.
+    The count of nodes breaking this is observed while the round is written,
+    so the check costs no extra pass over the edges.
     """
-    version = store.write_version(name, _undirected(edges))
+    def write(df: DataFrame) -> tuple[int, int]:
+        seen = Observation()
+        version = store.write_version(name, df.observe(seen, F.count(F.lit(1)).alias("rows")))
+        return version, seen.get["rows"]
+
+    version, rows = write(_undirected(edges))
     current = store.current(name)
     for _ in range(max_rounds):
-        nxt_version = store.write_version(name, small_star(large_star(current, hot_rows), hot_rows))
-        nxt = store.current(name)
-        changed = _differ(current, nxt)
+        # A large-star round emits at most two edges per input edge, which
+        # bounds the small-star input when deciding whether a key can be hot.
+        check = Observation()
+        step = small_star(large_star(current, hot_rows, rows, check), hot_rows, 2 * rows)
+        nxt_version, nxt_rows = write(step)
         # The previous round's edges were written by this run and are no
-        # longer read: the next round starts from ``nxt``.
+        # longer read: the next round starts from the new ones.
         store.drop_version(name, version)
-        version, current = nxt_version, nxt
-        if not changed:
+        version, current, rows = nxt_version, store.current(name), nxt_rows
+        if check.get["not_star"] == 0:
             break
     else:
         raise RuntimeError("connected components did not converge")
@@ -116,8 +145,9 @@ def household_groups(roll: DataFrame, store: TableStore, hot_rows: int = HOT_KEY
     groups = voters.join(comps, voters["voter_id"] == comps["node"], "left").select(
         "voter_id", F.coalesce(F.col("component"), F.col("voter_id")).alias("group_id")
     )
-    store.write("household_members", groups)
+    seen = Observation()
+    store.write("household_members", groups.observe(seen, F.count(F.lit(1)).alias("rows")))
     groups = store.read("household_members")
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    hot = hot_keys(sizes, ["group_id"], "group_size", hot_rows)
+    hot = hot_keys(sizes, ["group_id"], "group_size", hot_rows, seen.get["rows"])
     return spread_join(groups, sizes, ["group_id"], hot, ["voter_id"]).select("voter_id", "group_id", "group_size")

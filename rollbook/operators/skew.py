@@ -26,8 +26,16 @@ MAX_HOT_KEYS = 10_000
 SALT_BUCKETS = 64
 
 
-def hot_keys(counts: DataFrame, key, count_col: str, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """The (at most ``MAX_HOT_KEYS``) keys with more than ``hot_rows`` rows."""
+def hot_keys(
+    counts: DataFrame, key, count_col: str, hot_rows: int = HOT_KEY_ROWS, total_rows: int | None = None
+) -> DataFrame | None:
+    """The (at most ``MAX_HOT_KEYS``) keys with more than ``hot_rows`` rows.
+
+    When ``total_rows`` (a bound on all rows counted) is known and at most
+    ``hot_rows``, no key can be hot: ``None`` is returned without a job.
+    """
+    if total_rows is not None and total_rows <= hot_rows:
+        return None
     return (
         counts.filter(F.col(count_col) > hot_rows)
         .orderBy(F.col(count_col).desc())
@@ -40,7 +48,7 @@ def spread_join(
     rows: DataFrame,
     keyed: DataFrame,
     key,
-    hot: DataFrame,
+    hot: DataFrame | None,
     spread_by,
     how: str = "inner",
     buckets: int = SALT_BUCKETS,
@@ -48,8 +56,12 @@ def spread_join(
     """Join ``rows`` with ``keyed`` (one row per key) on ``key``, spreading hot keys.
 
     ``spread_by`` are columns of ``rows`` whose hash picks a hot row's salt.
+    ``hot=None`` states that no key can be hot (for instance because
+    ``rows`` has at most ``hot_rows`` rows in all) and joins plainly.
     """
     key = list(key)
+    if hot is None:
+        return rows.join(keyed, key, how)
     marker = F.broadcast(hot.select(*key).withColumn("_hot", F.lit(True)))
     salted_rows = rows.join(marker, key, "left").withColumn(
         "_salt",

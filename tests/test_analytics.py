@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 
 from rollbook.operators import changes as changes_sql
@@ -126,3 +128,40 @@ def test_components_on_a_chain(spark, tmp_path):
     comps = connected_components(df, TableStore(spark, str(tmp_path / "cc")))
     got = {r["node"]: r["component"] for r in comps.collect()}
     assert got == {**{str(i): "0" for i in range(10)}, "x": "x", "y": "x"}
+
+
+def test_components_stop_only_on_stars(spark, tmp_path):
+    # Two roots sharing one leaf (1-3, 2-3) is not yet a star: every node
+    # with a larger neighbour has no smaller one, but leaf 3 has two.
+    df = spark.createDataFrame([("1", "3"), ("2", "3"), ("4", "5")], "a string, b string")
+    comps = connected_components(df, TableStore(spark, str(tmp_path / "cc")))
+    got = {r["node"]: r["component"] for r in comps.collect()}
+    assert got == {"1": "1", "2": "1", "3": "1", "4": "4", "5": "4"}
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_components_match_union_find_on_random_graphs(spark, tmp_path, seed):
+    rng = random.Random(seed)
+    nodes = [f"n{i:03d}" for i in range(120)]
+    edges = [(rng.choice(nodes), rng.choice(nodes)) for _ in range(90)]
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            x = parent[x]
+        return x
+
+    for a, b in edges:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb)] = min(ra, rb)
+    want = {}
+    for a, b in edges:
+        if a != b:
+            want[a] = find(a)
+            want[b] = find(b)
+    df = spark.createDataFrame(edges, "a string, b string")
+    comps = connected_components(df, TableStore(spark, str(tmp_path / "cc")), hot_rows=2)
+    got = {r["node"]: r["component"] for r in comps.collect()}
+    assert got == want
+
