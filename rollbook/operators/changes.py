@@ -1,4 +1,4 @@
-"""Changes between consecutive snapshots: diffs, county moves, party switches, churn, presence.
+"""Changes between consecutive snapshots: diffs, county moves, party switches, surnames, churn, presence.
 
 Consecutive snapshots are paired by a dense snapshot index taken from the
 (small, broadcast) snapshot catalogue, so every comparison is an equi-join on
@@ -235,6 +235,33 @@ def redistricted_precincts(roll: DataFrame, catalog: SnapshotCatalog, spark: Spa
     )
 
 
+def surname_changes(roll: DataFrame, catalog: SnapshotCatalog, spark: SparkSession) -> DataFrame:
+    """Voters whose last name changed between consecutive snapshots, with both names.
+
+    One row per ``(snapshot_date of the later snapshot, voter_id, from_name,
+    to_name)``: ``to_name`` is a name the voter did not have in the snapshot
+    before, ``from_name`` a name the voter had there but no longer has.
+    Names are compared as distinct values per voter and snapshot, so repeated
+    rows never pair a name with itself and a voter seen under two names in
+    both snapshots has no change.
+    """
+    key = ["voter_id", "snapshot_index"]
+    values = with_snapshot_index(
+        roll.filter(F.col("voter_id").isNotNull() & F.col("name_last").isNotNull()).select(
+            "snapshot_file", "voter_id", "name_last"
+        ),
+        catalog,
+        spark,
+    ).select("voter_id", "snapshot_index", "snapshot_date", F.col("name_last").alias("name")).distinct()
+    # Names of each snapshot, keyed to the snapshot after it.
+    before = values.select("voter_id", (F.col("snapshot_index") + 1).alias("snapshot_index"), "name")
+    gained = values.join(before, [*key, "name"], "left_anti")
+    lost = before.join(values.select(*key, "name"), [*key, "name"], "left_anti")
+    return gained.join(lost.select(*key, F.col("name").alias("from_name")), key).select(
+        "snapshot_date", "voter_id", "from_name", F.col("name").alias("to_name")
+    )
+
+
 # --- Expected results as SQL (DuckDB) -------------------------------------
 
 _INDEXED = f"""d AS (SELECT *, strptime({FILE_DATE_SQL}, '%Y%m%d')::DATE AS sd FROM roll_snapshots),
@@ -326,3 +353,10 @@ WHERE NOT EXISTS (SELECT 1 FROM v q WHERE q.county_code = c.county_code AND q.pr
     AND q.district = c.district AND q.si = c.si - 1 AND q.v = c.v)
   AND NOT EXISTS (SELECT 1 FROM v q WHERE q.county_code = c.county_code AND q.precinct = c.precinct
     AND q.district = c.district AND q.si = c.si AND q.v = p.v)"""
+
+SURNAME_CHANGES_SQL = f"""WITH {_INDEXED},
+v AS (SELECT DISTINCT voter_id, si, sd, name_last AS n FROM r WHERE voter_id IS NOT NULL AND name_last IS NOT NULL)
+SELECT c.sd AS snapshot_date, c.voter_id, p.n AS from_name, c.n AS to_name
+FROM v c JOIN v p ON p.voter_id = c.voter_id AND p.si = c.si - 1
+WHERE NOT EXISTS (SELECT 1 FROM v q WHERE q.voter_id = c.voter_id AND q.si = c.si - 1 AND q.n = c.n)
+  AND NOT EXISTS (SELECT 1 FROM v q WHERE q.voter_id = c.voter_id AND q.si = c.si AND q.n = p.n)"""

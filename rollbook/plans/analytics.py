@@ -102,3 +102,9 @@ def redistricted_precincts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precinct district numbers that changed between consecutive snapshots."""
     job = Job(spark, tables_dir, "redistricted_precincts")
     return changes.redistricted_precincts(job.roll, job.catalog, spark)
+
+
+def surname_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Voters whose last name changed between consecutive snapshots, with the old and new name."""
+    job = Job(spark, tables_dir, "surname_changes")
+    return changes.surname_changes(job.roll, job.catalog, spark)

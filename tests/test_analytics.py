@@ -25,6 +25,7 @@ READ_ONLY = [
     (plans.history_code_changes, changes_sql.HISTORY_CODE_CHANGES_SQL),
     (plans.late_election_reports, changes_sql.LATE_ELECTION_REPORTS_SQL),
     (plans.redistricted_precincts, changes_sql.REDISTRICTED_PRECINCTS_SQL),
+    (plans.surname_changes, changes_sql.SURNAME_CHANGES_SQL),
 ]
 
 
@@ -165,3 +166,34 @@ def test_components_match_union_find_on_random_graphs(spark, tmp_path, seed):
     got = {r["node"]: r["component"] for r in comps.collect()}
     assert got == want
 
+
+def test_surname_changes_pair_only_gained_and_lost_names(spark):
+    from rollbook.operators.changes import surname_changes
+    from rollbook.operators.snapshots import snapshot_catalog
+
+    # Made-up rows: v1 marries (A -> B), v2 appears under two names in both
+    # snapshots (no change), v3 keeps one of two names and gains C, v4 has a
+    # NULL name first, v5 is new in the second snapshot.
+    rows = [
+        ("roll_20240101.txt", "v1", "A"),
+        ("roll_20240101.txt", "v1", "A"),
+        ("roll_20240101.txt", "v2", "X"),
+        ("roll_20240101.txt", "v2", "Y"),
+        ("roll_20240101.txt", "v3", "A"),
+        ("roll_20240101.txt", "v3", "B"),
+        ("roll_20240101.txt", "v4", None),
+        ("roll_20240201.txt", "v1", "B"),
+        ("roll_20240201.txt", "v2", "Y"),
+        ("roll_20240201.txt", "v2", "X"),
+        ("roll_20240201.txt", "v3", "A"),
+        ("roll_20240201.txt", "v3", "C"),
+        ("roll_20240201.txt", "v4", "D"),
+        ("roll_20240201.txt", "v5", "E"),
+    ]
+    roll = spark.createDataFrame(rows, "snapshot_file string, voter_id string, name_last string")
+    got = {
+        (r["voter_id"], r["from_name"], r["to_name"], str(r["snapshot_date"]))
+        for r in surname_changes(roll, snapshot_catalog(roll), spark).collect()
+    }
+    assert got == {("v1", "A", "B", "2024-02-01"), ("v3", "B", "C", "2024-02-01")}
+
