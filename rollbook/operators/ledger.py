@@ -10,22 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollbook.functions.dates import filename_date
 from rollbook.operators.sql_common import FILE_DATE_SQL
 
 MERGE_LOG_COLUMNS = ["fid", "extract_date", "filename", "merge_date", "merge_status"]
 ACTION_LOG_COLUMNS = ["action_date", "action", "result", "info"]
 
 
-def snapshot_files(snapshots: DataFrame) -> DataFrame:
-    """Distinct snapshot files with the date in their names."""
-    return (
-        snapshots.select("snapshot_file")
-        .distinct()
-        .withColumn("file_date", filename_date(F.col("snapshot_file")))
-    )
-
-
 def merge_log_update(log: DataFrame, merged: DataFrame, merged_at) -> DataFrame:
     """The merge log after the files in ``merged`` (column ``snapshot_file``) were merged.
 

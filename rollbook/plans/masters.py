@@ -32,11 +32,16 @@ def _merge_log(job: Job) -> DataFrame:
     return current if current is not None else job.table("merge_log")
 
 
+def _files(catalog, spark: SparkSession) -> DataFrame:
+    """The catalogue's snapshot files with their dates, without scanning the table again."""
+    return catalog.to_frame(spark).select("snapshot_file", F.col("snapshot_date").alias("file_date"))
+
+
 def build_flat_voter_master(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the voter master (newest snapshot per voter) and update the merge log."""
     job = Job(spark, tables_dir, "build_flat_voter_master", out_dir)
     job.store.write_version("voter_master", ops.flat_master(job.roll, ["voter_id"], VOTER_MASTER_COLUMNS, catalog=job.catalog))
-    log = ledger.merge_log_update(_merge_log(job), ledger.snapshot_files(job.roll), _now())
+    log = ledger.merge_log_update(_merge_log(job), _files(job.catalog, spark), _now())
     job.store.write_version("merge_log", log)
     return job.store.current("voter_master")
 
@@ -63,7 +68,7 @@ def build_flat_history_master(spark: SparkSession, tables_dir: str, out_dir: str
     master = ops.flat_master(job.history, HISTORY_KEY, HISTORY_MASTER_COLUMNS, null_safe=True, catalog=job.history_catalog)
     job.store.write_version("history_master", master)
     previous = job.store.current("history_merge_log")
-    files = ledger.snapshot_files(job.history)
+    files = _files(job.history_catalog, spark)
     empty_log = files.select(
         F.lit(None).cast("long").alias("fid"),
         F.lit(None).cast("date").alias("extract_date"),
@@ -83,7 +88,7 @@ def merge_voters(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     job = Job(spark, tables_dir, "merge_voters", out_dir)
     seed = job.catalog.oldest_files()
     job.store.write_version("voter_master", ops.seeded_master(job.roll, seed, ["voter_id"], VOTER_MASTER_COLUMNS, catalog=job.catalog))
-    log = ledger.merge_log_update(_merge_log(job), ledger.snapshot_files(job.roll), _now())
+    log = ledger.merge_log_update(_merge_log(job), _files(job.catalog, spark), _now())
     job.store.write_version("merge_log", log)
     return job.store.current("voter_master")
 
