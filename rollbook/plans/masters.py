@@ -127,8 +127,10 @@ def change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     job = Job(spark, tables_dir, "change_counts")
     voters = ops.flat_master(job.roll, ["voter_id"], ["snapshot_file"], catalog=job.catalog)
     history = ops.flat_master(job.history, HISTORY_KEY, ["snapshot_file"], null_safe=True, catalog=job.history_catalog)
-    return ops.rows_per_file(voters, job.roll.select("snapshot_file").distinct(), "voter").unionByName(
-        ops.rows_per_file(history, job.history.select("snapshot_file").distinct(), "voter_history")
+    voter_files = _files(job.catalog, spark).select("snapshot_file")
+    history_files = _files(job.history_catalog, spark).select("snapshot_file")
+    return ops.rows_per_file(voters, voter_files, "voter").unionByName(
+        ops.rows_per_file(history, history_files, "voter_history")
     )
 
 
