@@ -27,14 +27,12 @@ def fold_batch(store: TableStore):
     """A ``foreachBatch`` function folding each micro-batch into ``store``'s span tables."""
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.limit(1).count() == 0:
-                return
-            for kind in SPAN_TABLES:
-                store.write_version(kind, ops.fold_spans(kind, batch, store.current(kind)))
-        finally:
-            batch.unpersist()
+        # The batch is not cached: a trigger may take every landed snapshot,
+        # and each span kind reads only its own Parquet columns of the batch.
+        if batch.limit(1).count() == 0:
+            return
+        for kind in SPAN_TABLES:
+            store.write_version(kind, ops.fold_spans(kind, batch, store.current(kind)))
 
     return fold
 
