@@ -223,24 +223,32 @@ class DeliveryImport:
             return self.spark.createDataFrame([], schema)
         return table.filter(F.col("extract_date") == F.lit(day)).select(*cols)
 
-    def _counts(self, name: str, key: str, alias: str) -> DataFrame | None:
+    def _counts(self, name: str, key: str, alias: str, values: list) -> DataFrame | None:
+        """Rows per partition ``key`` of table ``name``, reading only the partitions in ``values``."""
         table = self.store.read_partitioned(name)
         if table is None:
             return None
-        return table.groupBy(key).agg(F.count(F.lit(1)).alias(alias))
+        return table.filter(F.col(key).isin(values)).groupBy(key).agg(F.count(F.lit(1)).alias(alias))
 
     def report(self, deliveries: DataFrame) -> DataFrame:
-        """Per delivery: accepted registration rows, history rows and rejected lines."""
+        """Per delivery: accepted registration rows, history rows and rejected lines.
+
+        Only the partitions of the reported deliveries are read, so the
+        report does not grow with everything the store holds.
+        """
         out = deliveries.select("delivery", "delivery_date")
+        listed = out.collect()
+        labels = [r["delivery"] for r in listed if r["delivery"] is not None]
+        days = [r["delivery_date"] for r in listed if r["delivery_date"] is not None]
         for role, alias in (("registration", "voters"), ("history", "history_rows")):
-            counts = self._counts(SNAPSHOT_TABLES[role], "extract_date", alias)
+            counts = self._counts(SNAPSHOT_TABLES[role], "extract_date", alias, days)
             if counts is None:
                 out = out.withColumn(alias, F.lit(0).cast("long"))
             else:
                 out = out.join(counts.withColumnRenamed("extract_date", "delivery_date"), "delivery_date", "left")
         rejected = None
         for role in ("registration", "history"):
-            counts = self._counts(f"rejects_{role}", "delivery", f"_rej_{role}")
+            counts = self._counts(f"rejects_{role}", "delivery", f"_rej_{role}", labels)
             if counts is not None:
                 out = out.join(counts, "delivery", "left")
                 part = F.coalesce(F.col(f"_rej_{role}"), F.lit(0))
