@@ -230,3 +230,14 @@ def test_hot_voter_partition_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_import_report_reads_only_the_reported_partitions(spark, sf001, out_dir):
+    from rollbook.plans import deliveries
+
+    df = deliveries.import_pending_deliveries(spark, sf001, out_dir=out_dir)
+    plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    scans = [line for line in plan.splitlines() if line.startswith("PartitionFilters")]
+    assert any("extract_date" in line and " IN (" in line for line in scans)
+    assert any("delivery" in line and " IN (" in line for line in scans)
+    assert all(" IN (" in line for line in scans), scans
