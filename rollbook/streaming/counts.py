@@ -1,15 +1,15 @@
 """Running row and voter counts per snapshot file and county, from a stream of snapshots.
 
-Distinct voters are not additive across micro-batches, so the stream keeps
-one exact row count per ``(snapshot_file, county_code, voter_id)`` in the
-streaming state store (no watermark: late files are never dropped). In
-update mode each micro-batch emits the keys it changed with their new
-totals, which are written under the batch id; rewriting a replayed batch id
-replaces its output, so a restart never counts a row twice.
-
-Totals only grow, so the current total of a key is the greatest one written.
-The counts per file and county are then one more aggregation over those
-totals.
+Each micro-batch counts its own rows per ``(snapshot_file, county_code,
+voter_id)``, combined map-side, and writes those counts under its batch id.
+A replayed batch id (after a restart) rewrites the same files' counts and
+replaces its own output, so no row is counted twice; nothing is dropped as
+late, since no watermark is set.
+
+The stream keeps no state: a key's running total is the sum of its
+per-batch counts, and distinct voters per file and county are counted over
+those summed keys. State therefore does not grow with the roll's history;
+the per-batch counts live in the shared folder like any other table.
 """
 
 from __future__ import annotations
@@ -20,25 +20,27 @@ from pyspark.sql import functions as F
 KEY = ["snapshot_file", "county_code", "voter_id"]
 
 
-def write_totals(out_dir: str):
-    """A ``foreachBatch`` function writing each batch's changed totals under its batch id."""
+def write_counts(out_dir: str):
+    """A ``foreachBatch`` function writing each batch's row counts per key under its batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn("batch_id", F.lit(batch_id))
+            batch.groupBy(*KEY)
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
-            .parquet(f"{out_dir}/voter_totals")
+            .parquet(f"{out_dir}/voter_counts")
         )
 
     return write
 
 
-def snapshot_counts(totals: DataFrame) -> DataFrame:
-    """Rows and distinct voters per snapshot file and county from the written totals."""
-    latest = totals.groupBy(*KEY).agg(F.max("rows").alias("rows"))
-    return latest.groupBy("snapshot_file", "county_code").agg(
+def snapshot_counts(batch_counts: DataFrame) -> DataFrame:
+    """Rows and distinct voters per snapshot file and county from the per-batch counts."""
+    totals = batch_counts.groupBy(*KEY).agg(F.sum("rows").alias("rows"))
+    return totals.groupBy("snapshot_file", "county_code").agg(
         F.sum("rows").alias("rows"), F.count("voter_id").alias("voters")
     )
 
@@ -57,10 +59,9 @@ def streaming_snapshot_counts(
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     stream = reader.parquet(source)
-    totals = stream.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"))
     query = (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(write_totals(out_dir))
+        stream.select(*KEY)
+        .writeStream.foreachBatch(write_counts(out_dir))
         .option("checkpointLocation", checkpoint or f"{out_dir}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -68,7 +69,7 @@ def streaming_snapshot_counts(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return snapshot_counts(spark.read.parquet(f"{out_dir}/voter_totals"))
+    return snapshot_counts(spark.read.parquet(f"{out_dir}/voter_counts"))
 
 
 # --- Expected results as SQL (DuckDB) -------------------------------------
