@@ -97,7 +97,7 @@ def small_star(edges: DataFrame, hot_rows: int = HOT_KEY_ROWS, edge_rows: int |
 
 
 def connected_components(
-    edges: DataFrame, store: TableStore, name: str = "cc_edges", max_rounds: int = 200, hot_rows: int = HOT_KEY_ROWS
+    edges: DataFrame, store: TableStore, name: str = "cc_edges", hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """``(node, component)`` for every node with an edge; component = least node of its component.
 
@@ -112,13 +112,13 @@ def connected_components(
     so the check costs no extra pass over the edges.
     """
     def write(df: DataFrame) -> tuple[int, int]:
-        seen = Observation()
-        version = store.write_version(name, df.observe(seen, F.count(F.lit(1)).alias("rows")))
-        return version, seen.get["rows"]
+        version = store.write_version(name, df)
+        return version, store.current(name).count()
 
     version, rows = write(_undirected(edges))
     current = store.current(name)
-    for _ in range(max_rounds):
+    # Without edges there is nothing to observe, and no node to return.
+    while rows:
         # A large-star round emits at most two edges per input edge, which
         # bounds the small-star input when deciding whether a key can be hot.
         check = Observation()
@@ -130,8 +130,6 @@ def connected_components(
         version, current, rows = nxt_version, store.current(name), nxt_rows
         if check.get["not_star"] == 0:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
     return current.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("component")).select(
         F.col("a").alias("node"), "component"
     )
@@ -145,9 +143,8 @@ def household_groups(roll: DataFrame, store: TableStore, hot_rows: int = HOT_KEY
     groups = voters.join(comps, voters["voter_id"] == comps["node"], "left").select(
         "voter_id", F.coalesce(F.col("component"), F.col("voter_id")).alias("group_id")
     )
-    seen = Observation()
-    store.write("household_members", groups.observe(seen, F.count(F.lit(1)).alias("rows")))
+    store.write("household_members", groups)
     groups = store.read("household_members")
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    hot = hot_keys(sizes, ["group_id"], "group_size", hot_rows, seen.get["rows"])
+    hot = hot_keys(sizes, ["group_id"], "group_size", hot_rows, groups.count())
     return spread_join(groups, sizes, ["group_id"], hot, ["voter_id"]).select("voter_id", "group_id", "group_size")
