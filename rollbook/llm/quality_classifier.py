@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.sampling import batch_of, fold_of, sample_per_label
+from rollbook.llm.sampling import batch_of, fold_of, sample_with_labels
 from rollbook.llm.textbytes import NOT_BLANK, find_words, mix, output_schema, span_hashes, text_slices
 from rollbook.sources.tables import read_table
 
@@ -103,9 +103,9 @@ def train(sample: list[tuple[int, str]], epochs: int = EPOCHS, seed: int = 7) ->
     return QualityModel(vectors @ (layer[:, 1] - layer[:, 0]), float(bias[1] - bias[0]))
 
 
-def fit_quality(labelled: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> QualityModel:
-    """Fit on about ``rows`` texts per value of the column ``quality``."""
-    return train([(label, text) for label, text in sample_per_label(labelled, "quality", rows, chars) if label in (0, 1)])
+def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> QualityModel:
+    """Fit on about ``rows`` texts per value of the column ``quality`` of ``labels``."""
+    return train(sample_with_labels(docs, labels, "quality", rows, chars))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -122,8 +122,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str, threshold: float = 0.7) -> DataFrame:
     """Quality score of every document, learned without the held-out quarter."""
     docs = read_table(spark, tables_dir, "documents")
-    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
-    model = fit_quality(docs.select("doc_id", "text").where(fold_of("doc_id", 4) != 2).join(labels, "doc_id"))
+    model = fit_quality(docs.where(fold_of("doc_id", 4) != 2), read_table(spark, tables_dir, "labels"))
     return score_quality(docs, model).select(
         "doc_id",
         (fold_of("doc_id", 4) == 2).alias("held_out"),

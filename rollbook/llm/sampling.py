@@ -36,6 +36,20 @@ def sample_per_label(docs: DataFrame, label: str, rows: int, chars: int) -> list
     return [(label, text) for label, texts in found.items() for _, text in sorted(texts)[: 2 * rows]]
 
 
+def sample_with_labels(docs: DataFrame, labels: DataFrame, label: str, rows: int, chars: int) -> list[tuple[int, str]]:
+    """About ``rows`` texts for each of the labels 0 and 1, cut to ``chars`` characters.
+
+    Rows of ``labels`` are chosen by a hash of their id before the join, so the
+    side that is broadcast stays near ``2 * rows`` rows whatever the table's size.
+    """
+    labels = labels.select("doc_id", F.col(label).alias("label")).where("doc_id IS NOT NULL AND label IN (0, 1)")
+    counts = {r.label: r["count"] for r in labels.groupBy("label").count().collect()}
+    share = F.when(F.col("label") == 1, min(1.0, rows / counts.get(1, 1))).otherwise(min(1.0, rows / counts.get(0, 1)))
+    few = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * float(1 << 30))
+    texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(few), "doc_id")
+    return sorted((r.label, r.text) for r in texts.select("label", F.substring("text", 1, chars).alias("text")).toLocalIterator())
+
+
 def batch_of(**columns) -> pa.RecordBatch:
     """An Arrow batch of the given columns, in order."""
     return pa.RecordBatch.from_arrays(
