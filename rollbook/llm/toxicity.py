@@ -16,22 +16,23 @@ Repeated rows get equal scores.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollbook.llm.sampling import batch_of, fold_of, sample_per_label
+from rollbook.llm.sampling import batch_of, fold_of, sample_with_labels
 from rollbook.llm.textbytes import ALPHANUMERIC, LOWER, find_words, output_schema, span_hashes, text_slices
 from rollbook.session import new_run_dir
 from rollbook.sources.tables import read_table
 
 MODEL_WORDS = (1 << 16) - 1
-MODEL_PAIRS = 1 << 18
+MODEL_PAIRS = 1 << 17
 MIN_COUNT = 3
 DISCOUNT = 0.75
 BACKOFF = 5.0
 MIN_RATIO = np.log(2)
-CALIBRATION_ROWS = 2_000
-CALIBRATION_CHARS = 20_000
+SAMPLE_ROWS = 4_000
+SAMPLE_CHARS = 8_000
 
 _RARE = 0
 
@@ -52,11 +53,6 @@ def _numbers(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
     return np.where(vocabulary[at] == hashes, at + 1, _RARE)
 
 
-def _words_by_text(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and hash of every word."""
-    return np.repeat(np.arange(len(rows) - 1), np.diff(rows)), hashes
-
-
 def _pairs_by_text(hashes: np.ndarray, rows: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row and pair of the different word pairs of each text.
 
@@ -64,7 +60,7 @@ def _pairs_by_text(hashes: np.ndarray, rows: np.ndarray, vocabulary: np.ndarray)
     integer; the first word of a text follows the rare word. A pair counts once
     per text, so that a text that repeats itself weighs no more than another.
     """
-    owner, _ = _words_by_text(hashes, rows)
+    owner = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
     numbers = _numbers(hashes, vocabulary)
     before = np.concatenate([[_RARE], numbers[:-1]])[: len(numbers)]
     before[rows[:-1][rows[:-1] < len(numbers)]] = _RARE
@@ -72,23 +68,40 @@ def _pairs_by_text(hashes: np.ndarray, rows: np.ndarray, vocabulary: np.ndarray)
     return found >> 32, found & 0xFFFFFFFF
 
 
-def _class_counts(labelled: DataFrame, keys) -> DataFrame:
-    """Occurrences in toxic and in ordinary texts of each key that ``keys`` finds by row."""
+def _pair_counts(labelled: DataFrame, vocabulary: np.ndarray) -> DataFrame:
+    """Toxic and ordinary texts of each word pair, over all rows."""
+    shared = labelled.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches):
         for batch in batches:
             toxic = batch.column("toxic").to_numpy(zero_copy_only=False).astype(bool)
             for first, hashes, rows in _words(batch.column("text")):
-                owner, found = keys(hashes, rows)
+                owner, found = _pairs_by_text(hashes, rows, shared.value)
                 unique, at = np.unique(found, return_inverse=True)
                 total = np.bincount(at, minlength=len(unique))
                 in_toxic = np.bincount(at, weights=toxic[first + owner], minlength=len(unique)).astype(np.int64)
-                yield batch_of(key=unique.view(np.int64), toxic=in_toxic, ordinary=total - in_toxic)
+                yield batch_of(key=unique, toxic=in_toxic, ordinary=total - in_toxic)
 
     counted = labelled.select("toxic", "text").mapInArrow(count, "key long, toxic long, ordinary long")
     return counted.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
+def _choose_words(sample: list[tuple[int, str]]) -> np.ndarray:
+    """Sorted hashes of the words with the largest shares of both classes in a labelled sample."""
+    counts = []
+    for label in (0, 1):
+        hashes = [h for _, h, _ in _words(pa.array([text for own, text in sample if own == label], pa.string()))]
+        counts.append(np.unique(np.concatenate([np.zeros(0, np.uint64), *hashes]), return_counts=True))
+    words = np.union1d(counts[0][0], counts[1][0])
+    total, share = np.zeros(len(words)), np.zeros(len(words))
+    for own, n in counts:
+        at = np.searchsorted(words, own)
+        total[at] += n
+        share[at] += n / max(n.sum(), 1)
+    frequent = np.flatnonzero(total >= MIN_COUNT)
+    return np.sort(words[frequent[np.argsort(-share[frequent], kind="stable")[:MODEL_WORDS]]])
+
+
 class ToxicityModel:
     """Log-likelihood ratios of words and word pairs, with the probability that goes with a ratio."""
 
@@ -155,48 +168,52 @@ class ToxicityModel:
         return np.interp(self.ratio(texts), *self.steps)
 
 
-def fit_toxicity(labelled: DataFrame) -> ToxicityModel:
-    """Count both models over all rows of ``labelled`` (text, toxic 0 or 1) but an eighth, which calibrates the score."""
-    import pyarrow as pa
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on ``docs`` by the column ``toxic`` (0 or 1) of ``labels``.
 
-    spark = labelled.sparkSession
-    labelled = labelled.select("text", "toxic").where("text IS NOT NULL AND toxic IN (0, 1)")
+    Word pairs are counted over all labelled texts but an eighth. That eighth
+    calibrates the score, on about ``SAMPLE_ROWS / 8`` texts per class. The
+    vocabulary comes from about ``SAMPLE_ROWS`` texts per class.
+    """
+    spark = docs.sparkSession
+    labels = labels.select("doc_id", "toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
+    docs = docs.select("doc_id", "text").where("text IS NOT NULL")
     aside = F.pmod(F.xxhash64("text", F.lit(8)), F.lit(8)) == 0
-    counted = labelled.where(~aside)
-    run = new_run_dir(spark, "toxicity-model")
-
-    _class_counts(counted, _words_by_text).write.parquet(f"{run}/words")
-    words = spark.read.parquet(f"{run}/words")
-    total = words.agg(F.sum("toxic"), F.sum("ordinary")).first()
-    share = F.col("toxic") / max(total[0] or 0, 1) + F.col("ordinary") / max(total[1] or 0, 1)
-    chosen = words.where(F.col("toxic") + F.col("ordinary") >= MIN_COUNT).orderBy(share.desc(), "key").limit(MODEL_WORDS)
-    vocabulary = np.sort(chosen.select("key").toPandas()["key"].to_numpy(dtype=np.int64).view(np.uint64))
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    pairs = _class_counts(counted, lambda hashes, rows: _pairs_by_text(hashes, rows, shared.value))
-    pairs.write.parquet(f"{run}/pairs")
-    pairs = spark.read.parquet(f"{run}/pairs")
-    # In how many different places of a text a word follows another, over all texts.
+    vocabulary = _choose_words(sample_with_labels(docs.where(~aside), labels, "toxic", SAMPLE_ROWS, SAMPLE_CHARS))
+
+    pairs_dir = new_run_dir(spark, "toxicity-model")
+    # One way to join at every size: both sides are shuffled.
+    _pair_counts(docs.where(~aside).join(labels.hint("merge"), "doc_id"), vocabulary).write.parquet(pairs_dir)
+    pairs = spark.read.parquet(pairs_dir)
+
+    # How often each word follows another, each place counted once per text.
     followed = [F.sum(c).alias(c) for c in ("toxic", "ordinary")]
     by_word = pairs.groupBy(F.expr("key & 65535").alias("number")).agg(*followed).toPandas()
     continuation = np.zeros((len(vocabulary) + 1, 2))
     continuation[by_word["number"].to_numpy(dtype=np.int64)] = by_word[["toxic", "ordinary"]]
 
-    frequent = pairs.where(F.col("toxic") + F.col("ordinary") >= MIN_COUNT).orderBy(share.desc(), "key").limit(MODEL_PAIRS).toPandas()
+    # The largest pairs, by a threshold on their shares of both classes.
+    uses = continuation.sum(axis=0)
+    share = F.col("toxic") / float(max(uses[0], 1)) + F.col("ordinary") / float(max(uses[1], 1))
+    pairs = pairs.where(F.col("toxic") + F.col("ordinary") >= MIN_COUNT).withColumn("level", F.floor(F.log2(share) * 8))
+    levels = pairs.groupBy("level").count().orderBy(F.desc("level")).toPandas()
+    lowest = levels["level"][levels["count"].cumsum() <= MODEL_PAIRS].min() if len(levels) else 0
+    frequent = pairs.where(F.col("level") >= float(lowest)).toPandas()
+
     model = ToxicityModel(
         vocabulary,
         continuation,
         frequent["key"].to_numpy(dtype=np.int64),
         frequent[["toxic", "ordinary"]].to_numpy(dtype=float),
-        continuation.sum(axis=0),
+        uses,
     )
-    rows = sample_per_label(labelled.where(aside), "toxic", CALIBRATION_ROWS, CALIBRATION_CHARS)
-    if rows:
-        labels = np.array([float(label) for label, _ in rows])
-        shares = labelled.agg(F.avg("toxic")).first()[0]
+    sample = sample_with_labels(docs.where(aside), labels, "toxic", SAMPLE_ROWS, SAMPLE_CHARS)
+    if sample:
+        toxic = np.array([float(label) for label, _ in sample])
+        share = labels.agg(F.avg("toxic")).first()[0]
         # The sample is balanced; the weights bring back the share of toxic texts.
-        weights = np.where(labels == 1, shares / max(labels.mean(), 1e-9), (1 - shares) / max(1 - labels.mean(), 1e-9))
-        model.calibrate(model.ratio(pa.array([text for _, text in rows])), labels, weights)
+        weights = np.where(toxic == 1, share / max(toxic.mean(), 1e-9), (1 - share) / max(1 - toxic.mean(), 1e-9))
+        model.calibrate(model.ratio(pa.array([text for _, text in sample])), toxic, weights)
     return model
 
 
@@ -213,8 +230,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """``docs`` without the documents whose score reaches ``threshold``."""
-    import pyarrow as pa
-
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches):
@@ -224,16 +239,10 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.mapInArrow(keep, docs.schema)
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their toxicity labels, without the fifth of the documents that is held out."""
-    texts = docs.select("doc_id", "text").where(fold_of("doc_id", 5) != 0)
-    return texts.join(labels.select("doc_id", "toxic"), "doc_id")
-
-
 def document_toxicity(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
     """Toxicity score of every document, learned without the held-out fifth."""
     docs = read_table(spark, tables_dir, "documents")
-    model = fit_toxicity(labelled_texts(docs, read_table(spark, tables_dir, "labels")))
+    model = fit_toxicity(docs.where(fold_of("doc_id", 5) != 0), read_table(spark, tables_dir, "labels"))
     return score_toxicity(docs, model).select(
         "doc_id",
         (fold_of("doc_id", 5) == 0).alias("held_out"),

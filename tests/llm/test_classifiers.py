@@ -48,7 +48,7 @@ def test_toxicity_of_held_out_documents(spark):
     texts = [prose(i, 150) + " " + " ".join(rng.choices(["grumbleface", "snotwit"], k=5) if i % 5 == 0 else []) for i in range(600)]
     docs = documents(spark, texts)
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(400)], "doc_id long, toxic int")
-    model = fit_toxicity(docs.join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels)
     rows = score_toxicity(docs, model).where("doc_id >= 400").collect()
     assert sum((r.score >= 0.5) == (r.doc_id % 5 == 0) for r in rows) > 0.95 * len(rows)
     kept = drop_toxic(docs, model)
@@ -67,8 +67,8 @@ def test_toxicity_folds(spark, sf001):
 def test_classifiers_score_odd_texts(spark, labelled):
     odd = documents(spark, ODD_TEXTS)
     docs = documents(spark, [prose(i, 30) for i in range(30)] if labelled else [None])
-    both = docs.selectExpr("*", "CAST(doc_id % 2 AS int) AS quality", "CAST(doc_id % 2 AS int) AS toxic")
-    for scored in (score_quality(odd, fit_quality(both)), score_toxicity(odd, fit_toxicity(both))):
+    labels = docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS quality", "CAST(doc_id % 2 AS int) AS toxic")
+    for scored in (score_quality(odd, fit_quality(docs, labels)), score_toxicity(odd, fit_toxicity(docs, labels))):
         rows = scored.orderBy("doc_id").collect()
         assert len(rows) == len(ODD_TEXTS)
         assert all(0 <= r.score <= 1 for r in rows)
