@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rollbook.llm.bitfilter import bit_filter, may_hold
 from rollbook.llm.sampling import batch_of
 from rollbook.llm.textbytes import LOWER, NOT_BLANK, find_words, mix, output_schema, span_hashes, text_slices
 from rollbook.operators.households import connected_components
@@ -42,7 +43,6 @@ SHINGLE_WORDS = 5
 #: Length of the broadcast list that orders common shingles last.
 COMMON_SHINGLES = 1 << 17
 COMMON_SALTS = 64
-FILTER_BITS = 1 << 24
 
 _SET = "shingle_set_of_text"
 
@@ -134,19 +134,13 @@ def _regions(docs: DataFrame) -> DataFrame:
 
 def _sets_of(docs: DataFrame, names: DataFrame) -> DataFrame:
     """Shingles of the sets in ``names``, and of a few others that a bit filter lets through."""
-    bits = names.select(F.pmod("name", F.lit(FILTER_BITS)).alias("bit"))
-    words = bits.groupBy(F.expr("bit >> 5").alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, CAST(bit & 31 AS int))")).alias("bits"))
-    words = words.toPandas()
-    table = np.zeros(FILTER_BITS >> 5, dtype=np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    shared = docs.sparkSession.sparkContext.broadcast(bit_filter(names))
 
     def read(batches):
         for batch in batches:
             found = []
             for name, shingles in _different_sets(batch.column("text")):
-                bit = name % FILTER_BITS
-                if shared.value[bit >> 5] >> (bit & 31) & 1:
+                if may_hold(shared.value, np.array([name]))[0]:
                     found.append((name, shingles.view(np.int64)))
             if found:
                 offsets = np.cumsum([0, *(len(s) for _, s in found)]).astype(np.int32)
