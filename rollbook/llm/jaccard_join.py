@@ -186,10 +186,13 @@ def _components(docs: DataFrame, store: TableStore) -> DataFrame:
     homes = saved("homes", _distances(homes, sets).withColumn("distance", 1 - F.col("both") / F.col("either")))
     saved("links-0", homes.where(_LINKED).select(F.col("name").alias("a"), F.col("pivot").alias("b")))
 
-    members, turn = members.drop("pivot"), 0
+    members, turn, components = members.drop("pivot"), 0, None
     while True:
-        links = docs.sparkSession.read.parquet(*[store.path(f"links-{i}") for i in range(turn + 1)])
-        components = saved(f"components-{turn}", connected_components(links, store, f"edges-{turn}"))
+        links = store.read(f"links-{turn}")
+        if components is None or not links.isEmpty():
+            # Earlier components take part as stars around their least set.
+            links = links if components is None else links.unionAll(components.toDF("a", "b"))
+            components = saved(f"components-{turn}", connected_components(links, store, f"edges-{turn}"))
         known = homes.select("name", F.col("pivot").alias("home"), "distance").join(
             components.withColumnRenamed("node", "name"), "name", "full"
         )
@@ -204,8 +207,8 @@ def _components(docs: DataFrame, store: TableStore) -> DataFrame:
         members = saved(f"open-{turn}", placed.join(mixed.where("low != high").select("shingle"), "shingle"))
         if members.isEmpty():
             return components
-        # Four times as many pivots a region as before.
-        part = F.pmod(F.xxhash64("name", F.lit(turn)), F.lit(4**turn))
+        # Sixteen times as many pivots a region as before.
+        part = F.pmod(F.xxhash64("name", F.lit(turn)), F.lit(16 ** (turn + 1)))
         kept = [F.col(c) for c in ("at", "name", "size", "component", "home", "distance")]
         pivots = saved(f"pivots-{turn}", members.groupBy("shingle", part.alias("part")).agg(F.min(F.struct(*kept)).alias("p")))
         near = (
