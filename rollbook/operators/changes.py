@@ -109,7 +109,7 @@ def registration_churn(roll: DataFrame, catalog: SnapshotCatalog, spark: SparkSe
         .groupBy((F.col("snapshot_index") + 1).alias("snapshot_index"))
         .agg(F.count(F.lit(1)).alias("dropped_voters"))
     )
-    cat = F.broadcast(catalog.to_frame(spark))
+    cat = catalog.to_frame(spark)
     return (
         cat.join(per_snapshot, "snapshot_index", "left")
         .join(dropped, "snapshot_index", "left")

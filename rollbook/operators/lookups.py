@@ -59,7 +59,7 @@ def decode_codes(roll: DataFrame, lookups: DataFrame) -> DataFrame:
         table = defs.filter(F.col("lookup") == lookup).select(
             F.col("code").alias(f"_{name}_code"), F.col("definition").alias(name)
         )
-        out = out.join(F.broadcast(table), out[column] == table[f"_{name}_code"], "left").drop(f"_{name}_code")
+        out = out.join(table, out[column] == table[f"_{name}_code"], "left").drop(f"_{name}_code")
     cols = ["voter_id"]
     for column, (_, name) in DECODED_COLUMNS.items():
         cols += [column, name]

@@ -59,7 +59,7 @@ def flag_unknown_codes(roll: DataFrame, lookups: DataFrame, flag: str = "unknown
     for i, (column, lookup) in enumerate(CODED_COLUMNS.items()):
         marker = f"_known_{i}"
         codes = known_codes(lookups, lookup, marker).withColumnRenamed("code", f"_code_{i}")
-        out = out.join(F.broadcast(codes), out[column] == codes[f"_code_{i}"], "left").drop(f"_code_{i}")
+        out = out.join(codes, out[column] == codes[f"_code_{i}"], "left").drop(f"_code_{i}")
         checks.append(F.col(column).isNotNull() & F.col(marker).isNull())
     any_unknown = checks[0]
     for c in checks[1:]:

@@ -21,13 +21,6 @@ from pyspark.sql import types as T
 
 from rollbook.functions.dates import filename_date
 
-# One entry per delivered snapshot; a catalogue this large means the input
-# is not a snapshot table.
-MAX_SNAPSHOT_FILES = 100_000
-# Up to this many files, a row's date is looked up in a literal map of the
-# catalogue instead of being parsed from its file name.
-MAX_LOOKUP_FILES = 5_000
-
 
 @dataclass(frozen=True)
 class SnapshotCatalog:
@@ -59,15 +52,11 @@ class SnapshotCatalog:
         return ds[-1] if ds else None
 
     def date_of(self, column: str = "snapshot_file"):
-        """A column with each row's snapshot date, looked up by file name.
+        """A column with each row's snapshot date, parsed from its file name.
 
-        A hash lookup in a literal map costs far less per row than a regex
-        and a date parse; very large catalogues fall back to parsing.
+        The cost per row is the same however many snapshots there are.
         """
-        if not self.files or len(self.files) > MAX_LOOKUP_FILES:
-            return filename_date(F.col(column))
-        pairs = [x for f, d in self.files if f is not None for x in (F.lit(f), F.lit(d).cast("date"))]
-        return F.element_at(F.create_map(*pairs), F.col(column))
+        return filename_date(F.col(column))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The catalogue as a small DataFrame with a dense snapshot index."""
@@ -84,7 +73,7 @@ class SnapshotCatalog:
 
 
 def with_snapshot_date(df: DataFrame, name: str = "snapshot_date", catalog: SnapshotCatalog | None = None) -> DataFrame:
-    """Add the date taken from ``snapshot_file`` (looked up in ``catalog`` when given)."""
+    """Add the date taken from ``snapshot_file`` ."""
     date = catalog.date_of() if catalog is not None else filename_date(F.col("snapshot_file"))
     return df.withColumn(name, date)
 
@@ -95,11 +84,8 @@ def snapshot_catalog(df: DataFrame) -> SnapshotCatalog:
         df.select("snapshot_file")
         .distinct()
         .withColumn("snapshot_date", filename_date(F.col("snapshot_file")))
-        .limit(MAX_SNAPSHOT_FILES + 1)
         .collect()
     )
-    if len(rows) > MAX_SNAPSHOT_FILES:
-        raise ValueError("too many distinct snapshot files for a snapshot table")
     files = sorted(
         ((r["snapshot_file"], r["snapshot_date"]) for r in rows),
         key=lambda x: (x[1] is not None, x[1] or dt.date.min, x[0] or ""),
@@ -149,9 +135,9 @@ def late_file(df: DataFrame) -> str | None:
 def with_snapshot_index(df: DataFrame, catalog: SnapshotCatalog, spark: SparkSession) -> DataFrame:
     """Attach ``snapshot_date`` and a dense ``snapshot_index`` (0 = oldest date).
 
-    The catalogue has one row per snapshot file, so the join broadcasts it.
+    The catalogue has one row per snapshot file; Spark broadcasts it while it is small.
     """
-    return df.join(F.broadcast(catalog.to_frame(spark)), "snapshot_file")
+    return df.join(catalog.to_frame(spark), "snapshot_file")
 
 
 def stamp_extract_date(df: DataFrame, day) -> DataFrame:

@@ -45,7 +45,7 @@ def precinct_turnout(roll: DataFrame, history: DataFrame, lookups: DataFrame, el
     """Registered voters per county and precinct, and the share who voted in ``election``."""
     voted = (
         history.filter(F.col("election_date") == F.lit(election))
-        .join(F.broadcast(voting_codes(lookups)), "history_code", "left_semi")
+        .join(voting_codes(lookups), "history_code", "left_semi")
         .select("voter_id")
         .distinct()
         .withColumn("_voted", F.lit(True))

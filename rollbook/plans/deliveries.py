@@ -144,9 +144,11 @@ class DeliveryImport:
         self.lines = lines
         self.files = files
 
-    def imported(self) -> set[str]:
+    def imported(self, roles) -> set[str]:
+        """Deliveries that earlier runs have imported for every one of ``roles``."""
         done = self.store.current("imported_deliveries")
-        return set() if done is None else {r[0] for r in done.select("delivery").collect()}
+        held = set() if done is None else {(r.delivery, r.role) for r in done.select("delivery", "role").distinct().collect()}
+        return {delivery for delivery, _ in held if all((delivery, role) in held for role in roles)}
 
     def chosen_archives(self, deliveries: list[str]) -> DataFrame:
         """``(delivery, delivery_date, role, archive)`` for the given labels."""
@@ -166,14 +168,16 @@ class DeliveryImport:
         """Text-member lines of the chosen archives, strictly checked against their role's layout.
 
         One scan of the raw lines serves every role: each line is tagged with
-        the role of its archive (a tiny broadcast table) and checked against
+        the role of its archive and checked against
         that role's field count.
         """
         chosen = archives.filter(F.col("role").isin(list(roles))).select(
             F.col("archive").alias("_archive"), "role", "delivery", "delivery_date"
         )
-        text = self.lines.filter(F.col("member").endswith(".txt"))
-        tagged = text.join(F.broadcast(chosen), text["archive"] == chosen["_archive"]).drop("_archive")
+        # The archive names reach the scan, which then skips other deliveries' lines.
+        names = [r[0] for r in chosen.select("_archive").distinct().collect()]
+        text = self.lines.filter(F.col("archive").isin(names) & F.col("member").endswith(".txt"))
+        tagged = text.join(chosen, text["archive"] == chosen["_archive"]).drop("_archive")
         expected = F.when(F.col("role") == "registration", F.lit(len(REGISTRATION_FIELDS))).otherwise(
             F.lit(len(HISTORY_FIELDS))
         )
@@ -182,10 +186,10 @@ class DeliveryImport:
     def run(self, deliveries: list[str], roles=("registration", "history"), force: bool = False) -> list[str]:
         """Import the given labels and return the labels imported now.
 
-        Labels recorded by an earlier run are skipped unless ``force`` is set;
+        Labels recorded by an earlier run for all of ``roles`` are skipped unless ``force`` is set;
         a forced re-import still replaces only the labels' own partitions.
         """
-        todo = sorted(set(deliveries) if force else set(deliveries) - self.imported())
+        todo = sorted(set(deliveries) if force else set(deliveries) - self.imported(roles))
         if not todo:
             return []
         archives = self.chosen_archives(todo)
@@ -211,7 +215,7 @@ class DeliveryImport:
         finally:
             checked.unpersist()
         done = self.store.current("imported_deliveries")
-        rows = self.spark.createDataFrame([(d, _now()) for d in todo], "delivery string, imported_at timestamp")
+        rows = self.spark.createDataFrame([(d, role, _now()) for d in todo for role in roles], "delivery string, role string, imported_at timestamp")
         self.store.write_version("imported_deliveries", rows if done is None else done.unionByName(rows))
         return todo
 
@@ -281,7 +285,8 @@ def _import_one(spark, tables_dir, role, delivery, out_dir, name) -> DataFrame:
     job = Job(spark, tables_dir, name, out_dir)
     label = delivery or _default_delivery(job)
     importer = DeliveryImport(job.store, job.table("delivery_lines"), job.table("delivery_files"))
-    importer.run([label], roles=(role,))
+    # A delivery that is named is imported again and replaces what was held of it.
+    importer.run([label], roles=(role,), force=True)
     day = job.spark.range(1).select(label_date(F.lit(label)).alias("d")).first()["d"]
     return importer.snapshot(role, day)
 

@@ -115,10 +115,14 @@ def merge_once(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 
 
 def voter_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Voter counts per snapshot file and status, appended to the ``voter_stats`` table."""
+    """Voter counts per snapshot file and status, appended to the ``voter_stats`` table.
+
+    Only this run's counts are returned; the table keeps those of all runs.
+    """
     job = Job(spark, tables_dir, "voter_stats", out_dir)
-    SpanMaster(job.store).record_stats(job.roll, [f for f, _ in job.catalog.files], _now())
-    return job.store.current("voter_stats")
+    counted_at = _now()
+    SpanMaster(job.store).record_stats(job.roll, [f for f, _ in job.catalog.files], counted_at)
+    return ledger.voter_stats(job.roll, counted_at)
 
 
 def person_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

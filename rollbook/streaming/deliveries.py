@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rollbook.functions.dates import label_date
 from rollbook.layouts import HISTORY_FIELDS, REGISTRATION_FIELDS
 from rollbook.sources import parse
+from rollbook.sources.store import path_exists
 
 OUTPUTS = {"registration": "voter_snapshot", "history": "history_snapshot"}
 FIELDS = {"registration": REGISTRATION_FIELDS, "history": HISTORY_FIELDS}
@@ -90,8 +91,11 @@ def streaming_delivery_import(
 
 
 def registration_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Imported registration rows: the 38 fields and ``extract_date``."""
-    return spark.read.parquet(f"{out_dir}/{OUTPUTS['registration']}").select(*REGISTRATION_FIELDS, "extract_date")
+    """Imported registration rows: the 38 fields and ``extract_date``; none while only history has arrived."""
+    schema = ", ".join([*(f"{name} string" for name in REGISTRATION_FIELDS), "extract_date date"])
+    if not path_exists(spark, f"{out_dir}/{OUTPUTS['registration']}"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out_dir}/{OUTPUTS['registration']}").select(*REGISTRATION_FIELDS, "extract_date")
 
 
 # --- Expected results as SQL (DuckDB) -------------------------------------

@@ -130,3 +130,12 @@ def test_forced_reimport_replaces_only_its_partition(spark, odd, out_dir):
     after = spark.read.parquet(f"{out_dir}/voter_snapshot")
     assert after.count() == first + 3
     assert after.filter("extract_date = date'2020-01-01'").count() == 3
+
+
+def test_both_roles_import_into_one_store(spark, sf0001, out_dir):
+    from rollbook.plans.deliveries import import_history_delivery, import_registration_delivery
+
+    voters = import_registration_delivery(spark, sf0001, out_dir=out_dir).count()
+    history = import_history_delivery(spark, sf0001, out_dir=out_dir).count()
+    assert voters > 0 and history > 0
+    assert import_registration_delivery(spark, sf0001, out_dir=out_dir).count() == voters

@@ -62,3 +62,10 @@ def test_merge_once(spark, odd, out_dir):
     added = plans.merge_once(spark, odd, out_dir=out_dir)
     assert_same_rows(added.drop("action_date"), odd, ledger_sql.MERGE_ONCE_SQL)
     assert plans.merge_once(spark, odd, out_dir=out_dir).count() == 0
+
+
+def test_voter_stats_returns_only_its_own_run(spark, sf0001, out_dir):
+    from rollbook.plans.spans import voter_stats
+
+    first = voter_stats(spark, sf0001, out_dir).count()
+    assert voter_stats(spark, sf0001, out_dir).count() == first > 0
