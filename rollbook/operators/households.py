@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rollbook.operators.skew import HOT_KEY_ROWS, hot_keys, spread_join
+from rollbook.operators.skew import spread_join
 from rollbook.sources.store import TableStore
 
 ADDRESS_KEY = ["res_address1", "res_address2", "res_city", "res_state", "res_zipcode"]
@@ -36,15 +36,10 @@ def address_members(roll: DataFrame) -> DataFrame:
     return roll.filter(usable & F.col("voter_id").isNotNull()).select("voter_id", *ADDRESS_KEY).distinct()
 
 
-def hub_edges(members: DataFrame, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Edges from each voter of an address to the address's least voter id.
-
-    A crowded address (a campus) is spread over many tasks by salting.
-    """
-    hubs = members.groupBy(*ADDRESS_KEY).agg(F.min("voter_id").alias("hub"), F.count(F.lit(1)).alias("_n"))
-    hot = hot_keys(hubs, ADDRESS_KEY, "_n", hot_rows)
-    joined = spread_join(members, hubs.drop("_n"), ADDRESS_KEY, hot, ["voter_id"])
-    return joined.select(F.col("voter_id").alias("a"), F.col("hub").alias("b"))
+def hub_edges(members: DataFrame) -> DataFrame:
+    """Edges from each voter of an address to the address's least voter id."""
+    hubs = members.groupBy(*ADDRESS_KEY).agg(F.min("voter_id").alias("hub"))
+    return spread_join(members, hubs, ADDRESS_KEY).select(F.col("voter_id").alias("a"), F.col("hub").alias("b"))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -52,53 +47,33 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return both.filter(F.col("a") != F.col("b")).distinct()
 
 
-def large_star(
-    edges: DataFrame,
-    hot_rows: int = HOT_KEY_ROWS,
-    edge_rows: int | None = None,
-    settled: Observation | None = None,
-) -> DataFrame:
+def large_star(edges: DataFrame, settled: Observation | None = None) -> DataFrame:
     """Link every larger neighbour of a node to the least node of its neighbourhood.
 
-    A node of very high degree (a campus hub) is spread over many tasks.
-    ``edge_rows``, when known, bounds the number of edges. ``settled``, when
-    given, observes ``not_star``: the number of nodes showing that ``edges``
-    is not yet a forest of stars (see :func:`connected_components`).
+    ``settled``, when given, observes ``not_star``: the number of nodes showing
+    that ``edges`` is not yet a forest of stars (see :func:`connected_components`).
     """
     least = edges.groupBy("a").agg(
         F.least(F.col("a"), F.min("b")).alias("m"),
-        F.count(F.lit(1)).alias("_n"),
         F.count(F.when(F.col("b") < F.col("a"), True)).alias("_smaller"),
         F.max("b").alias("_top"),
     )
     if settled is not None:
         not_star = (F.col("_smaller") > 1) | ((F.col("_smaller") == 1) & (F.col("_top") > F.col("a")))
         least = least.observe(settled, F.count(F.when(not_star, True)).alias("not_star"))
-    least = least.drop("_smaller", "_top")
-    larger = edges.filter(F.col("b") > F.col("a"))
-    hot = hot_keys(least, ["a"], "_n", hot_rows, edge_rows)
-    joined = spread_join(larger, least.drop("_n"), ["a"], hot, ["b"])
-    out = joined.select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return _undirected(out)
-
+    joined = spread_join(edges.filter(F.col("b") > F.col("a")), least.select("a", "m"), ["a"])
+    return _undirected(joined.select(F.col("b").alias("a"), F.col("m").alias("b")))
 
-def small_star(edges: DataFrame, hot_rows: int = HOT_KEY_ROWS, edge_rows: int | None = None) -> DataFrame:
-    """Link a node and its smaller neighbours to the least of them.
 
-    ``edge_rows``, when known, bounds the number of edges.
-    """
+def small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the least of them."""
     smaller = edges.filter(F.col("b") < F.col("a"))
-    least = smaller.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("_n"))
-    hot = hot_keys(least, ["a"], "_n", hot_rows, edge_rows)
-    joined = spread_join(smaller, least.drop("_n"), ["a"], hot, ["b"])
-    to_least = joined.select(F.col("b").alias("a"), F.col("m").alias("b"))
-    own = least.select("a", F.col("m").alias("b"))
-    return _undirected(to_least.unionByName(own))
+    least = smaller.groupBy("a").agg(F.min("b").alias("m"))
+    to_least = spread_join(smaller, least, ["a"]).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return _undirected(to_least.unionByName(least.select("a", F.col("m").alias("b"))))
 
 
-def connected_components(
-    edges: DataFrame, store: TableStore, name: str = "cc_edges", hot_rows: int = HOT_KEY_ROWS
-) -> DataFrame:
+def connected_components(edges: DataFrame, store: TableStore, name: str = "cc_edges") -> DataFrame:
     """``(node, component)`` for every node with an edge; component = least node of its component.
 
     Nodes are compared with their natural (bytewise for strings) order.
@@ -111,40 +86,33 @@ def connected_components(
     The count of nodes breaking this is observed while the round is written,
     so the check costs no extra pass over the edges.
     """
-    def write(df: DataFrame) -> tuple[int, int]:
-        version = store.write_version(name, df)
-        return version, store.current(name).count()
-
-    version, rows = write(_undirected(edges))
+    version = store.write_version(name, _undirected(edges))
     current = store.current(name)
     # Without edges there is nothing to observe, and no node to return.
-    while rows:
-        # A large-star round emits at most two edges per input edge, which
-        # bounds the small-star input when deciding whether a key can be hot.
+    settled = current.isEmpty()
+    while not settled:
         check = Observation()
-        step = small_star(large_star(current, hot_rows, rows, check), hot_rows, 2 * rows)
-        nxt_version, nxt_rows = write(step)
+        next_version = store.write_version(name, small_star(large_star(current, check)))
         # The previous round's edges were written by this run and are no
         # longer read: the next round starts from the new ones.
         store.drop_version(name, version)
-        version, current, rows = nxt_version, store.current(name), nxt_rows
-        if check.get["not_star"] == 0:
-            break
+        version, current = next_version, store.current(name)
+        settled = check.get["not_star"] == 0
     return current.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("component")).select(
         F.col("a").alias("node"), "component"
     )
 
 
-def household_groups(roll: DataFrame, store: TableStore, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def household_groups(roll: DataFrame, store: TableStore) -> DataFrame:
     """Per voter with a usable address: the group's least voter id and the group size."""
-    members = address_members(roll)
+    store.write("household_addresses", address_members(roll))
+    members = store.read("household_addresses")
+    comps = connected_components(hub_edges(members), store, "household_edges")
     voters = members.select("voter_id").distinct()
-    comps = connected_components(hub_edges(members, hot_rows), store, "household_edges", hot_rows=hot_rows)
     groups = voters.join(comps, voters["voter_id"] == comps["node"], "left").select(
         "voter_id", F.coalesce(F.col("component"), F.col("voter_id")).alias("group_id")
     )
     store.write("household_members", groups)
     groups = store.read("household_members")
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    hot = hot_keys(sizes, ["group_id"], "group_size", hot_rows, groups.count())
-    return spread_join(groups, sizes, ["group_id"], hot, ["voter_id"]).select("voter_id", "group_id", "group_size")
+    return spread_join(groups, sizes, ["group_id"]).select("voter_id", "group_id", "group_size")

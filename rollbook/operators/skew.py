@@ -1,16 +1,12 @@
-"""Joins that spread a hot key over many tasks.
-
-Adaptive execution splits a skewed join partition only when both join
-inputs come straight from shuffles. When one side is an aggregate keyed
-like the join (one row per key: a hub, a least neighbour, a group size), its
-partitioning is reused and a hot key on the other side would pin one task.
-:func:`spread_join` salts such joins: rows of a hot key get one of
-``buckets`` salts from a hash of other columns, and the single row of that
-key on the keyed side is repeated once per salt. Cold keys keep salt 0.
-
-Hot keys are the keys whose row count (taken from the aggregate that is
-computed anyway) exceeds ``hot_rows``; at most ``MAX_HOT_KEYS`` of them are
-kept, so the broadcast list has a fixed size bound.
+"""A join with an aggregate that adaptive execution can still split for hot keys.
+
+Adaptive execution splits a skewed join partition only when both join inputs
+come straight from shuffles made for that join. An aggregate keyed like the
+join (one row per key: a hub, a least neighbour, a group size) is already
+partitioned by the key, so Spark reuses its partitioning and a hot key on the
+other side pins one task. :func:`spread_join` joins on the key packed into one
+struct. Spark does not take that for the aggregate's key, so it shuffles both
+inputs and can split whatever turns out to be hot.
 """
 
 from __future__ import annotations
@@ -18,57 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A single task handles this many rows of one key comfortably.
-HOT_KEY_ROWS = 1_000_000
-# Upper bound of the broadcast hot-key list.
-MAX_HOT_KEYS = 10_000
-# Tasks a hot key is spread over.
-SALT_BUCKETS = 64
-
-
-def hot_keys(
-    counts: DataFrame, key, count_col: str, hot_rows: int = HOT_KEY_ROWS, total_rows: int | None = None
-) -> DataFrame | None:
-    """The (at most ``MAX_HOT_KEYS``) keys with more than ``hot_rows`` rows.
-
-    When ``total_rows`` (a bound on all rows counted) is known and at most
-    ``hot_rows``, no key can be hot: ``None`` is returned without a job.
-    """
-    if total_rows is not None and total_rows <= hot_rows:
-        return None
-    return (
-        counts.filter(F.col(count_col) > hot_rows)
-        .orderBy(F.col(count_col).desc())
-        .limit(MAX_HOT_KEYS)
-        .select(*key)
-    )
-
 
-def spread_join(
-    rows: DataFrame,
-    keyed: DataFrame,
-    key,
-    hot: DataFrame | None,
-    spread_by,
-    how: str = "inner",
-    buckets: int = SALT_BUCKETS,
-) -> DataFrame:
-    """Join ``rows`` with ``keyed`` (one row per key) on ``key``, spreading hot keys.
+def spread_join(rows: DataFrame, keyed: DataFrame, key) -> DataFrame:
+    """Inner join of ``rows`` with ``keyed`` (one row per key) on ``key``.
 
-    ``spread_by`` are columns of ``rows`` whose hash picks a hot row's salt.
-    ``hot=None`` states that no key can be hot (for instance because
-    ``rows`` has at most ``hot_rows`` rows in all) and joins plainly.
+    Null parts of a key equal each other.
     """
-    key = list(key)
-    if hot is None:
-        return rows.join(keyed, key, how)
-    marker = F.broadcast(hot.select(*key).withColumn("_hot", F.lit(True)))
-    salted_rows = rows.join(marker, key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets))).otherwise(F.lit(0)),
-    ).drop("_hot")
-    salted_keyed = keyed.join(marker, key, "left").withColumn(
-        "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))),
-    ).drop("_hot")
-    return salted_rows.join(salted_keyed, [*key, "_salt"], how).drop("_salt")
+    packed = F.struct(*[F.col(c) for c in key])
+    return rows.withColumn("_key", packed).join(keyed.withColumn("_key", packed).drop(*key), "_key").drop("_key")

@@ -98,9 +98,8 @@ def _union_find_groups(pairs):
     return out
 
 
-@pytest.mark.parametrize("hot_rows", [None, 3])
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_household_groups_match_union_find(spark, request, folder, out_dir, hot_rows):
+def test_household_groups_match_union_find(spark, request, folder, out_dir):
     tables_dir = request.getfixturevalue(folder)
     roll = spark.read.parquet(f"{tables_dir}/roll_snapshots.parquet")
     rows = roll.select("voter_id", "res_address1", "res_address2", "res_city", "res_state", "res_zipcode").collect()
@@ -110,18 +109,21 @@ def test_household_groups_match_union_find(spark, request, folder, out_dir, hot_
         if r[0] is not None and all(x is not None for x in r[1:]) and not (r[1] == "" and r[2] == "")
     ]
     want = _union_find_groups(pairs)
-    if hot_rows is None:
-        result = plans.household_groups(spark, tables_dir, out_dir=out_dir)
-    else:
-        # Every address or node with more than three rows takes the salted path.
-        from rollbook.operators.households import household_groups
-
-        roll_rows = spark.read.parquet(f"{tables_dir}/roll_snapshots.parquet")
-        result = household_groups(roll_rows, TableStore(spark, out_dir), hot_rows=hot_rows)
+    result = plans.household_groups(spark, tables_dir, out_dir=out_dir)
     got = {r["voter_id"]: (r["group_id"], r["group_size"]) for r in result.collect()}
     assert got == want
 
 
+def test_households_without_shared_addresses_are_groups_of_one(spark, out_dir):
+    from rollbook.operators.households import household_groups
+
+    # Made-up voters at different addresses; v3 has no usable one.
+    rows = [("v1", "1 Elm St", "", "Ocala", "FL", "34470"), ("v2", "2 Elm St", "", "Ocala", "FL", "34470"), ("v3", "", "", "Ocala", "FL", "34470")]
+    roll = spark.createDataFrame(rows, "voter_id string, res_address1 string, res_address2 string, res_city string, res_state string, res_zipcode string")
+    got = sorted(map(tuple, household_groups(roll, TableStore(spark, out_dir)).collect()))
+    assert got == [("v1", "v1", 1), ("v2", "v2", 1)]
+
+
 def test_components_on_a_chain(spark, tmp_path):
     # A path 9-8-7-...-0 plus a separate pair: worst case for label propagation.
     edges = [(str(i), str(i + 1)) for i in range(9)] + [("x", "y")]
@@ -162,7 +164,7 @@ def test_components_match_union_find_on_random_graphs(spark, tmp_path, seed):
             want[a] = find(a)
             want[b] = find(b)
     df = spark.createDataFrame(edges, "a string, b string")
-    comps = connected_components(df, TableStore(spark, str(tmp_path / "cc")), hot_rows=2)
+    comps = connected_components(df, TableStore(spark, str(tmp_path / "cc")))
     got = {r["node"]: r["component"] for r in comps.collect()}
     assert got == want
 

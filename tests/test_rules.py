@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from rollbook.layouts import HISTORY_MASTER_COLUMNS, PERSON_KEY, REGISTRATION_FIELDS, VOTER_MASTER_COLUMNS
 from rollbook.operators import addresses, merge, spans
+from rollbook.operators.skew import spread_join
 from rollbook.operators.snapshots import snapshot_catalog
 from rollbook.plans import addresses as address_plans
 from rollbook.plans import analytics, masters, quality, subsets
@@ -188,48 +189,52 @@ def test_newest_and_county_filters_reach_the_scan(spark, sf001):
     assert "email" not in read[0] and "name_last" not in read[0]
 
 
-def test_spread_join_equals_plain_join(spark):
-    from rollbook.operators.skew import hot_keys, spread_join
+SPLIT_SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
-    rows = spark.createDataFrame([("hot", i) for i in range(200)] + [("cold", 1), ("lone", 2)], "k string, v long")
-    keyed = rows.groupBy("k").agg(F.min("v").alias("m"), F.count(F.lit(1)).alias("n"))
-    hot = hot_keys(keyed, ["k"], "n", hot_rows=10)
-    assert [r[0] for r in hot.collect()] == ["hot"]
-    spread = spread_join(rows, keyed.drop("n"), ["k"], hot, ["v"], buckets=8)
-    plain = rows.join(keyed.drop("n"), ["k"])
-    assert sorted(map(tuple, spread.select("k", "v", "m").collect())) == sorted(map(tuple, plain.select("k", "v", "m").collect()))
 
+@pytest.fixture()
+def small_splits(spark):
+    """Adaptive execution that already splits partitions of a kilobyte."""
+    before = {k: spark.conf.get(k, None) for k in SPLIT_SMALL_PARTITIONS}
+    for k, v in SPLIT_SMALL_PARTITIONS.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in before.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_join_with_an_aggregate_splits_a_hot_key(spark, small_splits):
+    # One made-up key holds a third of the rows.
+    key = F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.col("id").cast("string"))
+    rows = spark.range(30000).select(key.alias("k"), F.col("id").alias("v"))
+    out = spread_join(rows, rows.groupBy("k").agg(F.min("v").alias("m")), ["k"])
+    got = {(r.k, r.v): r.m for r in out.collect()}
+    assert got == {("HOT" if v % 3 == 0 else str(v), v): 0 if v % 3 == 0 else v for v in range(30000)}
+    assert "SortMergeJoin(skew=true)" in out._jdf.queryExecution().executedPlan().toString()
 
-def test_hot_voter_partition_is_split(spark):
+
+def test_hot_voter_partition_is_split(spark, small_splits):
     # One made-up voter id holds a third of the rows.
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    before = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        df = spark.range(30000).select(
-            F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.col("id").cast("string")).alias("voter_id"),
-            F.date_add(F.lit(dt.date(2025, 1, 1)), (F.col("id") % 5).cast("int")).alias("snapshot_date"),
-            F.col("id"),
-        )
-        out = merge.newest_source(df, ["voter_id"])
-        rows = out.collect()
-        hot = [r for r in rows if r["voter_id"] == "HOT"]
-        assert len(hot) == 2000 and all(r["snapshot_date"] == dt.date(2025, 1, 5) for r in hot)
-        assert len(rows) == 22000
-        assert "SortMergeJoin(skew=true)" in out._jdf.queryExecution().executedPlan().toString()
-    finally:
-        for k, v in before.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    df = spark.range(30000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.col("id").cast("string")).alias("voter_id"),
+        F.date_add(F.lit(dt.date(2025, 1, 1)), (F.col("id") % 5).cast("int")).alias("snapshot_date"),
+        F.col("id"),
+    )
+    out = merge.newest_source(df, ["voter_id"])
+    rows = out.collect()
+    hot = [r for r in rows if r["voter_id"] == "HOT"]
+    assert len(hot) == 2000 and all(r["snapshot_date"] == dt.date(2025, 1, 5) for r in hot)
+    assert len(rows) == 22000
+    assert "SortMergeJoin(skew=true)" in out._jdf.queryExecution().executedPlan().toString()
 
 
 def test_import_report_reads_only_the_reported_partitions(spark, sf001, out_dir):
