@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rollbook.functions.dates import elapsed_minutes
 from rollbook.operators.sql_common import FILE_DATE_SQL
 
 MERGE_LOG_COLUMNS = ["fid", "extract_date", "filename", "merge_date", "merge_status"]
@@ -64,9 +65,18 @@ def merge_queue(log: DataFrame) -> DataFrame:
     )
 
 
-def ledger_by_date(log: DataFrame) -> DataFrame:
-    """The whole merge log in snapshot-date order (ties by file name)."""
-    return log.orderBy(F.col("extract_date").asc_nulls_first(), F.col("filename"))
+def merge_ledger(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """The whole merge log in snapshot-date order, with the minutes each merge run of a file took.
+
+    A file without runs has one row with nulls; a run that was stopped has no minutes.
+    """
+    timed = runs.select("filename", "run_id", "started_at", elapsed_minutes("started_at", "finished_at").alias("run_minutes"))
+    return (
+        log.select(*MERGE_LOG_COLUMNS)
+        .join(timed, "filename", "left")
+        .select(*MERGE_LOG_COLUMNS, "run_id", "started_at", "run_minutes")
+        .orderBy(F.col("extract_date").asc_nulls_first(), "fid", "run_id")
+    )
 
 
 def merged_files(actions: DataFrame) -> DataFrame:
@@ -108,6 +118,11 @@ def voter_stats(snapshots: DataFrame, counted_at) -> DataFrame:
 MERGE_QUEUE_SQL = """SELECT fid, extract_date, filename FROM merge_log
 WHERE merge_status IS NULL ORDER BY filename DESC"""
 
+MERGE_LEDGER_SQL = """SELECT l.fid, l.extract_date, l.filename, l.merge_date, l.merge_status, r.run_id, r.started_at,
+  date_diff('second', date_trunc('second', r.started_at), date_trunc('second', r.finished_at)) / 60 AS run_minutes
+FROM merge_log l LEFT JOIN merge_runs r USING (filename)
+ORDER BY l.extract_date NULLS FIRST, l.fid, r.run_id"""
+
 # merge_date of merged entries is the run time, so this SQL leaves it out.
 MERGE_LOG_UPDATE_SQL = f"""WITH files AS (
   SELECT DISTINCT snapshot_file AS filename, strptime({FILE_DATE_SQL}, '%Y%m%d')::DATE AS file_date

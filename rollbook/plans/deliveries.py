@@ -70,14 +70,20 @@ def _typed_lines(job: Job, kind: str) -> DataFrame:
     return lines.filter(parse.member_kind(F.col("member")) == kind)
 
 
-def parse_strict_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Registration lines accepted by the strict parser (38 fields, valid UTF-8)."""
-    return parse.parse_strict(_typed_lines(Job(spark, tables_dir, "parse_strict"), "registration"), "registration")
+def _parse_strict(job: Job, kind: str) -> DataFrame:
+    lines = _typed_lines(job, kind)
+    job.store.write(f"refused_{kind}_lines", parse.strict_rejects(lines, kind))
+    return parse.parse_strict(lines, kind)
 
 
-def parse_strict_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """History lines accepted by the strict parser (5 fields, valid UTF-8)."""
-    return parse.parse_strict(_typed_lines(Job(spark, tables_dir, "parse_strict"), "history"), "history")
+def parse_strict_registration(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Registration lines accepted by the strict parser (38 fields, valid UTF-8); refused ones are written with a reason."""
+    return _parse_strict(Job(spark, tables_dir, "parse_strict_registration", out_dir), "registration")
+
+
+def parse_strict_history(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """History lines accepted by the strict parser (5 fields, valid UTF-8); refused ones are written with a reason."""
+    return _parse_strict(Job(spark, tables_dir, "parse_strict_history", out_dir), "history")
 
 
 def parse_lenient_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,25 +201,31 @@ class DeliveryImport:
         archives = self.chosen_archives(todo)
         self.store.write("_archives", archives)
         archives = self.store.read("_archives")
-        checked = self._checked_lines(archives, roles)
-        # Four outputs come from one parse; cached blocks lost with an
-        # executor are recomputed from the lines.
-        checked.persist()
-        try:
-            parts = F.split(F.col("_text"), "\t", -1)
-            for role in roles:
-                accepted = checked.filter(F.col("accepted") & (F.col("role") == role)).select(
-                    *[F.get(parts, i).alias(name) for i, name in enumerate(ROLE_FIELDS[role])],
-                    F.col("delivery_date").alias("extract_date"),
-                )
-                self.store.write_partitions(SNAPSHOT_TABLES[role], accepted, ["extract_date"])
-                ids = [c for c in ("line_id", "file_id", "archive", "member", "line_no") if c in checked.columns]
-                rejected = checked.filter(~F.col("accepted") & (F.col("role") == role)).select(
-                    *ids, "reason", "fields", "role", "delivery"
-                )
-                self.store.write_partitions(f"rejects_{role}", rejected, ["delivery"])
-        finally:
-            checked.unpersist()
+        # Every output comes from one parse.
+        self.store.write("_checked_lines", self._checked_lines(archives, roles))
+        checked = self.store.read("_checked_lines")
+        found = checked.groupBy("role", "delivery", "delivery_date").agg(
+            F.bool_or("accepted").alias("any_accepted"), F.bool_and("accepted").alias("all_accepted")
+        )
+        found = found.collect()
+        parts = F.split(F.col("_text"), "\t", -1)
+        for role in roles:
+            accepted = checked.filter(F.col("accepted") & (F.col("role") == role)).select(
+                *[F.get(parts, i).alias(name) for i, name in enumerate(ROLE_FIELDS[role])],
+                F.col("delivery_date").alias("extract_date"),
+            )
+            ids = [c for c in ("line_id", "file_id", "archive", "member", "line_no") if c in checked.columns]
+            rejected = checked.filter(~F.col("accepted") & (F.col("role") == role)).select(
+                *ids, "reason", "fields", "role", "delivery"
+            )
+            self.store.write_partitions(SNAPSHOT_TABLES[role], accepted, ["extract_date"])
+            self.store.write_partitions(f"rejects_{role}", rejected, ["delivery"])
+            # A partition that gets no rows is not overwritten: empty what an earlier delivery left there.
+            own = [r for r in found if r.role == role]
+            refused = [r.delivery_date for r in own if not r.any_accepted]
+            self.store.empty_partitions(SNAPSHOT_TABLES[role], "extract_date", refused, accepted)
+            clean = [r.delivery for r in own if r.all_accepted]
+            self.store.empty_partitions(f"rejects_{role}", "delivery", clean, rejected)
         done = self.store.current("imported_deliveries")
         rows = self.spark.createDataFrame([(d, role, _now()) for d in todo for role in roles], "delivery string, role string, imported_at timestamp")
         self.store.write_version("imported_deliveries", rows if done is None else done.unionByName(rows))

@@ -53,6 +53,12 @@ def merge_log_update(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return job.store.current("merge_log")
 
 
+def merge_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole merge ledger by snapshot date, with how long each merge run took."""
+    job = Job(spark, tables_dir, "merge_ledger")
+    return ledger.merge_ledger(job.table("merge_log"), job.table("merge_runs"))
+
+
 def merge_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot files waiting for the flat merge, newest name first."""
     return ledger.merge_queue(Job(spark, tables_dir, "merge_queue").table("merge_log"))

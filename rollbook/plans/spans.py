@@ -47,6 +47,10 @@ class SpanMaster:
         files = self.store.current("span_files")
         return [] if files is None else [r[0] for r in files.select("snapshot_file").collect()]
 
+    def counted_files(self) -> list[str]:
+        stats = self.store.current("voter_stats")
+        return [] if stats is None else [r[0] for r in stats.select("extract_file").distinct().collect()]
+
     def spans(self, kind: str) -> DataFrame | None:
         return self.store.current(kind)
 
@@ -86,17 +90,17 @@ class SpanMaster:
 def build_span_master(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fold every stored snapshot into the span tables; return the person spans.
 
-    Files not yet in the store's spans are folded; each folded file without a
-    MERGE action gets one, and voter counts per file and status are appended.
+    Files not yet in the store's spans are folded, files without voter counts
+    are counted, and files without a MERGE action get one. Each step looks at
+    its own table, so a run after a stop adds exactly what is missing.
     """
     job = Job(spark, tables_dir, "build_span_master", out_dir)
     master = SpanMaster(job.store, job.table("action_log"))
     all_files = [f for f, _ in job.catalog.files]
-    todo = sorted(set(all_files) - set(master.folded_files()))
     now = _now()
-    master.fold(job.roll, todo, job.catalog)
-    master.record_stats(job.roll, todo, now)
-    master.log_merges(todo, now)
+    master.fold(job.roll, set(all_files) - set(master.folded_files()), job.catalog)
+    master.record_stats(job.roll, sorted(set(all_files) - set(master.counted_files())), now)
+    master.log_merges(all_files, now)
     return master.spans("person_spans")
 
 

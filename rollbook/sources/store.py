@@ -95,6 +95,12 @@ class TableStore:
         self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         df.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
 
+    def empty_partitions(self, name: str, column: str, values, like: DataFrame) -> None:
+        """Replace the stored partitions of ``values`` by empty ones with the columns of ``like``."""
+        stored = set(list_children(self.spark, self.path(name)))
+        for part in sorted({f"{column}={value}" for value in values} & stored):
+            like.drop(column).limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/{part}")
+
     def read_partitioned(self, name: str) -> DataFrame | None:
         """The partitioned table, or ``None`` while no partition has been written."""
         if not any("=" in child for child in list_children(self.spark, self.path(name))):

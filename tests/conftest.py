@@ -20,6 +20,7 @@ TABLES = [
     "delivery_files",
     "code_lookups",
     "merge_log",
+    "merge_runs",
     "action_log",
     "listing_pages",
 ]
