@@ -247,7 +247,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: ``n_shingles`` and ``component_id``.
 
     ``component_id`` is the smallest doc_id that links lead to, the document's
-    own included. ``set_name`` is equal for documents with equal shingle sets.
+    own included. ``set_name`` is equal for documents with equal shingle sets, and
+    ``component`` for linked documents, whatever their ids; both are null without words.
     """
     spark = docs.sparkSession
     store = TableStore(spark, new_run_dir(spark, "jaccard-join"))
@@ -257,12 +258,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = named.where("name IS NOT NULL").groupBy("name").agg(F.min("doc_id").alias("least"))
     classes = classes.join(components, "name", "left").withColumn("component", F.coalesce("component", "name"))
     least = classes.groupBy("component").agg(F.min("least").alias("component_id"))
-    store.write("classes", classes.join(least, "component").select("name", "component_id"))
+    store.write("classes", classes.join(least, "component").select("name", "component", "component_id"))
     return named.join(store.read("classes"), "name", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.col("name").alias("set_name"),
+        "component",
     )
 
 
@@ -272,7 +274,7 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     Documents without words link with nothing and all stay.
     """
     found = near_duplicates(docs).where("set_name IS NOT NULL")
-    chosen = found.groupBy("component_id").agg(F.min(F.struct("doc_id", "set_name")).alias("first")).select("first.*")
+    chosen = found.groupBy("component").agg(F.min(F.struct("doc_id", "set_name")).alias("first")).select("first.*")
     chosen = chosen.select(F.col("doc_id").alias("_chosen_id"), F.col("set_name").alias("_chosen_set"))
     rows = _with_sets(docs)
     name = F.col(f"{_SET}.name")
@@ -284,4 +286,4 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents."""
-    return near_duplicates(read_table(spark, tables_dir, "documents")).drop("set_name")
+    return near_duplicates(read_table(spark, tables_dir, "documents")).drop("set_name", "component")

@@ -72,6 +72,12 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == want
 
 
+def test_unlinked_documents_without_own_ids_stay(spark):
+    texts = [prose(i, 30, 5000) for i in range(6)]
+    docs = documents(spark, [*texts, texts[0], texts[3]], ids=[None, None, None, 7, 7, 7, None, 7])
+    assert sorted(r.text for r in keep_one_per_group(docs).collect()) == sorted(texts)
+
+
 def test_without_links_or_rows(spark):
     docs = documents(spark, [prose(i, 30, 5000) for i in range(3)] + [None])
     assert [r.component_id for r in near_duplicates(docs).orderBy("doc_id").collect()] == [0, 1, 2, 3]
