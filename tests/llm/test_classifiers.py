@@ -56,6 +56,16 @@ def test_toxicity_of_held_out_documents(spark):
     assert 460 <= kept.count() <= 500
 
 
+@pytest.mark.parametrize("block_terms", [10**6, 40])
+def test_toxic_words_count_wherever_they_stand(spark, block_terms):
+    # Insults invented for the test, at the end of long texts.
+    texts = [prose(i, 3000) + (" grumbleface snotwit" * 5 if i % 3 == 0 else "") for i in range(240)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(180)], "doc_id long, toxic int")
+    docs = documents(spark, texts)
+    rows = score_toxicity(docs, fit_toxicity(docs, labels, block_terms)).where("doc_id >= 180").collect()
+    assert sum((r.score >= 0.5) == (r.doc_id % 3 == 0) for r in rows) > 0.95 * len(rows)
+
+
 def test_toxicity_folds(spark, sf001):
     rows = document_toxicity(spark, sf001).collect()
     assert len(rows) == 1000
