@@ -2,17 +2,17 @@
 
 Protected entities are the e-mail addresses, IP addresses, card numbers and
 phone numbers found in the texts. A word that keeps appearing beside one entity,
-in different places, and hardly anywhere else gives the entity away even where
+in different texts, and hardly anywhere else gives the entity away even where
 the entity itself is masked. The corpus shows how strongly:
 
-* p(entity | word) is the share of the word's different contexts that lie within
-  ``NEAR_WORDS`` words of the entity;
+* p(entity | word) is the share of the different texts with the word that have it
+  within ``NEAR_WORDS`` words of the entity;
 * the disclosure in bits is log2(p(entity | word) / p(entity)), with p(entity)
   the share of texts that hold it.
 
 Words past both thresholds are disclosing terms. The strongest are removed, the
-others are replaced by a general mark. Copies of a passage have equal contexts
-and count once, so a repeated text does not turn its own words into terms.
+others are replaced by a general mark. Copies of a text count once, so a repeated
+text does not turn its own words into terms; a signature under many texts does.
 
 A null text has no spans and stays null. Repeated rows get equal results.
 """
@@ -31,14 +31,14 @@ from pyspark.sql import types as T
 
 from rollbook.llm.bitfilter import bit_filter, may_hold
 from rollbook.llm.sampling import batch_of
-from rollbook.llm.textbytes import ALPHANUMERIC, LOWER, find_words, mix, output_schema, span_hashes, text_slices
+from rollbook.llm.textbytes import ALPHANUMERIC, LOWER, find_words, output_schema, span_hashes, text_slices
 from rollbook.session import new_run_dir
 from rollbook.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 TERM, REMOVED = "term", "removed_term"
 NEAR_WORDS = 4
-MIN_CONTEXTS = 3
+MIN_TEXTS = 3
 MIN_SHARE = 0.5
 REMOVE_SHARE = 0.9
 MIN_BITS = 3.0
@@ -95,16 +95,14 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def _coded_words(data: np.ndarray, offsets: np.ndarray):
-    """Starts, ends, rows, codes and context codes of the words of a slice; a context is both neighbours."""
+    """Starts, ends, rows and codes of the words of a slice."""
     data = LOWER[data]
     starts, ends, rows = find_words(data, offsets, ALPHANUMERIC)
-    codes = span_hashes(data, starts, ends)
-    around = np.concatenate([[np.uint64(0)], codes, [np.uint64(0)]])
-    return starts, ends, rows, codes, mix(around[:-2] * np.uint64(3) + around[2:])
+    return starts, ends, rows, span_hashes(data, starts, ends)
 
 
 def _beside_entities(docs: DataFrame) -> DataFrame:
-    """Entities with the words around them: entity, text, word and context, as codes."""
+    """Entities with the words around them: entity, text and word, as codes."""
 
     def read(batches):
         for batch in batches:
@@ -115,7 +113,7 @@ def _beside_entities(docs: DataFrame) -> DataFrame:
                 if not spans:
                     continue
                 data = text.encode()
-                starts, ends, _, codes, contexts = _coded_words(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+                starts, ends, _, codes = _coded_words(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
                 own = int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
                 for kind, start, end in spans:
                     name = f"{kind}:{text[start:end]}".encode()
@@ -123,37 +121,41 @@ def _beside_entities(docs: DataFrame) -> DataFrame:
                     first = int(np.searchsorted(ends, len(text[:start].encode()), side="right"))
                     last = int(np.searchsorted(starts, len(text[:end].encode())))
                     near = [*range(max(first - NEAR_WORDS, 0), first), *range(last, min(last + NEAR_WORDS, len(codes)))]
-                    rows += [(entity, own, int(codes[i].view(np.int64)), int(contexts[i].view(np.int64))) for i in near]
+                    rows += [(entity, own, int(codes[i].view(np.int64))) for i in near]
             if rows:
-                entity, own, word, context = zip(*rows)
-                yield batch_of(entity=entity, text=own, word=word, context=context)
+                entity, own, word = zip(*rows)
+                yield batch_of(entity=entity, text=own, word=word)
 
-    return docs.select("text").mapInArrow(read, "entity long, text long, word long, context long")
+    return docs.select("text").mapInArrow(read, "entity long, text long, word long")
 
 
 def disclosing_terms(docs: DataFrame) -> DataFrame:
-    """Words that give an entity away: word code, share of its contexts, and bits disclosed."""
+    """Words that give an entity away: word code, share of its texts, and bits disclosed."""
     spark = docs.sparkSession
     run = new_run_dir(spark, "disclosing-terms")
     _beside_entities(docs).distinct().write.parquet(f"{run}/beside")
     beside = spark.read.parquet(f"{run}/beside")
-    together = beside.select("entity", "word", "context").distinct().groupBy("entity", "word").agg(F.count("*").alias("together"))
-    together.where(F.col("together") >= MIN_CONTEXTS).write.parquet(f"{run}/together")
+    together = beside.groupBy("entity", "word").agg(F.count("*").alias("together"))
+    # A word beside too many other entities can't reach the share, wherever else it stands.
+    near = beside.select("word", "text").distinct().groupBy("word").agg(F.count("*").alias("near"))
+    together = together.where(F.col("together") >= MIN_TEXTS).join(near, "word")
+    together.where(F.col("together") >= MIN_SHARE * F.col("near")).drop("near").write.parquet(f"{run}/together")
     together = spark.read.parquet(f"{run}/together")
     shared = spark.sparkContext.broadcast(bit_filter(together.select("word").distinct()))
 
     def read(batches):
         for batch in batches:
             for _, data, offsets in text_slices(batch.column("text")):
-                _, _, _, codes, contexts = _coded_words(data, offsets)
+                _, _, rows, codes = _coded_words(data, offsets)
+                texts = np.repeat(span_hashes(data, offsets[:-1], offsets[1:]), np.diff(rows))
                 chosen = may_hold(shared.value, codes.view(np.int64))
-                pairs = np.unique(np.stack([codes[chosen], contexts[chosen]]), axis=1).view(np.int64)
-                yield batch_of(word=pairs[0], context=pairs[1])
+                pairs = np.unique(np.stack([codes[chosen], texts[chosen]]), axis=1).view(np.int64)
+                yield batch_of(word=pairs[0], text=pairs[1])
 
-    everywhere = docs.select("text").mapInArrow(read, "word long, context long").join(together.select("word").distinct(), "word", "left_semi")
-    uses = everywhere.distinct().groupBy("word").agg(F.count("*").alias("contexts"))
+    everywhere = docs.select("text").mapInArrow(read, "word long, text long").join(together.select("word").distinct(), "word", "left_semi")
+    uses = everywhere.distinct().groupBy("word").agg(F.count("*").alias("uses"))
     texts = beside.select("entity", "text").distinct().groupBy("entity").agg(F.count("*").alias("texts"))
-    share = F.col("together") / F.greatest("contexts", "together")
+    share = F.col("together") / F.greatest("uses", "together")
     strength = together.join(uses, "word").join(texts, "entity").select(
         "word", share.alias("share"), F.log2(share * float(max(docs.count(), 1)) / F.col("texts")).alias("bits")
     )
@@ -205,7 +207,7 @@ def _with_spans(docs: DataFrame, terms: DataFrame, block_terms: int) -> DataFram
             for batch in batches:
                 found = batch.column(_SPANS).to_pylist()
                 for first, data, offsets in text_slices(batch.column("text")):
-                    starts, ends, rows, codes, _ = _coded_words(data, offsets)
+                    starts, ends, rows, codes = _coded_words(data, offsets)
                     at = np.minimum(np.searchsorted(words, codes.view(np.int64)), len(words) - 1)
                     for i in np.flatnonzero(words[at] == codes.view(np.int64)).tolist():
                         row = int(np.searchsorted(rows, i, side="right")) - 1

@@ -58,6 +58,16 @@ def test_words_that_disclose_an_entity_are_masked(spark):
     assert sanitize(docs, terms).schema == docs.schema
 
 
+def test_a_fixed_signature_discloses_its_name(spark):
+    # The name and address are made up for the test.
+    texts = [f"{prose(i, 40)} Zebulon Quill zeb@mail.example" for i in range(12)]
+    texts += [prose(1000 + i, 60) for i in range(300)] + ["Ask Quill about it"]
+    docs = documents(spark, texts)
+    masked = {r.doc_id: r.text for r in sanitize(docs, disclosing_terms(docs)).collect()}
+    assert not any("Zebulon" in masked[i] or "Quill" in masked[i] for i in [*range(12), 312])
+    assert [masked[i] for i in range(12, 312)] == texts[12:312]
+
+
 def test_counts_and_digests(spark):
     docs = documents(spark, TEXTS)
     rows = {r.doc_id: r for r in find_personal_data(docs, disclosing_terms(docs)).collect()}
