@@ -1,7 +1,8 @@
-"""A bit table of fixed size that lets through all rows of a set and few others.
+"""A bit table of bounded size that lets through all rows of a set and few others.
 
-It only spares later joins some rows; they decide exactly. At 2 MB it can be
-sent to every task whatever the size of the set.
+It only spares later joins some rows; they decide exactly. By default it has
+4 MB; :func:`bits_for` sizes it by the set, up to 32 MB, so it can be sent to every
+task. A set too large for that lets more rows through and changes no result.
 """
 
 from __future__ import annotations
@@ -11,19 +12,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BITS = 1 << 24
+MOST_BITS = 1 << 27
 
 
-def bit_filter(codes: DataFrame) -> np.ndarray:
-    """Table for the 64-bit values in the only column of ``codes``."""
-    bits = codes.select(F.pmod(F.col(codes.columns[0]), F.lit(BITS)).alias("bit"))
+def bits_for(count: int) -> int:
+    """Bits of a table that lets through about one in sixteen of the other rows."""
+    return min(max(1 << (16 * count).bit_length(), 1 << 16), MOST_BITS)
+
+
+def bit_filter(codes: DataFrame, size: int = BITS) -> np.ndarray:
+    """Table of ``size`` bits for the 64-bit values in the only column of ``codes``."""
+    bits = codes.select(F.pmod(F.col(codes.columns[0]), F.lit(size)).alias("bit"))
     one = F.expr("shiftleft(1L, CAST(bit & 31 AS int))")
     words = bits.groupBy(F.expr("bit >> 5").alias("word")).agg(F.bit_or(one).alias("bits")).toPandas()
-    table = np.zeros(BITS >> 5, dtype=np.int64)
+    table = np.zeros(size >> 5, dtype=np.int64)
     table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
     return table
 
 
 def may_hold(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """True for every code of the set, and for some others."""
-    bits = codes.astype(np.int64) % BITS
+    bits = codes.astype(np.int64) % (len(table) << 5)
     return (table[bits >> 5] >> (bits & 31) & 1).astype(bool)
