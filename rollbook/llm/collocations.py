@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rollbook.llm.bitfilter import bit_filter, bits_for, may_hold
-from rollbook.llm.sampling import batch_of
+from rollbook.llm.sampling import batch_of, pieces
 from rollbook.llm.textbytes import LOWER, find_words, mix, span_hashes, text_slices
 from rollbook.session import new_run_dir
 from rollbook.sources.store import TableStore
@@ -130,7 +130,7 @@ def _word_counts(docs: DataFrame) -> DataFrame:
             totals = np.bincount(words.lang, minlength=len(langs))
             names = pa.array(langs).take(pa.array(np.concatenate([words.lang[first], np.arange(len(langs))])))
             both = np.concatenate([keys, np.zeros(len(langs), dtype=np.uint64)]).view(np.int64)
-            yield batch_of(lang=names, key=both, n=np.concatenate([counts, totals]).astype(np.int64))
+            yield from pieces(batch_of(lang=names, key=both, n=np.concatenate([counts, totals]).astype(np.int64)))
 
     return docs.mapInArrow(count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
 
@@ -159,7 +159,7 @@ def _local_phrases(docs: DataFrame, frequent: np.ndarray, totals: dict[str, int]
                 found = np.zeros(len(keys), dtype=bool)
                 found[at] = (excess > 0)[back]
                 kept = excess > 0
-                yield batch_of(lang=pa.array(langs).take(pa.array(lang[kept])), key=phrases[kept].view(np.int64), excess=excess[kept])
+                yield from pieces(batch_of(lang=pa.array(langs).take(pa.array(lang[kept])), key=phrases[kept].view(np.int64), excess=excess[kept]))
 
     return docs.mapInArrow(mine, "lang string, key long, excess long").groupBy("lang", "key").agg(F.sum("excess").alias("excess"))
 
@@ -181,7 +181,7 @@ def _exact_counts(docs: DataFrame, frequent: np.ndarray, candidates: np.ndarray,
                 _, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
                 at = at[first]
                 phrases = pa.array([words.phrase(i, length) for i in at.tolist()], pa.binary()).cast(pa.string())
-                yield batch_of(lang=pa.array(langs).take(pa.array(words.lang[at])), phrase=phrases, f=counts)
+                yield from pieces(batch_of(lang=pa.array(langs).take(pa.array(words.lang[at])), phrase=phrases, f=counts))
 
     counted = docs.mapInArrow(count, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
     return counted.where(F.col("f") >= min_count)

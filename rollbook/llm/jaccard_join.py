@@ -6,18 +6,19 @@ sets only; documents with equal sets are copies of one class.
 
 1. Regions. A global order puts shingles that many texts share last. Linked sets
    share a shingle among the first fifth of each, so every set is placed in the
-   regions of those shingles and in no others.
-2. Pivots. Each region has a pivot, the set in which the region's shingle comes
-   first. A set belongs to the pivot that it meets in most regions, and its exact
-   distance to that pivot is measured. Most links are found here.
+   regions of those shingles and in no others. Most such shingles occur in one
+   text only; they are found first, by short codes, and never placed.
+2. Pivots. Each region has one pivot. A set belongs to the pivot that it meets in
+   most regions; near copies meet the same one, so most links are found here.
 3. Recursion. Regions that still hold sets of different components are joined
    again with more pivots each time. A pivot meets only those members that pass
    the size window, the position window and the triangle-inequality window, then
    leaves the region. The join ends when no region holds two components.
 
-Regions of common shingles are split by a salt while pivots are first chosen,
-and components are known after each step, so large groups of near copies are
-never compared pair by pair. Sets and shingles are known by 64-bit hashes.
+Pairs are compared by sketches first: bit tables that bound the size of the
+intersection from above. Only pairs that may link are compared shingle by shingle.
+Components are known after each step, so large groups of near copies are never
+compared pair by pair. Sets and shingles are known by 64-bit hashes.
 
 A text of fewer than five words is one shingle. A null text, or one without
 words, has no shingles and links with nothing. Repeated rows are copies.
@@ -31,20 +32,20 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rollbook.llm.bitfilter import bit_filter, may_hold
-from rollbook.llm.sampling import batch_of
-from rollbook.llm.textbytes import LOWER, NOT_BLANK, find_words, mix, output_schema, span_hashes, text_slices
+from rollbook.llm.bitfilter import bit_filter, bits_for, may_hold
+from rollbook.llm.sampling import batch_of, free_name, pieces
+from rollbook.llm.textbytes import LOWER, NOT_BLANK, find_words, mix, span_hashes, text_slices
 from rollbook.operators.households import connected_components
+from rollbook.operators.skew import spread_join
 from rollbook.session import new_run_dir
 from rollbook.sources.store import TableStore
 from rollbook.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-#: Length of the broadcast list that orders common shingles last.
-COMMON_SHINGLES = 1 << 17
-COMMON_SALTS = 64
-
-_SET = "shingle_set_of_text"
+#: Cells of the table that orders shingles by how common they are. Shingles that share a cell share a place.
+CELLS = 1 << 24
+#: A shingle is common from this count on; smaller regions need no order.
+COMMON = 16
 
 
 def _shingle_sets(texts):
@@ -82,109 +83,183 @@ def _different_sets(texts):
             yield name, shingles
 
 
-def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most common shingles, sorted, with their counts. They only set the order."""
+def _commonness(counts: DataFrame) -> np.ndarray:
+    """How common the shingles of each cell are, on a logarithmic scale; 0 for rare ones."""
+    cells = counts.groupBy(F.pmod("shingle", F.lit(CELLS)).alias("cell")).agg(F.sum("n").alias("n"))
+    found = cells.where(F.col("n") >= COMMON).select("cell", F.least(F.floor(F.log2("n") * 6), F.lit(255)).alias("level")).toPandas()
+    levels = np.zeros(CELLS, dtype=np.uint8)
+    levels[found["cell"].to_numpy(np.int64)] = found["level"].to_numpy(np.int64)
+    return levels
 
-    def count(batches):
-        for batch in batches:
-            sets = [shingles for _, shingles in _different_sets(batch.column("text"))]
-            if sets:
-                shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-                often = counts > 2
-                yield batch_of(shingle=shingles[often].view(np.int64), n=counts[often])
 
-    counts = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    counts = counts.withColumn("level", F.floor(F.log2("n") * 8))
-    table = new_run_dir(docs.sparkSession, "common-shingles")
-    counts.write.parquet(table)
-    counts = docs.sparkSession.read.parquet(table)
-    levels = counts.groupBy("level").count().orderBy(F.desc("level")).toPandas()
-    fitting = levels["level"][levels["count"].cumsum() <= COMMON_SHINGLES]
-    found = counts.where(F.col("level") >= float(fitting.min() if len(fitting) else 1e9)).select("shingle", "n").toPandas()
-    shingles, order = found["shingle"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
-    at = np.argsort(shingles)
-    return shingles[at], order[at]
+def _leading(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """The shingles of a set that decide its regions, rarest first.
+
+    A linked set lacks at most a fifth of all shingles, so it has one of these.
+    """
+    order = np.argsort(levels[(shingles.view(np.int64) % CELLS)], kind="stable")
+    return shingles[order[: len(shingles) - (4 * len(shingles) + 4) // 5 + 1]]
 
 
-def _regions(docs: DataFrame) -> DataFrame:
-    """Sets by region: shingle, salt, set, its size, and the shingle's position in its order."""
-    shared = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs))
+def _sketch(shingles: np.ndarray) -> bytes:
+    """A bit table with about four bits for each shingle."""
+    size = max(1 << int(4 * len(shingles) - 1).bit_length(), 64)
+    bits = np.zeros(size, dtype=bool)
+    bits[(shingles >> np.uint64(20)) % np.uint64(size)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
 
-    def place(batches):
-        common, counts = shared.value
+
+def most_common_shingles(a: bytes, size_a: int, b: bytes, size_b: int) -> int:
+    """The greatest possible size of the intersection of two sets, from their sketches."""
+    one, two = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
+    width = min(len(one), len(two))
+    one, two = (np.bitwise_or.reduce(x.reshape(-1, width), axis=0) for x in (one, two))
+    shared, bits_a, bits_b = (int(np.bitwise_count(x).sum()) for x in (one & two, one, two))
+    # Shingles that share a bit with another of their set may be common too.
+    return min(shared + min(size_a - bits_a, size_b - bits_b), size_a, size_b)
+
+
+def _read_sets(docs: DataFrame) -> DataFrame:
+    """doc_id, name and size of each document's set, and rows with the counts of repeated shingles."""
+
+    def read(batches):
         for batch in batches:
-            parts = []
-            for name, shingles in _different_sets(batch.column("text")):
-                often = np.zeros(len(shingles), dtype=np.int64)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-                    often = np.where(common[at] == shingles, counts[at], 0)
-                # A linked set lacks at most a fifth of these shingles, so it has one of the first.
-                first = np.argsort(often, kind="stable")[: len(shingles) - (4 * len(shingles) + 4) // 5 + 1]
-                salt = np.where(often[first] > 0, 1 + name % COMMON_SALTS, 0)
-                parts.append((shingles[first].view(np.int64), salt, np.full(len(first), name), np.full(len(first), len(shingles)), np.arange(len(first))))
-            if parts:
-                columns = [np.concatenate(c) for c in zip(*parts)]
+            names, sizes, seen = [None] * batch.num_rows, [0] * batch.num_rows, {}
+            for row, shingles in _shingle_sets(batch.column("text")):
+                if len(shingles):
+                    names[row], sizes[row] = _set_name(shingles), len(shingles)
+                    seen[names[row]] = shingles
+            nothing = pa.nulls(batch.num_rows, pa.int64())
+            yield batch_of(
+                doc_id=batch.column("doc_id"), name=pa.array(names, pa.int64()), size=pa.array(sizes, pa.int64()), shingle=nothing, n=nothing
+            )
+            if seen:
+                shingles, counts = np.unique(np.concatenate(list(seen.values())), return_counts=True)
+                often = counts > 2
+                nothing = pa.nulls(int(often.sum()), pa.int64())
                 yield batch_of(
-                    shingle=columns[0], salt=columns[1].astype(np.int32), name=columns[2], size=columns[3].astype(np.int32), at=columns[4].astype(np.int32)
+                    doc_id=nothing.cast(batch.schema.field("doc_id").type),
+                    name=nothing,
+                    size=nothing,
+                    shingle=shingles[often].view(np.int64),
+                    n=counts[often].astype(np.int64),
                 )
 
-    return docs.select("text").mapInArrow(place, "shingle long, salt int, name long, size int, at int")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, name long, size long, shingle long, n long"
+    return docs.select("doc_id", "text").mapInArrow(read, schema)
 
 
-def _sets_of(docs: DataFrame, names: DataFrame) -> DataFrame:
-    """Shingles of the sets in ``names``, and of a few others that a bit filter lets through."""
-    shared = docs.sparkSession.sparkContext.broadcast(bit_filter(names))
+def _shared_codes(docs: DataFrame, levels) -> np.ndarray:
+    """Bit table of the leading shingles that two texts or more have, and a few others."""
 
-    def read(batches):
+    def count(batches):
         for batch in batches:
-            found = []
-            for name, shingles in _different_sets(batch.column("text")):
-                if may_hold(shared.value, np.array([name]))[0]:
-                    found.append((name, shingles.view(np.int64)))
+            found = [_leading(shingles, levels.value) for _, shingles in _different_sets(batch.column("text"))]
             if found:
-                offsets = np.cumsum([0, *(len(s) for _, s in found)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([s for _, s in found])))
-                yield batch_of(name=[n for n, _ in found], shingles=lists)
-
-    return docs.select("text").mapInArrow(read, "name long, shingles array<long>").dropDuplicates(["name"])
+                codes, counts = np.unique(np.concatenate(found).astype(np.uint32), return_counts=True)
+                yield from pieces(batch_of(code=codes.view(np.int32), twice=counts > 1))
 
-
-def _distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Exact intersection and union sizes of pairs (name, pivot)."""
-    own, other = sets, sets.select(F.col("name").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    both = F.size(F.array_intersect("shingles", "pivot_shingles"))
-    return (
-        pairs.join(own, "name")
-        .join(other, "pivot")
-        .select("name", "pivot", both.alias("both"), (F.size("shingles") + F.size("pivot_shingles") - both).alias("either"))
-    )
+    counts = docs.select("text").mapInArrow(count, "code int, twice boolean").groupBy("code")
+    shared = counts.agg(F.count("*").alias("n"), F.max("twice").alias("twice")).where("n > 1 OR twice")
+    path = new_run_dir(docs.sparkSession, "shared-shingles")
+    shared.select(F.col("code").cast("long")).write.parquet(path)
+    shared = docs.sparkSession.read.parquet(path)
+    return bit_filter(shared, bits_for(shared.count()))
 
 
-_LINKED = "100L * both >= 80L * either"
+def _placed(docs: DataFrame, levels, shared) -> DataFrame:
+    """One row for each region of a set: shingle, name, size and place ``at`` of the shingle.
 
+    A further row of each such set, without a shingle, has its sketch and its whole list.
+    """
 
-def _components(docs: DataFrame, store: TableStore) -> DataFrame:
+    def place(batches):
+        for batch in batches:
+            members, sets = [], []
+            for name, shingles in _different_sets(batch.column("text")):
+                first = _leading(shingles, levels.value)
+                at = np.flatnonzero(may_hold(shared.value, first.astype(np.uint32).view(np.int32)))
+                if len(at):
+                    members.append((first[at].view(np.int64), np.full(len(at), name), np.full(len(at), len(shingles)), at))
+                    sets.append((name, len(shingles), _sketch(shingles), shingles.tobytes()))
+            if sets:
+                shingle, name, size, at = (np.concatenate(c) for c in zip(*members))
+                no_bytes = pa.nulls(len(shingle), pa.binary())
+                yield from pieces(batch_of(shingle=shingle, name=name, size=size, at=at, sketch=no_bytes, shingles=no_bytes))
+                names, sizes, sketches, lists = zip(*sets)
+                nothing = pa.nulls(len(sets), pa.int64())
+                sketches, lists = pa.array(sketches, pa.binary()), pa.array(lists, pa.binary())
+                yield from pieces(batch_of(shingle=nothing, name=names, size=sizes, at=nothing, sketch=sketches, shingles=lists))
+
+    return docs.select("text").mapInArrow(place, "shingle long, name long, size long, at long, sketch binary, shingles binary")
+
+
+class _Sets:
+    """Sketches and shingle lists of the placed sets, read for the pairs that need them."""
+
+    def __init__(self, store: TableStore, rows: DataFrame):
+        self.store, self.lists = store, rows.select("name", "shingles")
+        store.write("sketches", rows.groupBy("name").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch")))
+        self.sketches = store.read("sketches")
+
+    def _with_both(self, pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
+        other = table.select(F.col("name").alias("pivot"), *[F.col(c).alias(f"pivot_{c}") for c in columns])
+        return pairs.join(table, "name").join(other, "pivot")
+
+    def distances(self, pairs: DataFrame, turn: int) -> DataFrame:
+        """name, pivot and the least and greatest possible distance; both are exact where the sets may link."""
+
+        def bound(batches):
+            for batch in batches:
+                columns = (batch.column(c).to_pylist() for c in ("sketch", "size", "pivot_sketch", "pivot_size"))
+                most = np.array([most_common_shingles(*row) for row in zip(*columns)], dtype=np.int64)
+                total = batch.column("size").to_numpy() + batch.column("pivot_size").to_numpy()
+                yield batch_of(name=batch.column("name"), pivot=batch.column("pivot"), most=most, total=total)
+
+        bounded = self._with_both(pairs, self.sketches, ["size", "sketch"]).mapInArrow(bound, "name long, pivot long, most long, total long")
+        self.store.write(f"bounds-{turn}", bounded)
+        bounded = self.store.read(f"bounds-{turn}")
+        near, far = bounded.where("9 * most >= 4 * total"), bounded.where("9 * most < 4 * total")
+        needed = near.select("name").unionAll(near.select("pivot")).distinct()
+        shared = needed.sparkSession.sparkContext.broadcast(bit_filter(needed, bits_for(needed.count())))
+
+        def pick(batches):
+            for batch in batches:
+                yield batch.filter(pa.array(may_hold(shared.value, batch.column("name").to_numpy())))
+
+        def compare(batches):
+            for batch in batches:
+                lists = zip(batch.column("shingles").to_pylist(), batch.column("pivot_shingles").to_pylist())
+                sets = ((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in lists)
+                both = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in sets]
+                yield batch_of(name=batch.column("name"), pivot=batch.column("pivot"), both=np.array(both, np.int64), total=batch.column("total"))
+
+        lists = self.lists.mapInArrow(pick, self.lists.schema).dropDuplicates(["name"])
+        exact = self._with_both(near.drop("most"), lists, ["shingles"]).mapInArrow(compare, "name long, pivot long, both long, total long")
+        distance = 1 - F.col("both") / (F.col("total") - F.col("both"))
+        exact = exact.select("name", "pivot", distance.alias("low"), distance.alias("high"), F.expr("9 * both >= 4 * total").alias("linked"))
+        least = 1 - F.col("most") / (F.col("total") - F.col("most"))
+        return exact.unionAll(far.select("name", "pivot", least, F.lit(1.0), F.lit(False)))
+
+
+def _components(docs: DataFrame, levels, store: TableStore) -> DataFrame:
     """(name, component) of every set that links with a different one."""
 
     def saved(name: str, df: DataFrame) -> DataFrame:
         store.write(name, df)
         return store.read(name)
 
-    region = Window.partitionBy("shingle", "salt")
-    placed = (
-        _regions(docs)
-        .withColumn("pivot", F.min(F.struct("at", "name")).over(region)["name"])
-        .withColumn("alone", F.min("name").over(region) == F.max("name").over(region))
-        .where("salt > 0 OR NOT alone")
-    )
-    members = saved("members", placed.select("shingle", "name", "size", "at", "pivot").distinct())
-    sets = saved("sets", _sets_of(docs, members.select("name").distinct()))
+    shared = docs.sparkSession.sparkContext.broadcast(_shared_codes(docs, levels))
+    placed = saved("placed", _placed(docs, levels, shared))
+    sets = _Sets(store, placed.where("shingle IS NULL"))
+    placed = placed.where("shingle IS NOT NULL").select("shingle", "name", "size", "at")
+    regions = placed.groupBy("shingle").agg(F.min("name").alias("pivot"), F.max("name").alias("last")).where("pivot != last").drop("last")
+    members = saved("members", spread_join(placed, regions, ["shingle"]).distinct())
 
     meetings = members.where("name != pivot").groupBy("name", "pivot").count()
     homes = meetings.groupBy("name").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
-    homes = saved("homes", _distances(homes, sets).withColumn("distance", 1 - F.col("both") / F.col("either")))
-    saved("links-0", homes.where(_LINKED).select(F.col("name").alias("a"), F.col("pivot").alias("b")))
+    homes = saved("homes", sets.distances(homes, 0))
+    saved("links-0", homes.where("linked").select(F.col("name").alias("a"), F.col("pivot").alias("b")))
 
     members, turn, components = members.drop("pivot"), 0, None
     while True:
@@ -193,54 +268,53 @@ def _components(docs: DataFrame, store: TableStore) -> DataFrame:
             # Earlier components take part as stars around their least set.
             links = links if components is None else links.unionAll(components.toDF("a", "b"))
             components = saved(f"components-{turn}", connected_components(links, store, f"edges-{turn}"))
-        known = homes.select("name", F.col("pivot").alias("home"), "distance").join(
+        known = homes.select("name", F.col("pivot").alias("home"), "low", "high").join(
             components.withColumnRenamed("node", "name"), "name", "full"
         )
         placed = members.select("shingle", "name", "size", "at").join(known, "name", "left").withColumns(
             {
                 "component": F.coalesce("component", "name"),
                 "home": F.coalesce("home", "name"),
-                "distance": F.coalesce("distance", F.lit(0.0)),
+                "low": F.coalesce("low", F.lit(0.0)),
+                "high": F.coalesce("high", F.lit(0.0)),
             }
         )
-        mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        members = saved(f"open-{turn}", placed.join(mixed.where("low != high").select("shingle"), "shingle"))
+        mixed = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
+        members = saved(f"open-{turn}", spread_join(placed, mixed.where("least != greatest").select("shingle"), ["shingle"]))
         if members.isEmpty():
             return components
         # Sixteen times as many pivots a region as before.
         part = F.pmod(F.xxhash64("name", F.lit(turn)), F.lit(16 ** (turn + 1)))
-        kept = [F.col(c) for c in ("at", "name", "size", "component", "home", "distance")]
+        kept = [F.col(c) for c in ("at", "name", "size", "component", "home", "low", "high")]
         pivots = saved(f"pivots-{turn}", members.groupBy("shingle", part.alias("part")).agg(F.min(F.struct(*kept)).alias("p")))
         near = (
             "component != p.component"
             " AND 100L * least(size, p.size) >= 80L * greatest(size, p.size)"
             " AND 9L * least(size - at, p.size - p.at) >= 4L * (size + p.size)"
-            " AND (home != p.home OR abs(distance - p.distance) <= 0.2000001)"
+            " AND (home != p.home OR greatest(low - p.high, p.low - high) <= 0.2000001)"
         )
         pairs = members.join(pivots, "shingle").where(near).select("name", F.col("p.name").alias("pivot")).distinct()
         turn += 1
-        found = _distances(pairs, sets).where(_LINKED)
+        found = sets.distances(pairs, turn).where("linked")
         saved(f"links-{turn}", found.select(F.col("name").alias("a"), F.col("pivot").alias("b")))
         # A pivot has met everyone in its region and leaves it.
-        members = members.drop("component", "home", "distance").join(
+        members = members.drop("component", "home", "low", "high").join(
             pivots.select("shingle", F.col("p.name").alias("name")), ["shingle", "name"], "left_anti"
         )
 
 
-def _with_sets(docs: DataFrame) -> DataFrame:
-    """``docs`` with the name and size of each text's shingle set; the name is null for an empty set."""
+def _with_sets(docs: DataFrame, column: str) -> DataFrame:
+    """``docs`` with the name of each text's shingle set in ``column``; it is null for an empty set."""
 
     def name(batches):
         for batch in batches:
-            names, sizes = [None] * batch.num_rows, [0] * batch.num_rows
+            names = [None] * batch.num_rows
             for row, shingles in _shingle_sets(batch.column("text")):
                 if len(shingles):
-                    names[row], sizes[row] = _set_name(shingles), len(shingles)
-            found = pa.StructArray.from_arrays([pa.array(names, pa.int64()), pa.array(sizes, pa.int64())], ["name", "size"])
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*batch.schema.names, _SET])
+                    names[row] = _set_name(shingles)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.int64())], names=[*batch.schema.names, column])
 
-    kind = T.StructType([T.StructField("name", T.LongType()), T.StructField("size", T.LongType())])
-    return docs.mapInArrow(name, T.StructType([*docs.schema.fields, T.StructField(_SET, kind)]))
+    return docs.mapInArrow(name, T.StructType([*docs.schema.fields, T.StructField(column, T.LongType())]))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -252,9 +326,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     store = TableStore(spark, new_run_dir(spark, "jaccard-join"))
-    store.write("documents", _with_sets(docs.select("doc_id", "text")).select("doc_id", f"{_SET}.*"))
-    named = store.read("documents")
-    components = _components(docs, store).withColumnRenamed("node", "name")
+    store.write("sets-read", _read_sets(docs))
+    named = store.read("sets-read").where("n IS NULL").select("doc_id", "name", "size")
+    levels = spark.sparkContext.broadcast(_commonness(store.read("sets-read").where("n IS NOT NULL").select("shingle", "n")))
+    components = _components(docs, levels, store).withColumnRenamed("node", "name")
     classes = named.where("name IS NOT NULL").groupBy("name").agg(F.min("doc_id").alias("least"))
     classes = classes.join(components, "name", "left").withColumn("component", F.coalesce("component", "name"))
     least = classes.groupBy("component").agg(F.min("least").alias("component_id"))
@@ -275,13 +350,12 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     """
     found = near_duplicates(docs).where("set_name IS NOT NULL")
     chosen = found.groupBy("component").agg(F.min(F.struct("doc_id", "set_name")).alias("first")).select("first.*")
-    chosen = chosen.select(F.col("doc_id").alias("_chosen_id"), F.col("set_name").alias("_chosen_set"))
-    rows = _with_sets(docs)
-    name = F.col(f"{_SET}.name")
-    joined = rows.join(chosen, (name == F.col("_chosen_set")) & rows["doc_id"].eqNullSafe(F.col("_chosen_id")), "left")
-    again = F.row_number().over(Window.partitionBy("_chosen_set", "_chosen_id").orderBy("_chosen_set"))
-    first = joined.where("_chosen_set IS NOT NULL").withColumn("_again", again).where("_again = 1")
-    return first.select(*docs.columns).unionAll(rows.where(name.isNull()).select(*docs.columns))
+    own, name, doc_id, again = (free_name(docs, c) for c in ("shingle_set", "chosen_set", "chosen_id", "again"))
+    chosen = chosen.select(F.col("doc_id").alias(doc_id), F.col("set_name").alias(name))
+    rows = _with_sets(docs, own)
+    joined = rows.join(chosen, (F.col(own) == F.col(name)) & F.col("doc_id").eqNullSafe(F.col(doc_id)))
+    first = joined.withColumn(again, F.row_number().over(Window.partitionBy(name, doc_id).orderBy(name))).where(F.col(again) == 1)
+    return first.select(*docs.columns).unionAll(rows.where(F.col(own).isNull()).select(*docs.columns))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -55,3 +55,18 @@ def batch_of(**columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [c if isinstance(c, (pa.Array, pa.ChunkedArray)) else pa.array(c) for c in columns.values()], names=list(columns)
     )
+
+
+def pieces(batch: pa.RecordBatch, most_bytes: int = 4 << 20):
+    """``batch`` in pieces of about ``most_bytes``, so that neither side of the pipe to the JVM holds it twice."""
+    rows = max(batch.num_rows * most_bytes // max(batch.nbytes, 1), 1)
+    for first in range(0, batch.num_rows, rows):
+        yield batch.slice(first, rows)
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until ``docs`` has no such column; case does not count."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollbook.llm.bitfilter import bit_filter, may_hold
-from rollbook.llm.sampling import batch_of, fold_of
+from rollbook.llm.sampling import batch_of, fold_of, free_name, pieces
 from rollbook.llm.textbytes import ALPHANUMERIC, LOWER, find_words, mix, span_hashes, text_slices
 from rollbook.session import new_run_dir
 from rollbook.sources.tables import read_table
@@ -95,10 +95,10 @@ def _term_counts(labelled: DataFrame) -> DataFrame:
                     held = [_add_up(held)]
                     size = len(held[0][0])
                     if 2 * size >= HELD_TERMS:
-                        yield by_word(held[0])
+                        yield from pieces(by_word(held[0]))
                         held, size = [], 0
         if held:
-            yield by_word(_add_up(held))
+            yield from pieces(by_word(_add_up(held)))
 
     counted = labelled.select("toxic", "text").mapInArrow(count, "term long, word long, toxic long, ordinary long")
     return counted.groupBy("term", "word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
@@ -257,8 +257,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """``docs`` without the documents whose score reaches ``threshold``."""
-    toxic = model.scores(docs).where(F.col("score") >= threshold).select(F.col("text_key").alias("_toxic_key"))
-    return docs.join(toxic, _text_key() == F.col("_toxic_key"), "left_anti")
+    name = free_name(docs, "toxic_text_key")
+    toxic = model.scores(docs).where(F.col("score") >= threshold).select(F.col("text_key").alias(name))
+    return docs.join(toxic, _text_key() == F.col(name), "left_anti")
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
