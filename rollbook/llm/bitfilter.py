@@ -1,36 +1,49 @@
 """A bit table of bounded size that lets through all rows of a set and few others.
 
 It only spares later joins some rows; they decide exactly. By default it has
-4 MB; :func:`bits_for` sizes it by the set, up to 32 MB, so it can be sent to every
+2 MB; :func:`bits_for` sizes it by the set, up to 16 MB, so it can be sent to every
 task. A set too large for that lets more rows through and changes no result.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BITS = 1 << 24
 MOST_BITS = 1 << 27
+BLOCK_BITS = 1 << 19
 
 
 def bits_for(count: int) -> int:
     """Bits of a table that lets through about one in sixteen of the other rows."""
-    return min(max(1 << (16 * count).bit_length(), 1 << 16), MOST_BITS)
+    return min(max(1 << (16 * count).bit_length(), BLOCK_BITS), MOST_BITS)
 
 
 def bit_filter(codes: DataFrame, size: int = BITS) -> np.ndarray:
-    """Table of ``size`` bits for the 64-bit values in the only column of ``codes``."""
-    bits = codes.select(F.pmod(F.col(codes.columns[0]), F.lit(size)).alias("bit"))
-    one = F.expr("shiftleft(1L, CAST(bit & 31 AS int))")
-    words = bits.groupBy(F.expr("bit >> 5").alias("word")).agg(F.bit_or(one).alias("bits")).toPandas()
-    table = np.zeros(size >> 5, dtype=np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    """Table of ``size`` bits for the 64-bit values in the only column of ``codes``.
+
+    Tasks pack the bits in blocks; the driver only lines the blocks up.
+    """
+    bits = codes.select(F.pmod(F.col(codes.columns[0]).cast("long"), F.lit(size)).alias("bit")).distinct()
+
+    def pack(rows: pa.Table) -> pa.Table:
+        block = np.zeros(BLOCK_BITS, dtype=bool)
+        block[rows.column("bit").to_numpy() % BLOCK_BITS] = True
+        packed = np.packbits(block, bitorder="little").tobytes()
+        return pa.table({"block": rows.column("block")[:1], "bits": pa.array([packed], pa.binary())})
+
+    blocks = bits.withColumn("block", F.floor(F.col("bit") / BLOCK_BITS)).groupBy("block").applyInArrow(pack, "block long, bits binary").toArrow()
+    table = np.zeros(size >> 3, dtype=np.uint8)
+    for block, packed in zip(blocks.column("block").to_pylist(), blocks.column("bits")):
+        start = block * BLOCK_BITS >> 3
+        table[start : start + (BLOCK_BITS >> 3)] = np.frombuffer(packed.as_buffer(), dtype=np.uint8)
     return table
 
 
 def may_hold(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """True for every code of the set, and for some others."""
-    bits = codes.astype(np.int64) % (len(table) << 5)
-    return (table[bits >> 5] >> (bits & 31) & 1).astype(bool)
+    bits = codes.astype(np.int64) % (len(table) << 3)
+    return (table[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)

@@ -86,9 +86,9 @@ def _different_sets(texts):
 def _commonness(counts: DataFrame) -> np.ndarray:
     """How common the shingles of each cell are, on a logarithmic scale; 0 for rare ones."""
     cells = counts.groupBy(F.pmod("shingle", F.lit(CELLS)).alias("cell")).agg(F.sum("n").alias("n"))
-    found = cells.where(F.col("n") >= COMMON).select("cell", F.least(F.floor(F.log2("n") * 6), F.lit(255)).alias("level")).toPandas()
+    found = cells.where(F.col("n") >= COMMON).select("cell", F.least(F.floor(F.log2("n") * 6), F.lit(255)).alias("level")).toArrow()
     levels = np.zeros(CELLS, dtype=np.uint8)
-    levels[found["cell"].to_numpy(np.int64)] = found["level"].to_numpy(np.int64)
+    levels[found["cell"].to_numpy()] = found["level"].to_numpy()
     return levels
 
 
