@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 BITS = 1 << 24
 MOST_BITS = 1 << 27
 BLOCK_BITS = 1 << 19
+PROBE = 5
 
 
 def bits_for(count: int) -> int:
-    """Bits of a table that lets through about one in sixteen of the other rows."""
+    """Bits of a table that lets through less than one in a hundred of the other rows."""
     return min(max(1 << (16 * count).bit_length(), BLOCK_BITS), MOST_BITS)
 
 
@@ -27,7 +28,10 @@ def bit_filter(codes: DataFrame, size: int = BITS) -> np.ndarray:
 
     Tasks pack the bits in blocks; the driver only lines the blocks up.
     """
-    bits = codes.select(F.pmod(F.col(codes.columns[0]).cast("long"), F.lit(size)).alias("bit")).distinct()
+    code = F.col(codes.columns[0]).cast("long")
+    # Each code sets two bits; others rarely meet both.
+    both = F.array(F.pmod(code, F.lit(size)), F.pmod(F.shiftright(code, PROBE), F.lit(size)))
+    bits = codes.select(F.explode(both).alias("bit")).distinct()
 
     def pack(rows: pa.Table) -> pa.Table:
         block = np.zeros(BLOCK_BITS, dtype=bool)
@@ -45,5 +49,8 @@ def bit_filter(codes: DataFrame, size: int = BITS) -> np.ndarray:
 
 def may_hold(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """True for every code of the set, and for some others."""
-    bits = codes.astype(np.int64) % (len(table) << 3)
-    return (table[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+    found = np.ones(len(codes), dtype=bool)
+    for bits in (codes.astype(np.int64), codes.astype(np.int64) >> PROBE):
+        bits %= len(table) << 3
+        found &= (table[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
+    return found

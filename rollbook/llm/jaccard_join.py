@@ -44,6 +44,8 @@ from rollbook.sources.tables import read_table
 SHINGLE_WORDS = 5
 #: Cells of the table that orders shingles by how common they are. Shingles that share a cell share a place.
 CELLS = 1 << 24
+#: Shingles of placed sets that a task holds before it hands them on.
+HELD_SHINGLES = 1 << 19
 #: A shingle is common from this count on; smaller regions need no order.
 COMMON = 16
 
@@ -173,25 +175,33 @@ def _placed(docs: DataFrame, levels, shared) -> DataFrame:
     A further row of each such set, without a shingle, has its sketch and its whole list.
     """
 
+    def rows(members, sets):
+        shingle, name, size, at = (np.concatenate(c) for c in zip(*members))
+        offsets = pa.array(np.zeros(len(shingle) + 1, dtype=np.int32), mask=np.arange(len(shingle) + 1) < len(shingle))
+        no_lists = pa.ListArray.from_arrays(offsets, pa.array([], pa.int64()))
+        yield batch_of(shingle=shingle, name=name, size=size, at=at, sketch=pa.nulls(len(shingle), pa.binary()), shingles=no_lists)
+        names, sizes, sketches, lists = zip(*sets)
+        nothing = pa.nulls(len(sets), pa.int64())
+        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), pa.array(np.concatenate(lists).view(np.int64)))
+        yield batch_of(shingle=nothing, name=names, size=sizes, at=nothing, sketch=pa.array(sketches, pa.binary()), shingles=lists)
+
     def place(batches):
+        members, sets, held = [], [], 0
         for batch in batches:
-            members, sets = [], []
             for name, shingles in _different_sets(batch.column("text")):
                 first = _leading(shingles, levels.value)
                 at = np.flatnonzero(may_hold(shared.value, first.astype(np.uint32).view(np.int32)))
                 if len(at):
                     members.append((first[at].view(np.int64), np.full(len(at), name), np.full(len(at), len(shingles)), at))
-                    sets.append((name, len(shingles), _sketch(shingles), shingles.tobytes()))
-            if sets:
-                shingle, name, size, at = (np.concatenate(c) for c in zip(*members))
-                no_bytes = pa.nulls(len(shingle), pa.binary())
-                yield from pieces(batch_of(shingle=shingle, name=name, size=size, at=at, sketch=no_bytes, shingles=no_bytes))
-                names, sizes, sketches, lists = zip(*sets)
-                nothing = pa.nulls(len(sets), pa.int64())
-                sketches, lists = pa.array(sketches, pa.binary()), pa.array(lists, pa.binary())
-                yield from pieces(batch_of(shingle=nothing, name=names, size=sizes, at=nothing, sketch=sketches, shingles=lists))
+                    sets.append((name, len(shingles), _sketch(shingles), shingles))
+                    held += len(shingles)
+                if held >= HELD_SHINGLES:
+                    yield from rows(members, sets)
+                    members, sets, held = [], [], 0
+        if sets:
+            yield from rows(members, sets)
 
-    return docs.select("text").mapInArrow(place, "shingle long, name long, size long, at long, sketch binary, shingles binary")
+    return docs.select("text").mapInArrow(place, "shingle long, name long, size long, at long, sketch binary, shingles array<long>")
 
 
 class _Sets:
@@ -220,22 +230,10 @@ class _Sets:
         self.store.write(f"bounds-{turn}", bounded)
         bounded = self.store.read(f"bounds-{turn}")
         near, far = bounded.where("9 * most >= 4 * total"), bounded.where("9 * most < 4 * total")
-        needed = near.select("name").unionAll(near.select("pivot")).distinct()
-        shared = needed.sparkSession.sparkContext.broadcast(bit_filter(needed, bits_for(needed.count())))
-
-        def pick(batches):
-            for batch in batches:
-                yield batch.filter(pa.array(may_hold(shared.value, batch.column("name").to_numpy())))
-
-        def compare(batches):
-            for batch in batches:
-                lists = zip(batch.column("shingles").to_pylist(), batch.column("pivot_shingles").to_pylist())
-                sets = ((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in lists)
-                both = [len(np.intersect1d(a, b, assume_unique=True)) for a, b in sets]
-                yield batch_of(name=batch.column("name"), pivot=batch.column("pivot"), both=np.array(both, np.int64), total=batch.column("total"))
-
-        lists = self.lists.mapInArrow(pick, self.lists.schema).dropDuplicates(["name"])
-        exact = self._with_both(near.drop("most"), lists, ["shingles"]).mapInArrow(compare, "name long, pivot long, both long, total long")
+        self.store.write(f"needed-{turn}", near.select("name").unionAll(near.select("pivot")).distinct())
+        lists = self.lists.join(self.store.read(f"needed-{turn}"), "name", "left_semi").dropDuplicates(["name"])
+        both = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
+        exact = self._with_both(near, lists, ["shingles"]).select("name", "pivot", "total", both.alias("both"))
         distance = 1 - F.col("both") / (F.col("total") - F.col("both"))
         exact = exact.select("name", "pivot", distance.alias("low"), distance.alias("high"), F.expr("9 * both >= 4 * total").alias("linked"))
         least = 1 - F.col("most") / (F.col("total") - F.col("most"))
