@@ -2,6 +2,7 @@
 
     python -m rollbook address_report --tables /data/rolls --out /shared/reports/2025-06
     python -m rollbook county_extract --tables /data/rolls --county ORA --result /shared/ora.parquet
+    python -m rollbook import_delivery_archives --tables /data/rolls --folder /data/deliveries --out /shared/snapshots
 
 ``--out`` is where a job writes its tables (default: a fresh folder under the
 shared folder); ``--result`` stores the returned rows as Parquet, otherwise a
@@ -13,9 +14,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from rollbook.plans import addresses, analytics, deliveries, lookups, masters, quality, snapshots, spans, subsets
+from rollbook.plans import addresses, analytics, deliveries, lookups, masters, quality, snapshots, spans, subsets, votes
 
-MODULES = [addresses, analytics, deliveries, lookups, masters, quality, snapshots, spans, subsets]
+MODULES = [addresses, analytics, deliveries, lookups, masters, quality, snapshots, spans, subsets, votes]
 
 
 def jobs() -> dict:
@@ -39,6 +40,7 @@ def main(argv=None) -> None:
     parser.add_argument("--out", help="folder for the tables the job writes")
     parser.add_argument("--county", help="county code for county jobs")
     parser.add_argument("--delivery", help="delivery label for single-delivery imports")
+    parser.add_argument("--folder", help="folder of delivery folders with zip archives, for archive imports")
     parser.add_argument("--result", help="write the returned rows here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when --result is not given")
     args = parser.parse_args(argv)
@@ -49,7 +51,7 @@ def main(argv=None) -> None:
     fn = registry[args.job]
     params = inspect.signature(fn).parameters
     kwargs = {}
-    for option in ("out", "county", "delivery"):
+    for option in ("out", "county", "delivery", "folder"):
         name = "out_dir" if option == "out" else option
         value = getattr(args, option)
         if value is not None and name in params:

@@ -41,6 +41,12 @@ def iso_date(c) -> Column:
     return F.date_format(_col(c), ISO_PATTERN)
 
 
+def us_date(c) -> Column:
+    """Read ``MM/DD/YYYY`` as a date; NULL for any other text."""
+    v = _col(c)
+    return F.when(v.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(v, "MM/dd/yyyy"))
+
+
 def filename_date(c) -> Column:
     """The ``YYYYMMDD`` date in a snapshot or member file name.
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.sql_common import FILE_DATE_SQL
-from rollbook.operators.snapshots import in_files, with_snapshot_date
+from rollbook.operators.snapshots import in_files, with_snapshot_date, with_snapshot_index
 
 
 def _key_condition(left: DataFrame, right: DataFrame, key, null_safe: bool, right_prefix: str):
@@ -86,9 +86,43 @@ def new_history_by_election(incoming: DataFrame, master: DataFrame) -> DataFrame
 
 
 def flat_master(snapshots: DataFrame, key, columns, null_safe: bool = False, catalog=None) -> DataFrame:
-    """Rebuild a master: per key, all rows from the newest snapshot that has the key."""
-    dated = with_snapshot_date(snapshots, catalog=catalog)
-    return newest_source(dated, key, "snapshot_date", null_safe).select(*columns)
+    """Rebuild a master: per key, all rows from the newest snapshot that has the key.
+
+    With a ``catalog`` the newest snapshot's rows, which always win, pass without a
+    shuffle. Only keys missing from it are looked up in older snapshots; they
+    are found on the key columns alone.
+    """
+    if catalog is None:
+        return newest_source(with_snapshot_date(snapshots), key, "snapshot_date", null_safe).select(*columns)
+    files = catalog.newest_files()
+    newest = in_files(snapshots, files)
+    if not null_safe:
+        newest = newest.dropna(subset=list(key))
+    dated = with_snapshot_index(snapshots, catalog, snapshots.sparkSession).filter(F.col("snapshot_index").isNotNull())
+    last = len(catalog.dates) - 1
+    gone = dated.groupBy(*key).agg(F.max("snapshot_index").alias("_latest")).filter(F.col("_latest") < last)
+    gone = gone.select(*[F.col(k).alias(f"_k_{k}") for k in key], "_latest")
+    older = dated.filter(F.col("snapshot_index") < last)
+    cond = _key_condition(older, gone, key, null_safe, "_k_") & (older["snapshot_index"] == gone["_latest"])
+    return newest.select(*columns).unionByName(older.join(gone, cond, "left_semi").select(*columns))
+
+
+def pending_files(files, log) -> tuple[list[str], list[str]]:
+    """Split snapshot ``files`` into merged and pending ones by the entries (file name, status) of a merge log.
+
+    A file is merged when an entry says ``ok``. It is pending when no entry names
+    it, or one without a status does; a file that only failed is neither.
+    """
+    status: dict[str, set] = {}
+    for name, entry in log:
+        status.setdefault(name, set()).add(entry)
+    merged = [f for f in files if "ok" in status.get(f, ())]
+    return merged, [f for f in files if f not in merged and None in status.get(f, {None})]
+
+
+def newest_file_rows(snapshots: DataFrame, files, key) -> DataFrame:
+    """Per key, all rows of the key from the greatest of ``files``, by name, that has it."""
+    return newest_source(in_files(snapshots, files), key, "snapshot_file")
 
 
 def seeded_master(
@@ -103,18 +137,15 @@ def seeded_master(
     seed_files = list(seed_files)
     seed = in_files(snapshots, seed_files)
     rest = snapshots.filter(~F.col("snapshot_file").isin(seed_files)) if seed_files else snapshots
-    added = flat_master(absent_keys(rest, seed, key, null_safe), key, columns, null_safe, catalog)
+    added = flat_master(absent_keys(rest, seed, key, null_safe), key, columns, null_safe)
     return seed.select(*columns).unionByName(added)
 
 
 def mark_purged(master: DataFrame, newest: DataFrame, newest_date) -> DataFrame:
     """Master rows with ``voter_status`` set to ``PURGED <date>`` when absent from ``newest``."""
-    ids = newest.select("voter_id").distinct().withColumn("_present", F.lit(True))
-    marked = master.join(ids, "voter_id", "left").select(*master.columns, "_present")
     label = F.concat(F.lit("PURGED "), F.date_format(F.lit(newest_date).cast("date"), "yyyy-MM-dd"))
-    return marked.withColumn(
-        "voter_status", F.when(F.col("_present").isNull(), label).otherwise(F.col("voter_status"))
-    ).drop("_present")
+    absent = master.filter(F.col("voter_id").isNull()).unionByName(absent_keys(master.dropna(subset=["voter_id"]), newest, ["voter_id"]))
+    return present_keys(master, newest, ["voter_id"]).unionByName(absent.withColumn("voter_status", label))
 
 
 def rows_per_file(master: DataFrame, files: DataFrame, table_name: str) -> DataFrame:
@@ -173,6 +204,19 @@ UNION ALL
 SELECT {_HISTORY_COLS} FROM (
   SELECT *, max(fd) OVER (PARTITION BY voter_id, election_date) AS m FROM rest) WHERE fd = m"""
 
+MERGE_PENDING_SNAPSHOTS_SQL = f"""WITH merged AS (SELECT filename FROM merge_log WHERE merge_status = 'ok'),
+pending AS (
+  SELECT DISTINCT snapshot_file FROM roll_snapshots
+  WHERE snapshot_file NOT IN (SELECT filename FROM merged)
+    AND (snapshot_file NOT IN (SELECT filename FROM merge_log)
+      OR snapshot_file IN (SELECT filename FROM merge_log WHERE merge_status IS NULL))),
+held AS (SELECT * FROM roll_snapshots WHERE snapshot_file IN (SELECT filename FROM merged)),
+added AS (SELECT * FROM roll_snapshots WHERE snapshot_file IN (SELECT snapshot_file FROM pending)
+  AND voter_id NOT IN (SELECT voter_id FROM held))
+SELECT {_VOTER_COLS} FROM (SELECT *, max(snapshot_file) OVER (PARTITION BY voter_id) AS m FROM held) WHERE snapshot_file = m
+UNION ALL
+SELECT {_VOTER_COLS} FROM (SELECT *, max(snapshot_file) OVER (PARTITION BY voter_id) AS m FROM added) WHERE snapshot_file = m"""
+
 _NEWEST_AND_OTHERS = f"""{_DATED_ROLL},
 newest AS (SELECT * FROM d WHERE fd = (SELECT max(fd) FROM d)),
 others AS (SELECT * FROM d WHERE fd <> (SELECT max(fd) FROM d))"""

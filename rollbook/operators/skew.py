@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread_join(rows: DataFrame, keyed: DataFrame, key) -> DataFrame:
-    """Inner join of ``rows`` with ``keyed`` (one row per key) on ``key``.
+def spread_join(rows: DataFrame, keyed: DataFrame, key, how: str = "inner") -> DataFrame:
+    """Join of ``rows`` with ``keyed`` (one row per key) on ``key``; ``how`` is ``inner`` or ``left``.
 
     Null parts of a key equal each other.
     """
     packed = F.struct(*[F.col(c) for c in key])
-    return rows.withColumn("_key", packed).join(keyed.withColumn("_key", packed).drop(*key), "_key").drop("_key")
+    return rows.withColumn("_key", packed).join(keyed.withColumn("_key", packed).drop(*key), "_key", how).drop("_key")

@@ -8,9 +8,13 @@ Imports write into a store with three partitioned tables:
 * ``rejects_registration`` and ``rejects_history``, partitioned by
   ``delivery``: refused lines with their reason and field count;
 
-and a versioned ledger ``imported_deliveries``. A delivery is recorded only
-after its partitions are complete, so a restarted run skips exactly the
-deliveries that were finished and redoes the rest without duplicates.
+and a versioned ledger ``imported_deliveries``. Deliveries are imported one after
+the other, and each is recorded as soon as its partitions are complete: a
+restarted run skips exactly those that were finished and redoes the rest
+without duplicates.
+
+Raw lines come from a table of lines, or from whole zip archives in a table or a
+folder. A damaged archive is quarantined with its name, and the rest goes on.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from rollbook.sources import delivery as src
 from rollbook.sources import listing
 from rollbook.sources import parse
 from rollbook.plans.context import Job
+from rollbook.sources.archives import DAMAGED, archive_lines, archives_in
 from rollbook.sources.store import TableStore
 
 ROLE_FIELDS = {"registration": REGISTRATION_FIELDS, "history": HISTORY_FIELDS}
@@ -170,42 +175,70 @@ class DeliveryImport:
             ),
         ).filter(F.col("archive").isNotNull())
 
-    def _checked_lines(self, archives: DataFrame, roles) -> DataFrame:
+    def with_lines(self, archives: DataFrame) -> DataFrame:
+        """``archives`` without those that have no lines to import."""
+        return archives.join(self.lines.select("archive").distinct(), "archive", "left_semi")
+
+    def raw_lines(self, deliveries: list[str], archives: list[str]) -> DataFrame:
+        """Lines of the named archives. The names reach the scan, which then skips other deliveries' lines."""
+        return self.lines.filter(F.col("archive").isin(archives) & F.col("member").endswith(".txt"))
+
+    def _checked_lines(self, archives: DataFrame) -> DataFrame:
         """Text-member lines of the chosen archives, strictly checked against their role's layout.
 
         One scan of the raw lines serves every role: each line is tagged with
-        the role of its archive and checked against
-        that role's field count.
+        the role of its archive and checked against that role's field count.
         """
-        chosen = archives.filter(F.col("role").isin(list(roles))).select(
-            F.col("archive").alias("_archive"), "role", "delivery", "delivery_date"
-        )
-        # The archive names reach the scan, which then skips other deliveries' lines.
-        names = [r[0] for r in chosen.select("_archive").distinct().collect()]
-        text = self.lines.filter(F.col("archive").isin(names) & F.col("member").endswith(".txt"))
+        names = archives.select("delivery", "archive").distinct().collect()
+        text = self.raw_lines(sorted({r.delivery for r in names}), sorted({r.archive for r in names}))
+        chosen = archives.select(F.col("archive").alias("_archive"), "role", "delivery", "delivery_date")
         tagged = text.join(chosen, text["archive"] == chosen["_archive"]).drop("_archive")
         expected = F.when(F.col("role") == "registration", F.lit(len(REGISTRATION_FIELDS))).otherwise(
             F.lit(len(HISTORY_FIELDS))
         )
-        return parse.strict_checks(tagged, expected)
+        if "damage" not in tagged.columns:
+            return parse.strict_checks(tagged, expected).drop("line")
+        # An archive's damage passes the checks as a refused line and keeps its own reason.
+        line = F.when(F.col("damage").isNull(), F.col("line")).otherwise(F.lit(b"?"))
+        checked = parse.strict_checks(tagged.withColumn("line", line), expected)
+        return checked.withColumns(
+            {
+                "reason": F.coalesce("damage", "reason"),
+                "fields": F.when(F.col("damage").isNull(), F.col("fields")),
+                "accepted": F.col("accepted") & F.col("damage").isNull(),
+            }
+        ).drop("line", "damage")
 
     def run(self, deliveries: list[str], roles=("registration", "history"), force: bool = False) -> list[str]:
         """Import the given labels and return the labels imported now.
 
         Labels recorded by an earlier run for all of ``roles`` are skipped unless ``force`` is set;
-        a forced re-import still replaces only the labels' own partitions.
+        a forced re-import still replaces only the labels' own partitions. Labels of
+        one date share its partitions and are imported together.
         """
         todo = sorted(set(deliveries) if force else set(deliveries) - self.imported(roles))
         if not todo:
             return []
-        archives = self.chosen_archives(todo)
-        self.store.write("_archives", archives)
+        self.store.write("_archives", self.with_lines(self.chosen_archives(todo).filter(F.col("role").isin(list(roles)))))
         archives = self.store.read("_archives")
+        by_date: dict[dt.date | None, list[str]] = {}
+        for r in archives.select("delivery", "delivery_date").distinct().collect():
+            by_date.setdefault(r.delivery_date, []).append(r.delivery)
+        self._record([label for label in todo if not any(label in labels for labels in by_date.values())], roles)
+        for _, labels in sorted(by_date.items(), key=lambda item: (item[0] is not None, item[0])):
+            self._import(archives.filter(F.col("delivery").isin(labels)), roles)
+            self._record(labels, roles)
+        return todo
+
+    def _import(self, archives: DataFrame, roles) -> None:
+        """Replace the partitions of the deliveries in ``archives``, refused lines first."""
         # Every output comes from one parse.
-        self.store.write("_checked_lines", self._checked_lines(archives, roles))
+        self.store.write("_checked_lines", self._checked_lines(archives))
         checked = self.store.read("_checked_lines")
         found = checked.groupBy("role", "delivery", "delivery_date").agg(
-            F.bool_or("accepted").alias("any_accepted"), F.bool_and("accepted").alias("all_accepted")
+            F.bool_or("accepted").alias("any_accepted"),
+            F.bool_and("accepted").alias("all_accepted"),
+            F.bool_and(F.col("reason").eqNullSafe(DAMAGED)).alias("damaged"),
         )
         found = found.collect()
         parts = F.split(F.col("_text"), "\t", -1)
@@ -218,18 +251,24 @@ class DeliveryImport:
             rejected = checked.filter(~F.col("accepted") & (F.col("role") == role)).select(
                 *ids, "reason", "fields", "role", "delivery"
             )
-            self.store.write_partitions(SNAPSHOT_TABLES[role], accepted, ["extract_date"])
-            self.store.write_partitions(f"rejects_{role}", rejected, ["delivery"])
             # A partition that gets no rows is not overwritten: empty what an earlier delivery left there.
             own = [r for r in found if r.role == role]
-            refused = [r.delivery_date for r in own if not r.any_accepted]
-            self.store.empty_partitions(SNAPSHOT_TABLES[role], "extract_date", refused, accepted)
+            self.store.write_partitions(f"rejects_{role}", rejected, ["delivery"])
             clean = [r.delivery for r in own if r.all_accepted]
             self.store.empty_partitions(f"rejects_{role}", "delivery", clean, rejected)
+            self.store.write_partitions(SNAPSHOT_TABLES[role], accepted, ["extract_date"])
+            # A damaged archive says nothing about its lines, so what is stored stays.
+            refused = {r.delivery_date for r in own} - {r.delivery_date for r in own if r.any_accepted or r.damaged}
+            self.store.empty_partitions(SNAPSHOT_TABLES[role], "extract_date", refused, accepted)
+
+    def _record(self, deliveries: list[str], roles) -> None:
+        if not deliveries:
+            return
         done = self.store.current("imported_deliveries")
-        rows = self.spark.createDataFrame([(d, role, _now()) for d in todo for role in roles], "delivery string, role string, imported_at timestamp")
+        rows = self.spark.createDataFrame(
+            [(d, role, _now()) for d in deliveries for role in roles], "delivery string, role string, imported_at timestamp"
+        )
         self.store.write_version("imported_deliveries", rows if done is None else done.unionByName(rows))
-        return todo
 
     def snapshot(self, role: str, day) -> DataFrame:
         table = self.store.read_partitioned(SNAPSHOT_TABLES[role])
@@ -279,6 +318,29 @@ class DeliveryImport:
         )
 
 
+class ArchiveImport(DeliveryImport):
+    """Imports deliveries from whole zip archives: ``archive_id``, ``delivery``, ``archive`` and ``content``."""
+
+    def __init__(self, store: TableStore, archives: DataFrame):
+        full = archives.filter(F.octet_length("content") > 0)
+        # Of archives with one path, the first by id is read.
+        first = full.groupBy("delivery", "archive").agg(F.min("archive_id").alias("archive_id"))
+        store.write("_listing", first.withColumn("archive_bytes", F.lit(1)))
+        super().__init__(store, archives, store.read("_listing"))
+
+    def labels(self) -> list[str]:
+        """The delivery labels that can be read as dates."""
+        return sorted(r[0] for r in self.files.filter(label_date(F.col("delivery")).isNotNull()).select("delivery").distinct().collect())
+
+    def with_lines(self, archives: DataFrame) -> DataFrame:
+        return archives
+
+    def raw_lines(self, deliveries: list[str], archives: list[str]) -> DataFrame:
+        chosen = self.files.filter(F.col("delivery").isin(deliveries) & F.col("archive").isin(archives))
+        content = self.lines.filter(F.col("delivery").isin(deliveries) & F.col("archive").isin(archives))
+        return archive_lines(content.join(chosen, ["delivery", "archive", "archive_id"], "left_semi"), len(archives))
+
+
 def _default_delivery(job: Job) -> str | None:
     """The newest label that has lines."""
     with_lines = job.table("delivery_lines").select("file_id").distinct()
@@ -339,44 +401,52 @@ def import_pending_deliveries(spark: SparkSession, tables_dir: str, out_dir: str
 
 
 def held_deliveries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Deliveries already held as stored snapshots, re-imported into the job's store.
+    """Deliveries already held as stored snapshots, re-imported from their archives into the job's store.
 
-    A forced re-import replaces only each held delivery's own partitions; a
-    held delivery with no lines leaves its partitions untouched.
+    A re-import replaces only each held delivery's own partitions; a
+    held delivery without archives leaves its partitions untouched.
     """
     job = Job(spark, tables_dir, "held_deliveries", out_dir)
-    files = job.table("delivery_files")
-    held = src.held_deliveries(files, src.held_dates(job.roll))
+    held = src.held_deliveries(job.table("delivery_files"), src.held_dates(job.roll))
     job.store.write("_held", held)
     held = job.store.read("_held")
-    labels = [r["delivery"] for r in held.select("delivery").collect()]
-    DeliveryImport(job.store, job.table("delivery_lines"), files).run(labels, force=True)
+    importer = ArchiveImport(job.store, job.table("delivery_archives"))
+    labels = {r["delivery"] for r in held.select("delivery").collect()}
+    importer.run([label for label in importer.labels() if label in labels], force=True)
     return held
 
 
+def import_delivery_archives(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, folder: str | None = None, force: bool = False
+) -> DataFrame:
+    """Import whole deliveries of zip archives; returns the accepted registration lines of all of them.
+
+    Archives come from the table ``delivery_archives``, or from ``folder``
+    (``<folder>/<Mon_DD_YYYY>/*.zip``). Each delivery gets one registration and one
+    history partition. Refused lines are quarantined with archive, member and
+    reason; a damaged archive is quarantined as one row with the reason
+    ``damaged_archive``. Deliveries that an earlier run finished are skipped unless ``force`` is set.
+    """
+    job = Job(spark, tables_dir, "import_delivery_archives", out_dir)
+    importer = ArchiveImport(job.store, archives_in(spark, folder) if folder else job.table("delivery_archives"))
+    labels = importer.labels()
+    importer.run(labels, force=force)
+    days = [r[0] for r in importer.files.filter(F.col("delivery").isin(labels)).select(label_date(F.col("delivery"))).distinct().collect()]
+    table = importer.store.read_partitioned(SNAPSHOT_TABLES["registration"])
+    if table is None:
+        return importer.snapshot("registration", None)
+    return table.filter(F.col("extract_date").isin(days)).select(*REGISTRATION_FIELDS, "extract_date")
+
+
 def import_archives(spark: SparkSession, deliveries_root: str, out_dir: str, deliveries=None) -> DataFrame:
-    """Import delivery folders of zip archives (``<root>/<Mon_DD_YYYY>/*.zip``) into dated snapshots.
+    """Import delivery folders of zip archives and report rows and refused lines of each.
 
-    The folder listing plays the part of ``delivery_files``; archives are
-    chosen as for stored listings and read member by member with the zip
-    reader. Returns one report row per imported delivery.
+    ``deliveries`` are the labels to import, by default all.
     """
-    from rollbook.sources.archives import archive_listing
-    from rollbook.sources.zipfiles import scan_zip
-
-    store = TableStore(spark, out_dir)
-    files = archive_listing(spark, deliveries_root)
-    store.write("_listing", files)
-    files = store.read("_listing")
-    labels = deliveries or sorted(r[0] for r in files.select("delivery").distinct().collect())
-    chosen = src.select_archives(files.filter(F.col("delivery").isin(labels)))
-    paths = sorted(
-        {p for r in chosen.collect() for p in (r["history_archive"], r["registration_archive"]) if p is not None}
-    )
-    lines = scan_zip(spark, paths) if paths else spark.createDataFrame([], "archive string, member string, line_no long, line binary")
-    importer = DeliveryImport(store, lines, files)
+    importer = ArchiveImport(TableStore(spark, out_dir), archives_in(spark, deliveries_root))
+    labels = deliveries or importer.labels()
     importer.run(labels)
-    report = files.select("delivery", label_date(F.col("delivery")).alias("delivery_date")).distinct()
+    report = importer.files.select("delivery", label_date(F.col("delivery")).alias("delivery_date")).distinct()
     return importer.report(report.filter(F.col("delivery").isin(labels)))
 
 

@@ -46,6 +46,50 @@ def build_flat_voter_master(spark: SparkSession, tables_dir: str, out_dir: str |
     return job.store.current("voter_master")
 
 
+def merge_pending_snapshots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Add the snapshots still pending in the merge ledger to the stored masters, newest first.
+
+    The masters ``voter_master_parts`` and ``history_master_parts`` grow by one part a
+    run: rows of voters they lack, from the newest pending file that has the voter.
+    Stored rows are never read in full nor rewritten. A first run stores what the
+    ledger calls merged. The ledger follows last: after a stop, a rerun finds the
+    voters it has added and adds none twice. ``merge_runs`` has start and end of each run.
+    """
+    job = Job(spark, tables_dir, "merge_pending_snapshots", out_dir)
+    log = _merge_log(job)
+    entries = [(r.filename, r.merge_status) for r in log.select("filename", "merge_status").collect()]
+    started, now_merged = _now(), {}
+    for name, table, catalog, columns in (
+        ("voter_master_parts", job.roll, job.catalog, VOTER_MASTER_COLUMNS),
+        ("history_master_parts", job.history, job.history_catalog, HISTORY_MASTER_COLUMNS),
+    ):
+        merged, pending = ops.pending_files([f for f, _ in catalog.files], entries)
+        now_merged |= {f: day for f, day in catalog.files if f in pending}
+        if not job.store.has(name):
+            job.store.write_version(name, ops.newest_file_rows(table, merged, ["voter_id"]).select(*columns))
+        if pending:
+            if name == "voter_master_parts":
+                _log_runs(job, pending, started, None)
+            unknown = ops.absent_keys(table.filter(F.col("snapshot_file").isin(pending)), job.store.all_versions(name), ["voter_id"])
+            job.store.write_version(name, ops.newest_file_rows(unknown, pending, ["voter_id"]).select(*columns))
+    if now_merged:
+        files = spark.createDataFrame(sorted(now_merged.items()), "snapshot_file string, file_date date")
+        job.store.write_version("merge_log", ledger.merge_log_update(log, files, _now()))
+        _log_runs(job, sorted(now_merged), started, _now())
+    return job.store.all_versions("voter_master_parts")
+
+
+def _log_runs(job: Job, files: list[str], started: dt.datetime, finished: dt.datetime | None) -> None:
+    """Write one run per file to ``merge_runs``; a run written before gets its end."""
+    schema = "run_id long, filename string, started_at timestamp, finished_at timestamp"
+    known = job.store.current("merge_runs")
+    rows = [] if known is None else [tuple(r) for r in known.select("run_id", "filename", "started_at", "finished_at").collect()]
+    rows = [r for r in rows if not (r[3] is None and r[1] in files and r[2].timestamp() == started.timestamp())]
+    first = max([r[0] for r in rows], default=0) + 1
+    rows += [(first + i, name, started, finished) for i, name in enumerate(files)]
+    job.store.write_version("merge_runs", job.spark.createDataFrame(rows, schema))
+
+
 def merge_log_update(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge every stored snapshot file into the voter master and return the updated ledger."""
     job = Job(spark, tables_dir, "merge_log_update", out_dir)

@@ -79,6 +79,11 @@ class TableStore:
             return None
         return self.spark.read.parquet(self.version_path(name, vs[-1]))
 
+    def all_versions(self, name: str) -> DataFrame | None:
+        """All complete versions together: a table that grows by one part at a time."""
+        vs = self.versions(name)
+        return self.spark.read.parquet(*[self.version_path(name, v) for v in vs]) if vs else None
+
     def write_version(self, name: str, df: DataFrame, partition_by=None) -> int:
         """Write ``df`` as the next version of ``name`` and return its number."""
         vs = self.versions(name)
