@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from rollbook.llm.bitfilter import bit_filter, bits_for, may_hold
 from rollbook.llm.sampling import batch_of, free_name, pieces
@@ -124,28 +125,37 @@ def most_common_shingles(a: bytes, size_a: int, b: bytes, size_b: int) -> int:
 def _read_sets(docs: DataFrame) -> DataFrame:
     """doc_id, name and size of each document's set, and rows with the counts of repeated shingles."""
 
+    kind = to_arrow_type(docs.schema["doc_id"].dataType)
+
+    def repeated(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
+        shingles, counts = np.unique(np.concatenate(list(sets.values())), return_counts=True)
+        often = counts > 2
+        nothing = pa.nulls(int(often.sum()), pa.int64())
+        return batch_of(
+            doc_id=pa.nulls(len(nothing), kind), name=nothing, size=nothing, shingle=shingles[often].view(np.int64), n=counts[often].astype(np.int64)
+        )
+
     def read(batches):
+        seen: dict[int, np.ndarray] = {}
+        held = 0
         for batch in batches:
-            names, sizes, seen = [None] * batch.num_rows, [0] * batch.num_rows, {}
+            names, sizes = [None] * batch.num_rows, [0] * batch.num_rows
             for row, shingles in _shingle_sets(batch.column("text")):
-                if len(shingles):
-                    names[row], sizes[row] = _set_name(shingles), len(shingles)
+                if not len(shingles):
+                    continue
+                names[row], sizes[row] = _set_name(shingles), len(shingles)
+                if names[row] not in seen:
                     seen[names[row]] = shingles
+                    held += len(shingles)
+                if held >= 2 * HELD_SHINGLES:
+                    yield repeated(seen)
+                    seen, held = {}, 0
             nothing = pa.nulls(batch.num_rows, pa.int64())
             yield batch_of(
                 doc_id=batch.column("doc_id"), name=pa.array(names, pa.int64()), size=pa.array(sizes, pa.int64()), shingle=nothing, n=nothing
             )
-            if seen:
-                shingles, counts = np.unique(np.concatenate(list(seen.values())), return_counts=True)
-                often = counts > 2
-                nothing = pa.nulls(int(often.sum()), pa.int64())
-                yield batch_of(
-                    doc_id=nothing.cast(batch.schema.field("doc_id").type),
-                    name=nothing,
-                    size=nothing,
-                    shingle=shingles[often].view(np.int64),
-                    n=counts[often].astype(np.int64),
-                )
+        if seen:
+            yield repeated(seen)
 
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, name long, size long, shingle long, n long"
     return docs.select("doc_id", "text").mapInArrow(read, schema)

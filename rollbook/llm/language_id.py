@@ -6,16 +6,18 @@ long phrases mean that the text resembles the language, many short ones that it
 does not. The language with the lowest phrase cost per character wins.
 
 Documents are parsed in segments of ``SEGMENT`` bytes, many side by side, so a
-very long text costs no more memory than many short ones. A null text, or one
-without any letter, gets ``und`` and score 0. Repeated rows get equal results.
+very long text costs no more memory than many short ones. A segment whose
+predecessor ends inside a phrase is parsed again from there, so phrases may be
+of any length. A null text, or one without any letter, gets ``und`` and score 0.
+Of languages with equal costs the first by name wins. Repeated rows get equal
+results. Without labelled texts every document is ``und``.
 """
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +27,13 @@ from rollbook.sources.tables import read_table
 
 SEGMENT = 256
 SAMPLE_ROWS = 60
-SAMPLE_CHARS = 1_500
+#: Longer texts are not learned from.
+SAMPLE_BYTES = 8_000
+#: Whole texts are learned from until a language has this many bytes.
 TRAINING_BYTES = 32_000
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _SPACE, _OTHER, _PAD = 0, 1, 2
 
 
@@ -75,11 +79,11 @@ class LanguageParser:
     def __init__(self, sample: list[tuple[str, str]], training_bytes: int = TRAINING_BYTES):
         joined: dict[str, bytes] = {}
         for language, text in sample:
-            joined[language] = joined.get(language, b"") + b" " + text.encode()
+            more = joined.get(language, b"") + b" " + text.encode()
+            if len(more) <= training_bytes:
+                joined[language] = more
         self.languages = sorted(joined)
-        texts = [
-            bytes(_plain(np.frombuffer(joined[x], np.uint8))[:training_bytes]) for x in self.languages
-        ]
+        texts = [bytes(_plain(np.frombuffer(joined[x], np.uint8))) for x in self.languages]
         symbols = sorted({*b"".join(texts)} - {32})
         self.symbols = np.full(256, _OTHER, dtype=np.int32)
         self.symbols[32] = _SPACE
@@ -112,13 +116,22 @@ class LanguageParser:
         grid = np.ascontiguousarray(grid.reshape(-1, SEGMENT).T)
         counts = np.zeros((len(sizes), len(self.languages)), dtype=np.int64)
         owner = np.repeat(np.arange(len(sizes)), segments)
+        follows = np.zeros(len(owner), dtype=bool)
+        follows[1:] = owner[1:] == owner[:-1]
         for k, table in enumerate(self.tables):
-            state = np.zeros(grid.shape[1], dtype=np.int32)
-            begun = np.zeros(grid.shape[1], dtype=np.int32)
-            for column in grid:
-                state = table[state + column]
-                begun += state & 1
-                state >>= 1
+            start, end, begun = (np.zeros(len(owner), dtype=np.int32) for _ in range(3))
+            todo = np.arange(len(owner))
+            while len(todo):
+                state, new = start[todo], np.zeros(len(todo), dtype=np.int32)
+                for column in grid[:, todo]:
+                    state = table[state + column]
+                    new += state & 1
+                    state >>= 1
+                end[todo], begun[todo] = state, new
+                # A segment goes on where the one before it ended.
+                before = np.concatenate([[0], end[:-1]])[: len(owner)] * follows
+                todo = np.flatnonzero(before != start)
+                start[todo] = before[todo]
             counts[:, k] = np.bincount(owner, weights=begun, minlength=len(sizes))
         return counts
 
@@ -140,9 +153,9 @@ class LanguageParser:
         return names, scores
 
 
-def fit_languages(labelled: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> LanguageParser:
-    """Fit on about ``rows`` texts per language (column ``lang``), ``TRAINING_BYTES`` of each language."""
-    return LanguageParser(sample_per_label(labelled, "lang", rows, chars))
+def fit_languages(labelled: DataFrame, rows: int = SAMPLE_ROWS, longest: int = SAMPLE_BYTES) -> LanguageParser:
+    """Fit on whole texts of at most ``longest`` bytes: about ``rows`` per language (column ``lang``), up to ``TRAINING_BYTES``."""
+    return LanguageParser(sample_per_label(labelled.where(F.octet_length("text") <= longest), "lang", rows))
 
 
 def identify_languages(docs: DataFrame, parser: LanguageParser) -> DataFrame:

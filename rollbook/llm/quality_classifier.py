@@ -23,7 +23,6 @@ from rollbook.sources.tables import read_table
 BUCKETS = 1 << 16
 DIMENSIONS = 8
 SAMPLE_ROWS = 3_000
-SAMPLE_CHARS = 4_000
 EPOCHS = 8
 LEARNING_RATE = 0.5
 
@@ -103,9 +102,9 @@ def train(sample: list[tuple[int, str]], epochs: int = EPOCHS, seed: int = 7) ->
     return QualityModel(vectors @ (layer[:, 1] - layer[:, 0]), float(bias[1] - bias[0]))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> QualityModel:
+def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> QualityModel:
     """Fit on about ``rows`` texts per value of the column ``quality`` of ``labels``."""
-    return train(sample_with_labels(docs, labels, "quality", rows, chars))
+    return train(sample_with_labels(docs, labels, "quality", rows))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

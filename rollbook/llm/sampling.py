@@ -12,32 +12,28 @@ def fold_of(doc_id: str, folds: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds, F.lit(0)).cast("int")
 
 
-def sample_per_label(docs: DataFrame, label: str, rows: int, chars: int) -> list[tuple[object, str]]:
-    """About ``rows`` texts for each value of ``label``, cut to ``chars`` characters.
+def sample_per_label(docs: DataFrame, label: str, rows: int) -> list[tuple[object, str]]:
+    """About ``rows`` texts for each value of ``label``; repeated texts count once.
 
     Rows are chosen by a hash of their text, so a sample stays the same however
     the table is partitioned. The result is sorted and at most ``2 * rows`` long
     per label; it serves to fit a model, never to score documents.
     """
     docs = docs.select(F.col(label).alias("label"), "text").where("label IS NOT NULL AND text IS NOT NULL")
-    counts = {r.label: r["count"] for r in docs.groupBy("label").count().collect()}
+    docs = docs.withColumn("code", F.pmod(F.xxhash64("text"), F.lit(1 << 30)))
+    counts = {r.label: r.n for r in docs.groupBy("label").agg(F.count_distinct("code").alias("n")).collect()}
     if not counts:
         return []
     shares = F.create_map(*[F.lit(x) for label, n in counts.items() for x in (label, min(1.0, 1.25 * rows / n))])
-    code = F.pmod(F.xxhash64("text"), F.lit(1 << 30))
-    chosen = (
-        docs.withColumn("code", code)
-        .where(F.col("code") < shares[F.col("label")] * float(1 << 30))
-        .select("label", "code", F.substring("text", 1, chars).alias("text"))
-    )
+    chosen = docs.where(F.col("code") < shares[F.col("label")] * float(1 << 30)).dropDuplicates(["label", "code"])
     found: dict[object, list] = {label: [] for label in sorted(counts)}
     for row in chosen.toLocalIterator():
         found[row.label].append((row.code, row.text))
     return [(label, text) for label, texts in found.items() for _, text in sorted(texts)[: 2 * rows]]
 
 
-def sample_with_labels(docs: DataFrame, labels: DataFrame, label: str, rows: int, chars: int) -> list[tuple[int, str]]:
-    """About ``rows`` texts for each of the labels 0 and 1, cut to ``chars`` characters.
+def sample_with_labels(docs: DataFrame, labels: DataFrame, label: str, rows: int) -> list[tuple[int, str]]:
+    """About ``rows`` texts for each of the labels 0 and 1.
 
     Rows of ``labels`` are chosen by a hash of their id before the join, so the
     side that is broadcast stays near ``2 * rows`` rows whatever the table's size.
@@ -47,7 +43,7 @@ def sample_with_labels(docs: DataFrame, labels: DataFrame, label: str, rows: int
     share = F.when(F.col("label") == 1, min(1.0, rows / counts.get(1, 1))).otherwise(min(1.0, rows / counts.get(0, 1)))
     few = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * float(1 << 30))
     texts = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(few), "doc_id")
-    return sorted((r.label, r.text) for r in texts.select("label", F.substring("text", 1, chars).alias("text")).toLocalIterator())
+    return sorted((r.label, r.text) for r in texts.select("label", "text").toLocalIterator())
 
 
 def batch_of(**columns) -> pa.RecordBatch:

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import random
+import re
 
+import numpy as np
 import pytest
 
-from rollbook.llm.language_id import document_languages, fit_languages, identify_languages
+from rollbook.llm.language_id import LanguageParser, document_languages, fit_languages, identify_languages
 from rollbook.llm.quality_classifier import document_quality, fit_quality, score_quality
 from rollbook.llm.toxicity import document_toxicity, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.rows import ODD_TEXTS, documents, prose
@@ -29,14 +31,45 @@ def test_languages_of_held_out_documents(spark, sf001):
 def test_language_of_odd_texts(spark):
     texts = [invented(i, "abcde" if i % 2 else "vwxyz") for i in range(20)]
     parser = fit_languages(documents(spark, texts, langs=["low" if i % 2 else "high" for i in range(20)]))
-    odd = [*ODD_TEXTS, "12 % 3", "ABBA CAB", "wxyz wy" * 50]
+    odd = [*ODD_TEXTS, "½ ² 7", "12 % 3", "ABBA CAB", "wxyz wy" * 50]
     rows = identify_languages(documents(spark, odd, langs=[None] * len(odd)), parser).orderBy("doc_id").collect()
-    assert [r.lang_pred for r in rows][-3:] == ["und", "low", "high"]
+    assert [r.lang_pred for r in rows][-4:] == ["und", "und", "low", "high"]
     assert [r.lang_pred == "und" for r in rows[:3]] == [True] * 3 and rows[3].lang_pred != "und"
     assert all(0 <= r.score <= 1 for r in rows)
     assert rows[7][1:] == rows[8][1:]
 
 
+def plain_phrases(text: str, known: str) -> int:
+    """Phrases of ``text`` by searching the longest string that occurs in ``known``, again and again."""
+    count = at = 0
+    while at < len(text):
+        end = at + 1
+        while end < len(text) and text[at : end + 1] in known:
+            end += 1
+        count, at = count + 1, end
+    return count
+
+
+def test_phrase_counts_equal_a_plain_search():
+    known = " ".join(invented(i, "abcd", 40) for i in range(4))
+    parser = LanguageParser([("one", known), ("two", invented(9, "abxy", 200))])
+    texts = [known[300:], known[:700] + "ccc" + known[10:900], invented(5, "abcd", 300), "a", "", known * 3]
+    data = "".join(texts).encode()
+    offsets = np.cumsum([0, *(len(t) for t in texts)])
+    counts = parser.phrases(np.frombuffer(data, np.uint8), offsets)
+    assert re.fullmatch("[a-d ]*", known)
+    assert counts[:, 0].tolist() == [plain_phrases(t, " " + known) for t in texts]
+    assert counts[0, 0] == 1
+
+
+@pytest.mark.parametrize("make", [document_languages, document_quality, document_toxicity])
+def test_empty_table_gives_no_rows(spark, tmp_path, make):
+    docs = documents(spark, ["a"])
+    docs.where("false").write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "1 AS quality", "1 AS toxic").where("false").write.parquet(f"{tmp_path}/labels.parquet")
+    assert make(spark, str(tmp_path)).count() == 0
+
+
 def test_quality_of_held_out_documents(spark, sf001):
     found = held_out(spark, document_quality(spark, sf001), sf001, "quality")
     assert sum(label == r.predicted for label, r in found) > 0.93 * len(found) > 70
