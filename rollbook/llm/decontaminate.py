@@ -5,12 +5,12 @@ Training words are streamed through it, which gives the longest match that ends
 at each word. Where that match reaches the window length, the last
 ``WINDOW_WORDS`` words are a window of an item and count as hit.
 
-The benchmark is a stated set of queries. It is read in blocks of at most
-``block_words`` words; each block has its own automaton and its own pass, so
-that no task holds more than one block.
+The benchmark is a stated set of queries that does not grow with the corpus. It is
+read in blocks of at most ``block_words`` words, each with its own automaton; a
+task streams its documents through all of them in one pass.
 
-Null texts and texts without words have no hits. Items without words are
-ignored. Repeated rows get equal results, and other columns are left alone.
+Null texts and texts without words have no hits. Items without words or without
+an ``item_id`` are ignored. Repeated rows get equal results, and other columns are left alone.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rollbook.llm.sampling import one_pass
 from rollbook.llm.textbytes import ALPHANUMERIC, LOWER, find_words, output_schema, span_hashes, text_slices
 from rollbook.sources.tables import read_table
 
@@ -155,27 +156,22 @@ def _item_blocks(benchmark: DataFrame, block_words: int) -> Iterator[ItemAutomat
     yield ItemAutomaton(block)
 
 
-def _with_matches(docs: DataFrame, benchmark: DataFrame, block_words: int) -> DataFrame:
-    """``docs`` with an array of (first word, end, item) for all occurring windows."""
-    match = "array<struct<first: int, last: int, item: string>>"
-    docs = docs.withColumn(_MATCHES, F.expr(f"CAST(array() AS {match})"))
-    kind = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("item", pa.string())]))
-    for automaton in _item_blocks(benchmark, block_words):
-        shared = docs.sparkSession.sparkContext.broadcast(automaton)
+_MATCH_TYPE = pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32()), ("item", pa.string())]))
 
-        def scan(batches, shared=shared):
-            for batch in batches:
-                at = batch.schema.get_field_index(_MATCHES)
-                found = batch.column(at).to_pylist()
-                for row, _, _, hashes in _words_of(batch.column("text")):
-                    found[row] += [dict(zip(("first", "last", "item"), x)) for x in shared.value.find(hashes)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found, kind) if i == at else c for i, c in enumerate(batch.columns)],
-                    names=batch.schema.names,
-                )
 
-        docs = docs.mapInArrow(scan, docs.schema)
-    return docs
+def _match(docs: DataFrame, benchmark: DataFrame, block_words: int, then, schema) -> DataFrame:
+    """Apply ``then`` to batches of ``docs`` with a last column of (first word, end, item) for all occurring windows."""
+    shared = [docs.sparkSession.sparkContext.broadcast(automaton) for automaton in _item_blocks(benchmark, block_words)]
+
+    def scan(batches):
+        for batch in batches:
+            found = [[] for _ in range(batch.num_rows)]
+            for row, _, _, hashes in _words_of(batch.column("text")):
+                for automaton in shared:
+                    found[row] += [dict(zip(("first", "last", "item"), x)) for x in automaton.value.find(hashes)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, _MATCH_TYPE)], names=[*batch.schema.names, _MATCHES])
+
+    return docs.mapInArrow(one_pass(scan, then), schema)
 
 
 def _hit_words(matches: list[dict], n_words: int) -> np.ndarray:
@@ -219,7 +215,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, block_words: int = BLOC
                 names=["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "items"],
             )
 
-    return _with_matches(docs.select("doc_id", "text"), benchmark, block_words).mapInArrow(digest, schema)
+    return _match(docs.select("doc_id", "text"), benchmark, block_words, digest, schema)
 
 
 def remove_contaminated_spans(
@@ -253,7 +249,7 @@ def remove_contaminated_spans(
             keep = [i for i, name in enumerate(names) if name != _MATCHES]
             yield pa.RecordBatch.from_arrays([columns[i] for i in keep], names=[names[i] for i in keep])
 
-    return _with_matches(docs, benchmark, block_words).mapInArrow(cut, T.StructType(docs.schema.fields))
+    return _match(docs, benchmark, block_words, cut, T.StructType(docs.schema.fields))
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -66,3 +66,14 @@ def free_name(docs: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def one_pass(*steps):
+    """``steps``, each from batches to batches, as one function: one Python worker a task serves them all."""
+
+    def run(batches):
+        for step in steps:
+            batches = step(batches)
+        yield from batches
+
+    return run

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rollbook.llm.bitfilter import bit_filter, may_hold
-from rollbook.llm.sampling import batch_of
+from rollbook.llm.sampling import batch_of, one_pass
 from rollbook.llm.textbytes import ALPHANUMERIC, LOWER, find_words, output_schema, span_hashes, text_slices
 from rollbook.session import new_run_dir
 from rollbook.sources.tables import read_table
@@ -101,6 +101,11 @@ def _coded_words(data: np.ndarray, offsets: np.ndarray):
     return starts, ends, rows, span_hashes(data, starts, ends)
 
 
+def _begins(data: np.ndarray) -> np.ndarray:
+    """True for the first byte of each character."""
+    return (data & 0xC0) != 0x80
+
+
 def _beside_entities(docs: DataFrame) -> DataFrame:
     """Entities with the words around them: entity, text and word, as codes."""
 
@@ -113,13 +118,14 @@ def _beside_entities(docs: DataFrame) -> DataFrame:
                 if not spans:
                     continue
                 data = text.encode()
+                byte_at = np.append(np.flatnonzero(_begins(np.frombuffer(data, np.uint8))), len(data))
                 starts, ends, _, codes = _coded_words(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
                 own = int.from_bytes(hashlib.blake2b(data, digest_size=8).digest(), "little", signed=True)
                 for kind, start, end in spans:
                     name = f"{kind}:{text[start:end]}".encode()
                     entity = int.from_bytes(hashlib.blake2b(name, digest_size=8).digest(), "little", signed=True)
-                    first = int(np.searchsorted(ends, len(text[:start].encode()), side="right"))
-                    last = int(np.searchsorted(starts, len(text[:end].encode())))
+                    first = int(np.searchsorted(ends, byte_at[start], side="right"))
+                    last = int(np.searchsorted(starts, byte_at[end]))
                     near = [*range(max(first - NEAR_WORDS, 0), first), *range(last, min(last + NEAR_WORDS, len(codes)))]
                     rows += [(entity, own, int(codes[i].view(np.int64))) for i in near]
             if rows:
@@ -180,7 +186,6 @@ def _sorted_terms(block: list[tuple[int, bool]]) -> tuple[np.ndarray, np.ndarray
     return np.array([word for word, _ in block]), np.array([removed for _, removed in block])
 
 
-_SPAN_TYPE = "array<struct<kind: string, start: int, last: int>>"
 _ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("last", pa.int32())]))
 
 
@@ -189,36 +194,28 @@ def _replace(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBat
     return pa.RecordBatch.from_arrays([values if i == at else c for i, c in enumerate(batch.columns)], names=batch.schema.names)
 
 
-def _with_spans(docs: DataFrame, terms: DataFrame, block_terms: int) -> DataFrame:
-    """``docs`` with the spans of all entities and disclosing terms of each text."""
+def _spans(docs: DataFrame, terms: DataFrame, block_terms: int, then, schema) -> DataFrame:
+    """Apply ``then`` to batches of ``docs`` with a last column of the spans of all entities and disclosing terms."""
+    shared = [docs.sparkSession.sparkContext.broadcast(block) for block in _term_blocks(terms, block_terms)]
 
-    def entities(batches):
+    def find(batches):
         for batch in batches:
             found = [[dict(zip(("kind", "start", "last"), s)) for s in personal_spans(t.as_py() or "")] for t in batch.column("text")]
-            yield _replace(batch, _SPANS, pa.array(found, _ARROW_SPANS))
-
-    docs = docs.withColumn(_SPANS, F.expr(f"CAST(array() AS {_SPAN_TYPE})"))
-    docs = docs.mapInArrow(entities, docs.schema)
-    for block in _term_blocks(terms, block_terms):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
-        def mark(batches, shared=shared):
-            words, removed = shared.value
-            for batch in batches:
-                found = batch.column(_SPANS).to_pylist()
-                for first, data, offsets in text_slices(batch.column("text")):
-                    starts, ends, rows, codes = _coded_words(data, offsets)
-                    at = np.minimum(np.searchsorted(words, codes.view(np.int64)), len(words) - 1)
-                    for i in np.flatnonzero(words[at] == codes.view(np.int64)).tolist():
+            for first, data, offsets in text_slices(batch.column("text")) if shared else ():
+                starts, ends, rows, codes = _coded_words(data, offsets)
+                codes = codes.view(np.int64)
+                character = np.concatenate([[0], np.cumsum(_begins(data))])
+                for block in shared:
+                    words, removed = block.value
+                    at = np.minimum(np.searchsorted(words, codes), len(words) - 1)
+                    for i in np.flatnonzero(words[at] == codes).tolist():
                         row = int(np.searchsorted(rows, i, side="right")) - 1
-                        start = len(bytes(data[offsets[row] : starts[i]]).decode())
-                        last = start + len(bytes(data[starts[i] : ends[i]]).decode())
+                        start, last = (int(character[x] - character[offsets[row]]) for x in (starts[i], ends[i]))
                         if all(last <= s["start"] or s["last"] <= start for s in found[first + row]):
                             found[first + row].append({"kind": REMOVED if removed[at[i]] else TERM, "start": start, "last": last})
-                yield _replace(batch, _SPANS, pa.array(found, _ARROW_SPANS))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, _ARROW_SPANS)], names=[*batch.schema.names, _SPANS])
 
-        docs = docs.mapInArrow(mark, docs.schema)
-    return docs
+    return docs.mapInArrow(one_pass(find, then), schema)
 
 
 def find_personal_data(docs: DataFrame, terms: DataFrame, block_terms: int = BLOCK_TERMS) -> DataFrame:
@@ -249,7 +246,7 @@ def find_personal_data(docs: DataFrame, terms: DataFrame, block_terms: int = BLO
             )
 
     schema = output_schema(docs, *(f"{c} long" for c in columns), "base_sha256 string", "spans string")
-    return _with_spans(docs.select("doc_id", "text"), terms, block_terms).mapInArrow(digest, schema)
+    return _spans(docs.select("doc_id", "text"), terms, block_terms, digest, schema)
 
 
 def sanitize(docs: DataFrame, terms: DataFrame, block_terms: int = BLOCK_TERMS) -> DataFrame:
@@ -272,7 +269,7 @@ def sanitize(docs: DataFrame, terms: DataFrame, block_terms: int = BLOCK_TERMS)
             keep = [i for i, name in enumerate(batch.schema.names) if name != _SPANS]
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in keep], names=[batch.schema.names[i] for i in keep])
 
-    return _with_spans(docs, terms, block_terms).mapInArrow(mask, T.StructType(docs.schema.fields))
+    return _spans(docs, terms, block_terms, mask, T.StructType(docs.schema.fields))
 
 
 def documents_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
