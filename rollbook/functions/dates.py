@@ -57,6 +57,12 @@ def filename_date(c) -> Column:
     return F.when(digits != "", F.try_to_date(digits, COMPACT_PATTERN))
 
 
+def completed_years(start, end) -> Column:
+    """Full years from one date to another; who was born on 29 February turns a year older on 1 March."""
+    first, last = _col(start), _col(end)
+    return F.year(last) - F.year(first) - (F.date_format(last, "MMdd") < F.date_format(first, "MMdd")).cast("int")
+
+
 def elapsed_minutes(start, end) -> Column:
     """Minutes between two timestamps, as a double."""
     return (F.unix_timestamp(_col(end)) - F.unix_timestamp(_col(start))) / 60.0

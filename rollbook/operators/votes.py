@@ -76,7 +76,7 @@ def voting_records(roll: DataFrame, history: DataFrame, lookups: DataFrame) -> D
 
 # --- Expected results as SQL (DuckDB) -------------------------------------
 
-_US_DATE_SQL = r"CASE WHEN regexp_matches({c}, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$') THEN CAST(try_strptime({c}, '%m/%d/%Y') AS DATE) END"
+US_DATE_SQL = r"CASE WHEN regexp_matches({c}, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$') THEN CAST(try_strptime({c}, '%m/%d/%Y') AS DATE) END"
 
 VOTES_AS_REGISTERED_SQL = f"""WITH {NEWEST_HISTORY_CTE},
 roll AS (
@@ -86,7 +86,7 @@ least AS (
   SELECT * FROM roll QUALIFY row_number() OVER (PARTITION BY voter_id, roll_date
     ORDER BY county_code NULLS FIRST, precinct NULLS FIRST, party_affiliation NULLS FIRST) = 1),
 votes AS (
-  SELECT *, row_number() OVER () AS n, {_US_DATE_SQL.format(c="election_date")} AS day FROM newest_history),
+  SELECT *, row_number() OVER () AS n, {US_DATE_SQL.format(c="election_date")} AS day FROM newest_history),
 matched AS (
   SELECT n, l.* EXCLUDE (voter_id) FROM votes v JOIN least l ON v.voter_id = l.voter_id AND v.day IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY n ORDER BY l.roll_date <= v.day DESC,
@@ -97,7 +97,7 @@ FROM votes v LEFT JOIN matched m USING (n)"""
 
 VOTING_RECORDS_SQL = f"""WITH {NEWEST_ROLL_CTE}, {NEWEST_HISTORY_CTE},
 votes AS (
-  SELECT voter_id, {_US_DATE_SQL.format(c="election_date")} AS day, bool_or(coalesce(trim(election_type, ' ') = 'GEN', false)) AS general
+  SELECT voter_id, {US_DATE_SQL.format(c="election_date")} AS day, bool_or(coalesce(trim(election_type, ' ') = 'GEN', false)) AS general
   FROM newest_history
   WHERE history_code IN (SELECT code FROM code_lookups WHERE lookup = 'history' AND starts_with(definition, 'Voted'))
   GROUP BY ALL)
