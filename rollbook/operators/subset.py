@@ -53,15 +53,6 @@ def prune_history(history: DataFrame, roll: DataFrame, county: str) -> DataFrame
     return history.join(_county_ids(roll, county), "voter_id", "left_anti").select(*history.columns)
 
 
-def flag_county_history(history: DataFrame, roll: DataFrame, county: str, flag: str = "kept") -> DataFrame:
-    """History with a boolean column telling whether a prune to the county keeps it."""
-    ids = _county_ids(roll, county).distinct().withColumn(flag, F.lit(True))
-    return (
-        history.join(ids, "voter_id", "left")
-        .select(*history.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
-    )
-
-
 # --- Expected results as SQL (DuckDB) -------------------------------------
 
 _ROLL_COLUMNS_OF_HISTORY = (

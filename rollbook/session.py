@@ -46,7 +46,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for job outputs and lineage cuts.
 
     Order of preference: ``rollbook.store.dir``, the cluster's
-    ``spark.checkpoint.dir``, then the SQL warehouse folder.
+    ``spark.checkpoint.dir``, then, on one machine only, the SQL warehouse folder.
     """
     for key in (STORE_CONF_KEY, "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
@@ -55,19 +55,11 @@ def shared_dir(spark: SparkSession) -> str:
     checkpoint = spark.sparkContext.getCheckpointDir()
     if checkpoint:
         return checkpoint.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"Set spark.checkpoint.dir or {STORE_CONF_KEY} to a folder that all machines of the cluster share.")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/rollbook"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/rollbook-runs/{job}/{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` usable, keeping a cluster-set folder."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    folder = f"{shared_dir(spark)}/rollbook-checkpoints"
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
