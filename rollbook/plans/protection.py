@@ -17,8 +17,9 @@ def protect_suppressed_voters(spark: SparkSession, tables_dir: str, out_dir: str
     Only snapshot files that still show such data are written again, in place of
     their earlier copy in the store; the delivered tables are read only. Span tables
     that the store holds are built anew from the protected snapshots. Versions of them
-    that earlier runs wrote are not removed: expire those with the store. A stopped
-    run is finished by the next one, and a run after a finished one writes nothing.
+    that earlier runs wrote are not removed: expire those with the store. Flat masters are
+    not changed: merge them again from the snapshots returned here. A stopped run is
+    finished by the next one; a run after a finished one changes no snapshot.
     """
     job = Job(spark, tables_dir, "protect_suppressed_voters", out_dir)
     roll = stored_snapshots(job, "roll_snapshots")
