@@ -10,12 +10,14 @@ punctuation or line end) and occurs at least ``min_count`` times in its language
    frequent overall reaches it in some shard, so none is missed. Shards also
    report by how much a phrase passes the local support. With the most that the other
    shards may have kept back, this bounds the count from above and drops
-   phrases that cannot reach ``min_count``.
+   phrases that cannot reach ``min_count``. Pairs are mined first, longer phrases
+   only where all pairs inside can be frequent overall.
 3. Counts. All remaining candidates are counted exactly over all texts.
 
 A shard holds a bounded number of words. As a corpus grows, local supports fall to
-one, shards report every phrase of frequent words, and the bound becomes the
-count itself: the work then grows in proportion to the corpus.
+one, shards report every pair of frequent words, and the bound becomes the
+count itself: the work then grows in proportion to the corpus. Most pairs
+are dropped then, and with them nearly all longer phrases.
 
 Null and empty texts have no words. A null language is ``und``. Repeated rows count
 each time. Languages are few: one number for each is kept on the driver.
@@ -24,6 +26,7 @@ each time. Languages are few: one number for each is kept on the driver.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -51,27 +54,33 @@ _WORD_BYTES[[9, 32]] = False
 
 
 class _Words:
-    """Words of some texts: their keys, whether each continues the piece before it, and their languages."""
+    """Words of some texts: their keys, whether each continues the piece before it, their languages, bytes and sizes."""
 
-    def __init__(self, keys, joined, lang, data, starts, ends):
-        self.keys, self.joined, self.lang = keys, joined, lang
-        self.data, self.starts, self.ends = data, starts, ends
+    def __init__(self, keys, joined, lang, data, sizes):
+        self.keys, self.joined, self.lang, self.data, self.sizes = keys, joined, lang, data, sizes
 
     def __len__(self) -> int:
         return len(self.keys)
 
     @staticmethod
     def join(parts: list[_Words]) -> _Words:
-        shift = np.cumsum([0, *(len(p.data) for p in parts)])
-        return _Words(
-            *(np.concatenate([getattr(p, c) for p in parts]) for c in ("keys", "joined", "lang", "data")),
-            np.concatenate([p.starts + s for p, s in zip(parts, shift)]),
-            np.concatenate([p.ends + s for p, s in zip(parts, shift)]),
-        )
+        return _Words(*(np.concatenate([getattr(p, c) for p in parts]) for c in ("keys", "joined", "lang", "data", "sizes")))
 
-    def phrase(self, at: int, words: int) -> bytes:
-        data = self.data
-        return b" ".join(data[a:b].tobytes() for a, b in zip(self.starts[at : at + words], self.ends[at : at + words]))
+    @cached_property
+    def texts(self) -> pa.Array:
+        offsets = np.concatenate([[0], np.cumsum(self.sizes, dtype=np.int64)])
+        return pa.Array.from_buffers(pa.large_string(), len(self), [None, pa.py_buffer(offsets), pa.py_buffer(self.data)])
+
+    def phrases(self, at: np.ndarray, length: int) -> pa.Array:
+        """The phrases of ``length`` words that begin at the words ``at``."""
+        parts = [self.texts.take(pa.array(at + i)) for i in range(length)]
+        return pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string())).cast(pa.string())
+
+    def by_lang(self, at: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each language of the words ``at`` with its share of them."""
+        lang = self.lang[at]
+        for number in np.flatnonzero(np.bincount(lang)).tolist():
+            yield number, at[lang == number]
 
 
 def _read_words(batches, langs: list[str], size: int, with_text: bool) -> Iterator[_Words]:
@@ -101,8 +110,8 @@ def _read_words(batches, langs: list[str], size: int, with_text: bool) -> Iterat
             joined[rows[:-1][rows[:-1] < len(starts)]] = False
             lang = np.repeat(lang_of_row[first : first + len(rows) - 1], np.diff(rows))
             keys = mix(span_hashes(data, starts, ends) + salts[lang])
-            none = np.zeros(0, dtype=np.int64)
-            held.append(_Words(keys, joined, lang, *((data, starts, ends) if with_text else (none, none, none))))
+            kept = (data[_WORD_BYTES[data]], ends - starts) if with_text else (data[:0], starts[:0])
+            held.append(_Words(keys, joined, lang, *kept))
             count += len(keys)
             if count >= size:
                 if ready is not None:
@@ -126,62 +135,79 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     def count(batches):
         langs: list[str] = []
         for words in _read_words(batches, langs, COUNT_WORDS, False):
-            keys, first, counts = np.unique(words.keys, return_index=True, return_counts=True)
-            totals = np.bincount(words.lang, minlength=len(langs))
-            names = pa.array(langs).take(pa.array(np.concatenate([words.lang[first], np.arange(len(langs))])))
-            both = np.concatenate([keys, np.zeros(len(langs), dtype=np.uint64)]).view(np.int64)
-            yield from pieces(batch_of(lang=names, key=both, n=np.concatenate([counts, totals]).astype(np.int64)))
+            for lang, at in words.by_lang(np.arange(len(words))):
+                keys, counts = np.unique(words.keys[at], return_counts=True)
+                both = np.append(keys, np.uint64(0)).view(np.int64)
+                yield from pieces(batch_of(lang=pa.repeat(langs[lang], len(both)), key=both, n=np.append(counts, len(at))))
 
     return docs.mapInArrow(count, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n"))
 
 
-def _local_phrases(docs: DataFrame, frequent: np.ndarray, totals: dict[str, int], min_count: int, shard_words: int) -> DataFrame:
+def _local_phrases(docs: DataFrame, known: list[np.ndarray], longest: int, totals: dict[str, int], min_count: int, shard_words: int) -> DataFrame:
     """lang, key and excess over the local support of phrases that are frequent in a shard.
 
+    ``known`` lets through the words, then the pairs and so on that may be frequent overall;
+    phrases with more words are reported, up to ``longest``. Languages are numbered as in ``totals``.
     Key 0 has what the shards of the language may have kept back of any phrase.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+    numbers = {lang: i for i, lang in enumerate(totals)}
+
+    def report(lang: str, keys: np.ndarray, excess: np.ndarray):
+        yield from pieces(batch_of(lang=pa.repeat(pa.scalar(numbers[lang], pa.int32()), len(keys)), key=keys.view(np.int64), excess=excess))
 
     def mine(batches):
         langs: list[str] = []
         for words in _read_words(batches, langs, shard_words, False):
-            sizes = np.bincount(words.lang, minlength=len(langs))
-            # Rounded up: a phrase with less in every shard has less than min_count overall.
-            support = np.array([max(-(-min_count * int(n) // totals.get(lang, 1)), 1) for lang, n in zip(langs, sizes)])
-            yield batch_of(lang=pa.array(langs), key=np.zeros(len(langs), dtype=np.int64), excess=support - 1)
-            keys, found = words.keys, may_hold(shared.value, words.keys.view(np.int64))
-            for length in range(2, MAX_WORDS + 1):
+            support = {}
+            for lang, at in words.by_lang(np.arange(len(words))):
+                # Rounded up: a phrase with less in every shard has less than min_count overall.
+                support[lang] = -(-min_count * len(at) // totals[langs[lang]])
+                yield from report(langs[lang], np.zeros(1, dtype=np.int64), np.array([support[lang] - 1]))
+            keys, found = words.keys, may_hold(shared.value[0], words.keys.view(np.int64))
+            for length in range(2, longest + 1):
                 keys, fits = _longer(keys, words, found, length)
-                at = np.flatnonzero(fits)
-                phrases, first, back, counts = np.unique(keys[at], return_index=True, return_inverse=True, return_counts=True)
-                lang = words.lang[at[first]]
-                excess = counts - support[lang] + 1
-                found = np.zeros(len(keys), dtype=bool)
-                found[at] = (excess > 0)[back]
-                kept = excess > 0
-                yield from pieces(batch_of(lang=pa.array(langs).take(pa.array(lang[kept])), key=phrases[kept].view(np.int64), excess=excess[kept]))
+                if length <= len(shared.value):
+                    found = fits & may_hold(shared.value[length - 1], keys.view(np.int64))
+                    continue
+                found = fits
+                for lang, at in words.by_lang(np.flatnonzero(fits)):
+                    phrases, counts = np.unique(keys[at], return_counts=True)
+                    if support[lang] > 1:
+                        often = counts >= support[lang]
+                        phrases, counts = phrases[often], counts[often]
+                        found[at] = _among(keys[at], phrases)
+                    yield from report(langs[lang], phrases, counts - support[lang] + 1)
+
+    return docs.mapInArrow(mine, "lang int, key long, excess long").groupBy("lang", "key").agg(F.sum("excess").alias("excess"))
 
-    return docs.mapInArrow(mine, "lang string, key long, excess long").groupBy("lang", "key").agg(F.sum("excess").alias("excess"))
 
+def _among(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """True where a key is in ``ordered``."""
+    if not len(ordered):
+        return np.zeros(len(keys), dtype=bool)
+    return ordered[np.minimum(np.searchsorted(ordered, keys), len(ordered) - 1)] == keys
 
-def _exact_counts(docs: DataFrame, frequent: np.ndarray, candidates: np.ndarray, min_count: int) -> DataFrame:
-    """lang, phrase and f of the words and phrases that occur ``min_count`` times or more."""
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, candidates))
+
+def _exact_counts(docs: DataFrame, known: list[np.ndarray], min_count: int) -> DataFrame:
+    """lang, phrase and f of the words and phrases that occur ``min_count`` times or more.
+
+    ``known`` lets through the words, the pairs and all longer phrases that may do so.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def count(batches):
         langs: list[str] = []
         for words in _read_words(batches, langs, COUNT_WORDS, True):
+            keys, fits = words.keys, True
             for length in range(1, MAX_WORDS + 1):
-                if length == 1:
-                    keys, found = words.keys, may_hold(shared.value[0], words.keys.view(np.int64))
-                else:
+                if length > 1:
                     keys, fits = _longer(keys, words, found, length)
-                    found = fits & may_hold(shared.value[1], keys.view(np.int64))
+                found = fits & may_hold(shared.value[min(length, len(shared.value)) - 1], keys.view(np.int64))
                 at = np.flatnonzero(found)
                 _, first, counts = np.unique(keys[at], return_index=True, return_counts=True)
                 at = at[first]
-                phrases = pa.array([words.phrase(i, length) for i in at.tolist()], pa.binary()).cast(pa.string())
-                yield from pieces(batch_of(lang=pa.array(langs).take(pa.array(words.lang[at])), phrase=phrases, f=counts))
+                yield from pieces(batch_of(lang=pa.array(langs).take(pa.array(words.lang[at])), phrase=words.phrases(at, length), f=counts))
 
     counted = docs.mapInArrow(count, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
     return counted.where(F.col("f") >= min_count)
@@ -241,15 +267,17 @@ def collocations(docs: DataFrame, min_count: int = 100, top: int = 2000, shard_w
     words = store.read("words")
     totals = words.where("key = 0 AND n > 0").select("lang", "n")
     often = words.where("key != 0").select("key")
-    frequent = bit_filter(often, bits_for(often.count()))
+    known = [bit_filter(often, bits_for(often.count()))]
 
-    store.write("local", _local_phrases(docs, frequent, {r.lang: r.n for r in totals.collect()}, min_count, shard_words))
-    local = store.read("local")
-    kept_back = local.where("key = 0").select("lang", F.col("excess").alias("kept_back"))
-    possible = local.where("key != 0").join(kept_back, "lang").where(F.col("excess") + F.col("kept_back") >= min_count).select("key")
-    candidates = bit_filter(possible, bits_for(possible.count()))
+    words_of = {r.lang: r.n for r in totals.collect()}
+    for name, longest in (("pairs", 2), ("longer", MAX_WORDS)):
+        store.write(name, _local_phrases(docs, known, longest, words_of, min_count, shard_words))
+        local = store.read(name)
+        kept_back = local.where("key = 0").select("lang", F.col("excess").alias("kept_back"))
+        possible = local.where("key != 0").join(kept_back, "lang").where(F.col("excess") + F.col("kept_back") >= min_count).select("key")
+        known.append(bit_filter(possible, bits_for(possible.count())))
 
-    store.write("phrases", _exact_counts(docs, frequent, candidates, min_count))
+    store.write("phrases", _exact_counts(docs, known, min_count))
     store.write("scored", _scored(store.read("phrases"), totals))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     ranked = _not_inside(store.read("scored")).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from rollbook.llm.collocations import collocations
+from rollbook.sources.store import TableStore
 from tests.llm.rows import ODD_TEXTS, documents
 
 
@@ -60,3 +61,16 @@ def test_without_rows_or_frequent_phrases(spark):
     docs = documents(spark, ["a b c", None])
     assert collocations(docs).count() == 0
     assert collocations(docs.where("false")).count() == 0
+
+
+def test_longer_phrases_are_mined_only_where_all_pairs_are_frequent(spark, monkeypatch):
+    stored = {}
+    write = TableStore.write
+    monkeypatch.setattr(TableStore, "write", lambda self, name, df: (write(self, name, df), stored.update({name: self.read(name).count()})))
+    words = [f"w{i}" for i in range(40)]
+    # Every word is frequent, but no pair is: each text has the words in another order.
+    texts = [" ".join(random.Random(seed).sample(words, 40)) for seed in range(90)]
+    assert collocations(documents(spark, texts).repartition(45), min_count=20, shard_words=50).count() == 0
+    pairs = len({pair for t in texts for pair in zip(t.split(), t.split()[1:])})
+    # One row more has what the shards kept back.
+    assert sum(n for name, n in stored.items() if name not in ("words", "phrases", "scored")) <= pairs + 2
