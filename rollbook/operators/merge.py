@@ -7,6 +7,9 @@ with one aggregate and one semi join. The aggregate is pre-combined map-side
 and the semi join is eligible for adaptive skew splitting, so a key holding
 a large share of the rows does not pin one task (a window partitioned by the
 key could not be split).
+
+Where most keys are settled by one snapshot, :func:`_rows_at` fetches the few rows
+still wanted from the others, so that whole snapshots need not be shuffled.
 """
 
 from __future__ import annotations
@@ -17,8 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollbook.operators.sql_common import FILE_DATE_SQL
+from rollbook.operators.skew import spread_join
 from rollbook.operators.snapshots import in_files, with_snapshot_date, with_snapshot_index
 
+#: Keys are hashed to this many numbers to sort out rows before a shuffle; a task holds them all at most.
+KEY_NUMBERS = 1 << 21
+
 
 def _key_condition(left: DataFrame, right: DataFrame, key, null_safe: bool, right_prefix: str):
     conds = []
@@ -43,6 +50,18 @@ def newest_source(df: DataFrame, key, date_col: str = "snapshot_date", null_safe
     return df.join(latest, cond, "left_semi")
 
 
+def _rows_at(df: DataFrame, wanted: DataFrame, key, date_col: str, null_safe: bool = False) -> DataFrame:
+    """Rows of ``df`` whose key and ``date_col`` are a key and its ``_latest`` in ``wanted``.
+
+    Most other rows are dropped by a hash of both before they are shuffled; the join then decides exactly.
+    """
+    number = F.pmod(F.xxhash64(*key, "_latest"), F.lit(KEY_NUMBERS))
+    numbers = wanted.select(number.alias("_number")).distinct()
+    near = df.withColumn("_latest", F.col(date_col)).withColumn("_number", number).join(F.broadcast(numbers), "_number", "left_semi").select(*df.columns)
+    wanted = wanted.select(*[F.col(k).alias(f"_k_{k}") for k in key], "_latest")
+    return near.join(wanted, _key_condition(near, wanted, key, null_safe, "_k_") & (near[date_col] == wanted["_latest"]), "left_semi")
+
+
 def _known_keys(known: DataFrame, key) -> DataFrame:
     # Not deduplicated on purpose: a semi or anti join keeps only the first
     # match, and with both inputs coming straight from shuffles adaptive
@@ -101,10 +120,8 @@ def flat_master(snapshots: DataFrame, key, columns, null_safe: bool = False, cat
     dated = with_snapshot_index(snapshots, catalog, snapshots.sparkSession).filter(F.col("snapshot_index").isNotNull())
     last = len(catalog.dates) - 1
     gone = dated.groupBy(*key).agg(F.max("snapshot_index").alias("_latest")).filter(F.col("_latest") < last)
-    gone = gone.select(*[F.col(k).alias(f"_k_{k}") for k in key], "_latest")
-    older = dated.filter(F.col("snapshot_index") < last)
-    cond = _key_condition(older, gone, key, null_safe, "_k_") & (older["snapshot_index"] == gone["_latest"])
-    return newest.select(*columns).unionByName(older.join(gone, cond, "left_semi").select(*columns))
+    older = _rows_at(dated.filter(F.col("snapshot_index") < last), gone, key, "snapshot_index", null_safe)
+    return newest.select(*columns).unionByName(older.select(*columns))
 
 
 def pending_files(files, log) -> tuple[list[str], list[str]]:
@@ -120,9 +137,18 @@ def pending_files(files, log) -> tuple[list[str], list[str]]:
     return merged, [f for f in files if f not in merged and None in status.get(f, {None})]
 
 
-def newest_file_rows(snapshots: DataFrame, files, key) -> DataFrame:
-    """Per key, all rows of the key from the greatest of ``files``, by name, that has it."""
-    return newest_source(in_files(snapshots, files), key, "snapshot_file")
+def newest_file_rows(snapshots: DataFrame, files, key, known: DataFrame | None = None) -> DataFrame:
+    """Per key, all rows of the key from the greatest of ``files``, by name, that has it.
+
+    Keys that occur in ``known`` are left out.
+    """
+    chosen = in_files(snapshots, files)
+    latest = chosen.groupBy(*key).agg(F.max("snapshot_file").alias("_latest"))
+    if known is not None:
+        return _rows_at(chosen, absent_keys(latest, known, key), key, "snapshot_file")
+    last = max((f for f in files if f is not None), default="")
+    older = _rows_at(chosen.filter(F.col("snapshot_file") < last), latest.filter(F.col("_latest") < last), key, "snapshot_file")
+    return chosen.filter(F.col("snapshot_file") == last).dropna(subset=list(key)).unionByName(older)
 
 
 def seeded_master(
@@ -136,16 +162,27 @@ def seeded_master(
     """
     seed_files = list(seed_files)
     seed = in_files(snapshots, seed_files)
-    rest = snapshots.filter(~F.col("snapshot_file").isin(seed_files)) if seed_files else snapshots
-    added = flat_master(absent_keys(rest, seed, key, null_safe), key, columns, null_safe)
-    return seed.select(*columns).unionByName(added)
+    dated = with_snapshot_date(snapshots, catalog=catalog)
+    seeded = F.col("snapshot_file").isin(seed_files)
+    latest = dated.groupBy(*key).agg(F.max("snapshot_date").alias("_latest"), F.max(seeded).alias("_seeded"))
+    added = _rows_at(dated, latest.filter(~F.col("_seeded")).drop("_seeded"), key, "snapshot_date", null_safe)
+    return seed.select(*columns).unionByName(added.select(*columns))
 
 
-def mark_purged(master: DataFrame, newest: DataFrame, newest_date) -> DataFrame:
-    """Master rows with ``voter_status`` set to ``PURGED <date>`` when absent from ``newest``."""
+def mark_purged(master: DataFrame, newest: DataFrame, newest_date, newest_files=()) -> DataFrame:
+    """Master rows with ``voter_status`` set to ``PURGED <date>`` when absent from ``newest``.
+
+    ``newest_files`` are snapshot files that ``newest`` holds in full: master rows taken from
+    them need no look-up.
+    """
     label = F.concat(F.lit("PURGED "), F.date_format(F.lit(newest_date).cast("date"), "yyyy-MM-dd"))
-    absent = master.filter(F.col("voter_id").isNull()).unionByName(absent_keys(master.dropna(subset=["voter_id"]), newest, ["voter_id"]))
-    return present_keys(master, newest, ["voter_id"]).unionByName(absent.withColumn("voter_status", label))
+    present = F.lit(False)
+    if newest_files:
+        present = F.col("voter_id").isNotNull() & F.coalesce(F.col("snapshot_file").isin(list(newest_files)), F.lit(False))
+    known = newest.select("voter_id").dropna().distinct().withColumn("_known", F.lit(True))
+    others = spread_join(master.filter(~present), known, ["voter_id"], "left")
+    others = others.withColumn("voter_status", F.when(F.col("_known"), F.col("voter_status")).otherwise(label)).drop("_known")
+    return master.filter(present).unionByName(others)
 
 
 def rows_per_file(master: DataFrame, files: DataFrame, table_name: str) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from rollbook.operators import merge as ops
+from rollbook.operators.snapshots import snapshot_catalog, with_snapshot_index
 from rollbook.plans import masters, snapshots
 from rollbook.plans.context import Job
 from rollbook.sources.store import TableStore
@@ -81,3 +84,30 @@ def test_restamping_logs_every_repair_once(spark, sf001, out_dir, monkeypatch, s
     again = snapshots.restamp_snapshot_dates(spark, sf001, out_dir)
     assert again.agg(F.sum("restamped")).first()[0] == 0
     assert job.store.current("action_log").where("action = 'RESTAMP'").count() == before + changed
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _two_snapshots(spark):
+    rows = [("1", "roll_20250114.db"), ("2", "roll_20250114.db"), ("2", "roll_20250211.db"), ("3", "roll_20250211.db")]
+    return spark.createDataFrame(rows, "voter_id string, snapshot_file string")
+
+
+def test_snapshot_dates_are_attached_without_a_shuffle_by_file(spark):
+    roll = _two_snapshots(spark)
+    dated = with_snapshot_index(roll, snapshot_catalog(roll), spark)
+    assert "Exchange hashpartitioning" not in _plan(dated)
+    assert sorted((r.voter_id, r.snapshot_index) for r in dated.collect()) == [("1", 0), ("2", 0), ("2", 1), ("3", 1)]
+
+
+def test_merges_drop_unwanted_rows_before_the_shuffle(spark):
+    roll = _two_snapshots(spark)
+    files = ["roll_20250114.db", "roll_20250211.db"]
+    seeded = ops.seeded_master(roll, files[:1], ["voter_id"], roll.columns)
+    newest = ops.newest_file_rows(roll, files, ["voter_id"])
+    for merged in (seeded, newest):
+        assert re.search(r"BroadcastHashJoin.*LeftSemi", _plan(merged))
+    assert sorted(map(tuple, seeded.collect())) == [("1", files[0]), ("2", files[0]), ("3", files[1])]
+    assert sorted(map(tuple, newest.collect())) == [("1", files[0]), ("2", files[1]), ("3", files[1])]
