@@ -167,7 +167,7 @@ def mark_purged(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """
     job = Job(spark, tables_dir, "mark_purged", out_dir)
     master = ops.flat_master(job.roll, ["voter_id"], VOTER_MASTER_COLUMNS, catalog=job.catalog)
-    marked = ops.mark_purged(master, job.newest_roll, job.catalog.newest_date())
+    marked = ops.mark_purged(master, job.newest_roll, job.catalog.newest_date(), job.catalog.newest_files())
     job.store.write_version("voter_master", marked)
     return job.store.current("voter_master").select("voter_id", "snapshot_file", "voter_status")
 
