@@ -70,8 +70,8 @@ def merge_pending_snapshots(spark: SparkSession, tables_dir: str, out_dir: str |
         if pending:
             if name == "voter_master_parts":
                 _log_runs(job, pending, started, None)
-            unknown = ops.absent_keys(table.filter(F.col("snapshot_file").isin(pending)), job.store.all_versions(name), ["voter_id"])
-            job.store.write_version(name, ops.newest_file_rows(unknown, pending, ["voter_id"]).select(*columns))
+            added = ops.newest_file_rows(table, pending, ["voter_id"], known=job.store.all_versions(name))
+            job.store.write_version(name, added.select(*columns))
     if now_merged:
         files = spark.createDataFrame(sorted(now_merged.items()), "snapshot_file string, file_date date")
         job.store.write_version("merge_log", ledger.merge_log_update(log, files, _now()))
