@@ -47,6 +47,20 @@ def bit_filter(codes: DataFrame, size: int = BITS) -> np.ndarray:
     return table
 
 
+def rows_among(column: str, codes: DataFrame):
+    """A step that keeps the rows of Arrow batches whose ``column`` is in the only column of ``codes``, and few others.
+
+    It spares a large table the shuffle of a join with a small one.
+    """
+    table = codes.sparkSession.sparkContext.broadcast(bit_filter(codes, bits_for(codes.count())))
+
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(table.value, batch.column(column).to_numpy())))
+
+    return keep
+
+
 def may_hold(table: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """True for every code of the set, and for some others."""
     found = np.ones(len(codes), dtype=bool)

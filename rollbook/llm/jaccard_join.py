@@ -16,7 +16,9 @@ sets only; documents with equal sets are copies of one class.
    leaves the region. The join ends when no region holds two components.
 
 Pairs are compared by sketches first: bit tables that bound the size of the
-intersection from above. Only pairs that may link are compared shingle by shingle.
+intersection from above. Only pairs that may link are compared shingle by shingle;
+their lists of shingles, which are larger than the texts, are read from the texts again
+and never stored for the others.
 Components are known after each step, so large groups of near copies are never
 compared pair by pair. Sets and shingles are known by 64-bit hashes.
 
@@ -33,8 +35,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from rollbook.llm.bitfilter import bit_filter, bits_for, may_hold
-from rollbook.llm.sampling import batch_of, free_name, pieces
+from rollbook.llm.bitfilter import bit_filter, bits_for, may_hold, rows_among
+from rollbook.llm.sampling import batch_of, free_name, one_pass, pieces
 from rollbook.llm.textbytes import LOWER, NOT_BLANK, find_words, mix, span_hashes, text_slices
 from rollbook.operators.households import connected_components
 from rollbook.operators.skew import spread_join
@@ -78,12 +80,12 @@ def _set_name(shingles: np.ndarray) -> int:
 
 
 def _different_sets(texts):
-    """(name, shingles) of the different sets of an Arrow column."""
+    """(row, name, shingles) of the different sets of an Arrow column; ``row`` is the first with the set."""
     seen = set()
-    for _, shingles in _shingle_sets(texts):
+    for row, shingles in _shingle_sets(texts):
         if len(shingles) and (name := _set_name(shingles)) not in seen:
             seen.add(name)
-            yield name, shingles
+            yield row, name, shingles
 
 
 def _commonness(counts: DataFrame) -> np.ndarray:
@@ -166,7 +168,7 @@ def _shared_codes(docs: DataFrame, levels) -> np.ndarray:
 
     def count(batches):
         for batch in batches:
-            found = [_leading(shingles, levels.value) for _, shingles in _different_sets(batch.column("text"))]
+            found = [_leading(shingles, levels.value) for *_, shingles in _different_sets(batch.column("text"))]
             if found:
                 codes, counts = np.unique(np.concatenate(found).astype(np.uint32), return_counts=True)
                 yield from pieces(batch_of(code=codes.view(np.int32), twice=counts > 1))
@@ -179,31 +181,35 @@ def _shared_codes(docs: DataFrame, levels) -> np.ndarray:
     return bit_filter(shared, bits_for(shared.count()))
 
 
+def _with_codes(docs: DataFrame) -> DataFrame:
+    """The texts, each with a code by which it is found again."""
+    return docs.select("text", F.xxhash64("text").alias("code"))
+
+
 def _placed(docs: DataFrame, levels, shared) -> DataFrame:
     """One row for each region of a set: shingle, name, size and place ``at`` of the shingle.
 
-    A further row of each such set, without a shingle, has its sketch and its whole list.
+    A further row of each such set, without a shingle, has its sketch and the code of a text that has the set.
     """
 
     def rows(members, sets):
         shingle, name, size, at = (np.concatenate(c) for c in zip(*members))
-        offsets = pa.array(np.zeros(len(shingle) + 1, dtype=np.int32), mask=np.arange(len(shingle) + 1) < len(shingle))
-        no_lists = pa.ListArray.from_arrays(offsets, pa.array([], pa.int64()))
-        yield batch_of(shingle=shingle, name=name, size=size, at=at, sketch=pa.nulls(len(shingle), pa.binary()), shingles=no_lists)
-        names, sizes, sketches, lists = zip(*sets)
+        nothing = pa.nulls(len(shingle), pa.int64())
+        yield batch_of(shingle=shingle, name=name, size=size, at=at, sketch=pa.nulls(len(shingle), pa.binary()), code=nothing)
+        names, sizes, sketches, codes = zip(*sets)
         nothing = pa.nulls(len(sets), pa.int64())
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), pa.array(np.concatenate(lists).view(np.int64)))
-        yield batch_of(shingle=nothing, name=names, size=sizes, at=nothing, sketch=pa.array(sketches, pa.binary()), shingles=lists)
+        yield batch_of(shingle=nothing, name=names, size=sizes, at=nothing, sketch=pa.array(sketches, pa.binary()), code=codes)
 
     def place(batches):
         members, sets, held = [], [], 0
         for batch in batches:
-            for name, shingles in _different_sets(batch.column("text")):
+            codes = batch.column("code").to_numpy()
+            for row, name, shingles in _different_sets(batch.column("text")):
                 first = _leading(shingles, levels.value)
                 at = np.flatnonzero(may_hold(shared.value, first.astype(np.uint32).view(np.int32)))
                 if len(at):
                     members.append((first[at].view(np.int64), np.full(len(at), name), np.full(len(at), len(shingles)), at))
-                    sets.append((name, len(shingles), _sketch(shingles), shingles))
+                    sets.append((name, len(shingles), _sketch(shingles), codes[row]))
                     held += len(shingles)
                 if held >= HELD_SHINGLES:
                     yield from rows(members, sets)
@@ -211,21 +217,49 @@ def _placed(docs: DataFrame, levels, shared) -> DataFrame:
         if sets:
             yield from rows(members, sets)
 
-    return docs.select("text").mapInArrow(place, "shingle long, name long, size long, at long, sketch binary, shingles array<long>")
+    return _with_codes(docs).mapInArrow(place, "shingle long, name long, size long, at long, sketch binary, code long")
+
+
+def _lists(docs: DataFrame, codes: DataFrame) -> DataFrame:
+    """name and shingles of the sets of the texts with the given codes, and of few others."""
+
+    def read(batches):
+        for batch in batches:
+            found = [(name, shingles.view(np.int64)) for _, name, shingles in _different_sets(batch.column("text"))]
+            if found:
+                names, lists = zip(*found)
+                ends = np.cumsum([0, *map(len, lists)]).astype(np.int32)
+                yield from pieces(batch_of(name=names, shingles=pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(lists)))))
+
+    found = _with_codes(docs).mapInArrow(one_pass(rows_among("code", codes), read), "name long, shingles array<long>")
+    return found.dropDuplicates(["name"])
+
+
+def _replaced(store: TableStore, name: str, df: DataFrame) -> DataFrame:
+    """``df`` as the next version of a table of this run; it may read the version before, which nothing needs then."""
+    before = store.versions(name)
+    store.write_version(name, df)
+    for version in before:
+        store.drop_version(name, version)
+    return store.current(name)
 
 
 class _Sets:
-    """Sketches and shingle lists of the placed sets, read for the pairs that need them."""
+    """Sketches of the placed sets, and their shingles, read for the pairs that need them."""
 
-    def __init__(self, store: TableStore, rows: DataFrame):
-        self.store, self.lists = store, rows.select("name", "shingles")
-        store.write("sketches", rows.groupBy("name").agg(F.first("size").alias("size"), F.first("sketch").alias("sketch")))
+    def __init__(self, store: TableStore, rows: DataFrame, docs: DataFrame):
+        self.store, self.docs = store, docs
+        store.write("sketches", rows.groupBy("name").agg(*[F.first(c).alias(c) for c in ("size", "sketch", "code")]))
         self.sketches = store.read("sketches")
 
     def _with_both(self, pairs: DataFrame, table: DataFrame, columns: list[str]) -> DataFrame:
         other = table.select(F.col("name").alias("pivot"), *[F.col(c).alias(f"pivot_{c}") for c in columns])
         return pairs.join(table, "name").join(other, "pivot")
 
+    def keep(self, members: DataFrame) -> None:
+        """Leave out the sets that are not among ``members``; they meet no others."""
+        self.sketches = self.store.read("sketches").mapInArrow(rows_among("name", members.select("name").distinct()), self.sketches.schema)
+
     def distances(self, pairs: DataFrame, turn: int) -> DataFrame:
         """name, pivot and the least and greatest possible distance; both are exact where the sets may link."""
 
@@ -234,20 +268,22 @@ class _Sets:
                 columns = (batch.column(c).to_pylist() for c in ("sketch", "size", "pivot_sketch", "pivot_size"))
                 most = np.array([most_common_shingles(*row) for row in zip(*columns)], dtype=np.int64)
                 total = batch.column("size").to_numpy() + batch.column("pivot_size").to_numpy()
-                yield batch_of(name=batch.column("name"), pivot=batch.column("pivot"), most=most, total=total)
+                yield batch_of(most=most, total=total, **{c: batch.column(c) for c in ("name", "pivot", "code", "pivot_code")})
 
-        bounded = self._with_both(pairs, self.sketches, ["size", "sketch"]).mapInArrow(bound, "name long, pivot long, most long, total long")
+        bounded = self._with_both(pairs, self.sketches, ["size", "sketch", "code"])
+        bounded = bounded.mapInArrow(bound, "most long, total long, name long, pivot long, code long, pivot_code long")
         self.store.write(f"bounds-{turn}", bounded)
         bounded = self.store.read(f"bounds-{turn}")
         near, far = bounded.where("9 * most >= 4 * total"), bounded.where("9 * most < 4 * total")
-        self.store.write(f"needed-{turn}", near.select("name").unionAll(near.select("pivot")).distinct())
-        lists = self.lists.join(self.store.read(f"needed-{turn}"), "name", "left_semi").dropDuplicates(["name"])
+        least = 1 - F.col("most") / (F.col("total") - F.col("most"))
+        far = far.select("name", "pivot", least.alias("low"), F.lit(1.0).alias("high"), F.lit(False).alias("linked"))
+        if near.isEmpty():
+            return far
+        lists = _replaced(self.store, "lists", _lists(self.docs, near.select("code").unionAll(near.select("pivot_code")).distinct()))
         both = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("long")
         exact = self._with_both(near, lists, ["shingles"]).select("name", "pivot", "total", both.alias("both"))
         distance = 1 - F.col("both") / (F.col("total") - F.col("both"))
-        exact = exact.select("name", "pivot", distance.alias("low"), distance.alias("high"), F.expr("9 * both >= 4 * total").alias("linked"))
-        least = 1 - F.col("most") / (F.col("total") - F.col("most"))
-        return exact.unionAll(far.select("name", "pivot", least, F.lit(1.0), F.lit(False)))
+        return exact.select("name", "pivot", distance, distance, F.expr("9 * both >= 4 * total")).unionAll(far).toDF(*far.columns)
 
 
 def _components(docs: DataFrame, levels, store: TableStore) -> DataFrame:
@@ -258,11 +294,11 @@ def _components(docs: DataFrame, levels, store: TableStore) -> DataFrame:
         return store.read(name)
 
     shared = docs.sparkSession.sparkContext.broadcast(_shared_codes(docs, levels))
-    placed = saved("placed", _placed(docs, levels, shared))
-    sets = _Sets(store, placed.where("shingle IS NULL"))
+    placed = _replaced(store, "members", _placed(docs, levels, shared))
+    sets = _Sets(store, placed.where("shingle IS NULL"), docs)
     placed = placed.where("shingle IS NOT NULL").select("shingle", "name", "size", "at")
     regions = placed.groupBy("shingle").agg(F.min("name").alias("pivot"), F.max("name").alias("last")).where("pivot != last").drop("last")
-    members = saved("members", spread_join(placed, regions, ["shingle"]).distinct())
+    members = _replaced(store, "members", spread_join(placed, regions, ["shingle"]).distinct())
 
     meetings = members.where("name != pivot").groupBy("name", "pivot").count()
     homes = meetings.groupBy("name").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("pivot"))
@@ -288,13 +324,13 @@ def _components(docs: DataFrame, levels, store: TableStore) -> DataFrame:
             }
         )
         mixed = placed.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
-        members = saved(f"open-{turn}", spread_join(placed, mixed.where("least != greatest").select("shingle"), ["shingle"]))
+        members = _replaced(store, "members", spread_join(placed, mixed.where("least != greatest").select("shingle"), ["shingle"]))
         if members.isEmpty():
             return components
         # Sixteen times as many pivots a region as before.
         part = F.pmod(F.xxhash64("name", F.lit(turn)), F.lit(16 ** (turn + 1)))
         kept = [F.col(c) for c in ("at", "name", "size", "component", "home", "low", "high")]
-        pivots = saved(f"pivots-{turn}", members.groupBy("shingle", part.alias("part")).agg(F.min(F.struct(*kept)).alias("p")))
+        pivots = _replaced(store, "pivots", members.groupBy("shingle", part.alias("part")).agg(F.min(F.struct(*kept)).alias("p")))
         near = (
             "component != p.component"
             " AND 100L * least(size, p.size) >= 80L * greatest(size, p.size)"
@@ -303,6 +339,7 @@ def _components(docs: DataFrame, levels, store: TableStore) -> DataFrame:
         )
         pairs = members.join(pivots, "shingle").where(near).select("name", F.col("p.name").alias("pivot")).distinct()
         turn += 1
+        sets.keep(members)
         found = sets.distances(pairs, turn).where("linked")
         saved(f"links-{turn}", found.select(F.col("name").alias("a"), F.col("pivot").alias("b")))
         # A pivot has met everyone in its region and leaves it.

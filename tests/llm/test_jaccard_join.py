@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 
+from rollbook.llm import jaccard_join
 from rollbook.llm.jaccard_join import keep_one_per_group, near_duplicates
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -82,3 +83,12 @@ def test_without_links_or_rows(spark):
     docs = documents(spark, [prose(i, 30, 5000) for i in range(3)] + [None])
     assert [r.component_id for r in near_duplicates(docs).orderBy("doc_id").collect()] == [0, 1, 2, 3]
     assert near_duplicates(docs.where("false")).count() == 0
+
+
+def test_stored_tables_are_smaller_than_the_texts(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(jaccard_join, "new_run_dir", lambda _, job: str(tmp_path / job))
+    passage = prose(77, 40, 5000)
+    texts = [f"{passage} {prose(i, 3000, 5000)}" for i in range(60)]
+    rows = near_duplicates(documents(spark, texts)).collect()
+    assert all(r.component_id == r.doc_id for r in rows)
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet")) < sum(map(len, texts)) / 2
